@@ -18,9 +18,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "tidemark",
+    conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, no UI."""
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -30,23 +35,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .getOrCreate()
     )
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and state, from ``spark.checkpoint.dir``.
 
-    When the setting is absent a new local folder is created and stored in the
-    session conf and the SparkContext, so that later calls agree.
+    ``spark.checkpoint.dir`` is fixed when the session starts.  When it is
+    absent, the SparkContext's checkpoint folder is used; when that is unset
+    too, a new local folder becomes the checkpoint folder, so later calls
+    agree.  On a cluster the setting must name shared storage.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    if not root:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
