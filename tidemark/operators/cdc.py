@@ -72,6 +72,17 @@ class CapturedTable:
         return out
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Attach ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    A filter on fields of a parsed column would otherwise be pushed below the
+    projection that parses it, and the parser would run again inside the
+    filter.  Producing the column from a one-element generator keeps it
+    computed once: predicates on generated columns stay above the generator.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def topic_database(topic: Column) -> Column:
     """The database part of a ``server.db.table`` topic name."""
     return F.get(F.split(topic, r"\.", -1), 1)
@@ -87,8 +98,10 @@ def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
     ``db, table_name, server, file, pos, row, source_ts_ms, op, before,
     after, reason``.
     """
-    parsed = records.filter(F.col("value").isNotNull()).withColumn(
-        "_j", F.from_json("value", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = with_parsed(
+        records.filter(F.col("value").isNotNull()),
+        "_j",
+        F.from_json("value", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"}),
     )
     enveloped = topic_database(F.col("topic")).isin(*enveloped_dbs)
     j = F.col("_j")
@@ -160,18 +173,25 @@ def key_text(image_json: Column, table_keys: dict[str, str], table_name: Column)
     return expr
 
 
-def unique_events(events: DataFrame, table_keys: dict[str, str]) -> DataFrame:
+EVENT_IDENTITY = ["db", "table_name", "file", "pos", "row", "key_value"]
+
+
+def unique_events(events: DataFrame, table_keys: dict[str, str], carry: list[str] | None = None) -> DataFrame:
     """Valid events with a ``key_value`` column, each event once.
 
     An event is identified by its table, log position and primary key, so
     records stored twice and events redelivered under a new offset collapse
-    to the copy with the smallest (partition, offset).
+    to the copy with the smallest (partition, offset).  ``carry`` limits the
+    other columns kept (all but the raw record by default): only they cross
+    the shuffle of the de-duplication.
     """
-    keyed = events.drop("value", "key").withColumn(
+    keyed = events.withColumn(
         "key_value", key_text(event_image(F.col("op"), F.col("before"), F.col("after")), table_keys, F.col("table_name"))
     )
-    ident = ["db", "table_name", "file", "pos", "row", "key_value"]
-    return first_copy(keyed, ident)
+    if carry is None:
+        carry = [c for c in keyed.columns if c not in EVENT_IDENTITY and c not in ("value", "key")]
+    keep = list(dict.fromkeys([*EVENT_IDENTITY, *carry, "partition", "offset"]))
+    return first_copy(keyed.select(*keep), EVENT_IDENTITY)
 
 
 def first_copy(df: DataFrame, ident: list[str]) -> DataFrame:

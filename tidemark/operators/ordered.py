@@ -147,3 +147,34 @@ def exclusive_running_max(
     if carry_in is not None:
         parts.append(carry_in)
     return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_carry")
+
+
+def neighbor_in_group(
+    df: DataFrame,
+    group: list[str],
+    block: str,
+    order: list[str],
+    value: Column,
+    out: str,
+    previous: bool = True,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the previous (or next) row of the same group.
+
+    Rows of a group are ordered by ``order``, whose first column is ``block``
+    (for change logs, the log file: a file holds a bounded number of events).
+    Within a block a window finds the neighbour; the first (or last) row of a
+    block takes it from the nearest earlier (later) block of the group, found
+    by a window over one summary row per block.  A group with a huge share of
+    the rows is thus spread over its blocks instead of landing in one task.
+    """
+    pos = F.struct(*[F.col(c) for c in order])
+    local_w = Window.partitionBy(*group, block).orderBy(*order)
+    local = F.lag(value).over(local_w) if previous else F.lead(value).over(local_w)
+    edge = F.max_by(value, pos) if previous else F.min_by(value, pos)
+    summaries = df.groupBy(*group, block).agg(edge.alias("_edge"))
+    block_w = Window.partitionBy(*group).orderBy(block)
+    carry = F.lag("_edge").over(block_w) if previous else F.lead("_edge").over(block_w)
+    carries = summaries.select(*group, block, carry.alias("_carry"))
+    with_local = df.withColumn("_local", local)
+    joined = with_local.join(carries, on=[*group, block], how="inner")
+    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")

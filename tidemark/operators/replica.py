@@ -14,13 +14,14 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import ADD_KINDS, LOG_ORDER
+from tidemark.operators.ordered import neighbor_in_group
 
 
-def position(df: DataFrame | None = None) -> Column:
+def position() -> Column:
     """The log position struct; structs compare field by field."""
     return F.struct(*[F.col(c) for c in LOG_ORDER])
 
@@ -50,12 +51,13 @@ def version_history(changes: DataFrame, key: str, image: list[str]) -> DataFrame
     """Each added image of a key with the position where it stopped being current.
 
     Every ``+I``/``+U`` change opens a version; the key's next change in log
-    order (its next ``-U`` or ``-D``) closes it.  The window is per key, so a
-    key's changes are ordered in one task; keys are spread by hash.
+    order (its next ``-U`` or ``-D``) closes it.  The next change is found
+    per log file first, so a key with a huge share of changes is spread over
+    the files it appears in.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in LOG_ORDER])
-    nxt = F.lead(F.struct("file", "pos", "row"), 1).over(w)
-    with_next = changes.withColumn("_next", nxt)
+    with_next = neighbor_in_group(
+        changes, [key], "file", LOG_ORDER, F.struct("file", "pos", "row"), "_next", previous=False
+    )
     return with_next.filter(F.col("kind").isin(*ADD_KINDS)).select(
         key,
         *image,

@@ -27,7 +27,9 @@ from tidemark.operators.cdc import (
     topic_database,
     unique_events,
     valid_events,
+    with_parsed,
 )
+from tidemark.operators.ordered import neighbor_in_group
 from tidemark.plans.catalog import (
     ACCOUNTS,
     CHANGE_TOPICS,
@@ -68,9 +70,9 @@ def decoded(spark: SparkSession, data_dir: str, spec: CapturedTable) -> DataFram
     return frame.orderBy(*LOG_ORDER, spec.key)
 
 
-def all_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_unique_events(spark: SparkSession, data_dir: str, carry: list[str] | None = None) -> DataFrame:
     """Valid events of every change topic, each once, with ``key_value``."""
-    return unique_events(valid_events(envelopes(spark, data_dir)), TABLE_KEYS)
+    return unique_events(valid_events(envelopes(spark, data_dir)), TABLE_KEYS, carry)
 
 
 # ---- decoding ------------------------------------------------------------
@@ -114,11 +116,19 @@ def capture_filter(records: DataFrame, databases: list[str], tables: list[str] |
     """
     pre = records.filter(F.col("value").isNotNull() & topic_database(F.col("topic")).isin(*databases))
     schema = "payload struct<source struct<db string, table string>>, source struct<db string, table string>, _corrupt_record string"
-    j = F.from_json("value", schema)
+    j = F.col("_j")
     src = F.when(topic_database(F.col("topic")).isin(*ENVELOPED_DATABASES), j["payload"]["source"]).otherwise(
         j["source"]
     )
-    parsed = pre.select("topic", "partition", "offset", j["_corrupt_record"].alias("_bad"), j.isNull().alias("_null"), src["db"].alias("db"), src["table"].alias("table_name"))
+    parsed = with_parsed(pre, "_j", F.from_json("value", schema)).select(
+        "topic",
+        "partition",
+        "offset",
+        j["_corrupt_record"].alias("_bad"),
+        j.isNull().alias("_null"),
+        src["db"].alias("db"),
+        src["table"].alias("table_name"),
+    )
     keep = ~F.col("_null") & F.col("_bad").isNull() & F.col("db").isin(*databases)
     if tables:
         keep = keep & F.concat_ws(".", "db", "table_name").isin(*tables)
@@ -137,7 +147,7 @@ def topic_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each route's events are written to their own folder (one partition per
     route); the counts are read back from the routed feeds.
     """
-    events = all_unique_events(spark, data_dir)
+    events = all_unique_events(spark, data_dir, ["server", "op", "before", "after", "source_ts_ms"])
     routed = events.withColumn("route", F.concat_ws(".", "server", "db", "table_name"))
     path = job_dir(spark, "routed-feeds")
     routed.select("route", "op", "file", "pos", "row", "key_value", "before", "after", "source_ts_ms").write.partitionBy(
@@ -149,14 +159,14 @@ def topic_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_counts_per_table_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per table, operation and hour of source time."""
-    events = all_unique_events(spark, data_dir)
+    events = all_unique_events(spark, data_dir, ["op", "source_ts_ms"])
     hour = F.date_trunc("hour", F.timestamp_millis("source_ts_ms"))
     return events.groupBy("db", "table_name", hour.alias("hour"), "op").agg(F.count(F.lit(1)).alias("events"))
 
 
 def most_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty rows (db, table, key) with the most change events."""
-    events = all_unique_events(spark, data_dir)
+    events = all_unique_events(spark, data_dir, [])
     counts = events.groupBy("db", "table_name", "key_value").agg(F.count(F.lit(1)).alias("events"))
     order = [F.col("events").desc(), F.col("db").asc(), F.col("table_name").asc(), F.col("key_value").asc()]
     top = counts.orderBy(*order).limit(20)
@@ -204,7 +214,7 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_keys_changed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct rows changed per table and UTC day (HyperLogLog++)."""
-    events = all_unique_events(spark, data_dir)
+    events = all_unique_events(spark, data_dir, ["source_ts_ms"])
     day = F.to_date(F.timestamp_millis("source_ts_ms"))
     return events.groupBy("db", "table_name", day.alias("day")).agg(
         F.approx_count_distinct("key_value", rsd=0.02).cast("double").alias("keys_approx")
@@ -418,8 +428,9 @@ def _mismatches(events: DataFrame, spec: CapturedTable) -> DataFrame:
         spec.key, F.when(F.col("op") == "d", before[spec.key]).otherwise(after[spec.key])
     )
     keyed = first_copy(keyed, ["file", "pos", "row", spec.key])
-    w = Window.partitionBy(spec.key).orderBy("file", "pos", "row")
-    prev = keyed.withColumn("_prev_op", F.lag("op").over(w)).withColumn("_prev_after", F.lag("after").over(w))
+    prev = neighbor_in_group(
+        keyed, [spec.key], "file", ["file", "pos", "row"], F.struct("op", "after"), "_prev"
+    ).select("*", F.col("_prev.op").alias("_prev_op"), F.col("_prev.after").alias("_prev_after"))
     checked = prev.filter(F.col("op").isin("u", "d") & F.col("_prev_op").isin("c", "r", "u"))
     names = [part.strip().split(" ")[0] for part in spec.image.split(",")]
     b = F.from_json("before", spec.image)
