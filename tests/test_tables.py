@@ -6,7 +6,7 @@ repeated keys.
 
 import os
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, timedelta, timezone
 
 import duckdb
 import pytest
@@ -46,6 +46,28 @@ def test_basket_jobs_match_sql(spark, tables):
     same(rows_of(baskets.basket_amount_by_product(spark, tables)), duck(tables, baskets.BASKET_AMOUNT_BY_PRODUCT_SQL, ["basket_events"]))
 
 
+def plain(rows):
+    """Rows with timestamps made naive UTC, as Spark returns them."""
+    out = []
+    for r in rows:
+        out.append(tuple(v.astimezone(timezone.utc).replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v for v in r))
+    return out
+
+
+@pytest.mark.parametrize(
+    "job, sql, views",
+    [
+        (capture.compacted_topic_view, capture.COMPACTED_TOPIC_VIEW_SQL, ["change_topic"]),
+        (capture.consumer_lag, capture.CONSUMER_LAG_SQL, ["change_topic", "consumer_offsets"]),
+        (capture.topic_scan_from_offsets, capture.TOPIC_SCAN_FROM_OFFSETS_SQL, ["change_topic", "consumer_offsets"]),
+        (capture.capture_filter_shop, capture.CAPTURE_FILTER_SHOP_SQL, ["change_topic"]),
+        (population.repeated_population_lines, population.REPEATED_POPULATION_LINES_SQL, ["population_csv"]),
+    ],
+)
+def test_bus_jobs_match_sql(spark, tables, job, sql, views):
+    same(rows_of(job(spark, tables)), plain(duck(tables, sql, views)))
+
+
 def test_score_jobs(spark, tables):
     recs = bf.feed_records(tables)
     same(rows_of(scores.feed_records(spark, tables)), [(c, i, p.decode("utf-8", "replace")) for c, i, p in recs])

@@ -446,3 +446,48 @@ def _mismatches(events: DataFrame, spec: CapturedTable) -> DataFrame:
         F.col(spec.key).cast("string").alias("key_value"),
         "op",
     )
+
+
+# ---- reference SQL (views named after the tables) ---------------------------
+
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT topic, key, "partition", "offset", value
+FROM (
+  SELECT topic, key, "partition", "offset", value,
+         ROW_NUMBER() OVER (PARTITION BY topic, key ORDER BY "offset" DESC) AS rn
+  FROM change_topic WHERE key IS NOT NULL
+) t
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+CONSUMER_LAG_SQL = """
+SELECT o.group_id, o.topic, o."partition", o.committed_offset,
+       (SELECT MAX(c."offset") FROM change_topic c
+         WHERE c.topic = o.topic AND c."partition" = o."partition") AS last_offset,
+       (SELECT COUNT(DISTINCT c."offset") FROM change_topic c
+         WHERE c.topic = o.topic AND c."partition" = o."partition"
+           AND c."offset" >= o.committed_offset) AS unread
+FROM consumer_offsets o
+"""
+
+TOPIC_SCAN_FROM_OFFSETS_SQL = """
+SELECT DISTINCT c.topic, c."partition", c."offset", c."timestamp", c.key, c.value
+FROM change_topic c
+LEFT JOIN (SELECT topic, "partition", committed_offset FROM consumer_offsets
+           WHERE group_id = 'replica-sync') o
+  ON c.topic = o.topic AND c."partition" = o."partition"
+WHERE o.committed_offset IS NULL OR c."offset" >= o.committed_offset
+"""
+
+CAPTURE_FILTER_SHOP_SQL = """
+SELECT DISTINCT topic, "partition", "offset", 'shop' AS db, table_name
+FROM (
+  SELECT topic, "partition", "offset",
+         json_extract_string(value, '$.payload.source.db') AS db,
+         json_extract_string(value, '$.payload.source.table') AS table_name
+  FROM change_topic
+  WHERE value IS NOT NULL AND split_part(topic, '.', 2) = 'shop' AND json_valid(value)
+    AND json_type(value::JSON) = 'OBJECT'
+) t
+WHERE db = 'shop'
+"""

@@ -19,7 +19,6 @@ from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table
 
-SCHEMA = "city string, state string, update_year int, population_diff int"
 TOP_N = 2
 
 
@@ -246,8 +245,8 @@ def population_csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_population_csv(spark, folder)
 
 
-# Reference SQL over a view population_rows(seq, city, state, update_year, population_diff).
-CITY_POPULATION_CURRENT_SQL = """
-SELECT city, state, MAX(update_year) AS latest_year, CAST(SUM(population_diff) AS BIGINT) AS population
-FROM population_rows GROUP BY city, state
+
+REPEATED_POPULATION_LINES_SQL = """
+SELECT line, COUNT(*) AS copies, MIN(seq) AS first_seq
+FROM population_csv GROUP BY line HAVING COUNT(*) >= 2
 """
