@@ -15,7 +15,7 @@ Layout:
 * ``operators`` - DataFrame-to-DataFrame building blocks: framing, changelog
   decoding, CDC envelope decoding, replicas, ordered scans, windows, ranking.
 * ``plans``     - end-to-end jobs, one function of ``(spark, data_dir)`` each.
-* ``streaming`` - Structured Streaming drivers for the stateful jobs.
+* ``streaming`` - Structured Streaming runners for the stateful jobs.
 * ``sinks``     - writers: CSV tables, text exports, quarantine tables,
   routed feeds.
 """

@@ -54,7 +54,7 @@ def basket_amount_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return amount_by_product(read_table(spark, data_dir, "basket_events"))
 
 
-# Reference SQL over a view named basket_events.
+# SQL statements of the basket jobs over a view named basket_events, used as test oracles.
 BASKET_FILTERED_UNION_SQL = """
 SELECT seq, stream, "user", product, amount FROM basket_events WHERE stream = 'A' AND amount > 2
 UNION ALL

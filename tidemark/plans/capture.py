@@ -448,7 +448,7 @@ def _mismatches(events: DataFrame, spec: CapturedTable) -> DataFrame:
     )
 
 
-# ---- reference SQL (views named after the tables) ---------------------------
+# ---- SQL statements of some jobs, over views named after the tables, used as test oracles
 
 COMPACTED_TOPIC_VIEW_SQL = """
 SELECT topic, key, "partition", "offset", value

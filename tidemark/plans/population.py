@@ -246,6 +246,7 @@ def population_csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# SQL statement of the repeated-lines report over the population_csv table, used as a test oracle.
 REPEATED_POPULATION_LINES_SQL = """
 SELECT line, COUNT(*) AS copies, MIN(seq) AS first_seq
 FROM population_csv GROUP BY line HAVING COUNT(*) >= 2

@@ -37,7 +37,7 @@ def word_count_having(spark: SparkSession, data_dir: str) -> DataFrame:
     return words_with_total(read_table(spark, data_dir, "word_freq"), 2)
 
 
-# Reference SQL for the two word-count jobs, over a view named word_freq.
+# SQL statements of the two word-count jobs over a view named word_freq, used as test oracles.
 WORD_FREQUENCY_TOTALS_SQL = """
 SELECT word, CAST(SUM(frequency) AS BIGINT) AS frequency, COUNT(*) AS records
 FROM word_freq GROUP BY word
