@@ -1,5 +1,6 @@
 """Framing, decoding and replay of the kind-prefixed score changelog."""
 
+import os
 import random
 from collections import Counter
 
@@ -17,6 +18,7 @@ from tidemark.operators.changelog import (
     retract_stream,
 )
 from tidemark.operators.framing import frame_records
+from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
 ORDER = ["conn_id", "rec_no"]
@@ -184,3 +186,42 @@ def test_hot_name_spread_over_blocks(spark):
     bag, _, _ = walk(seq)
     got = {(r["name"], r["score"]): r["copies"] for r in final_bag(replayed, ["name", "score"], ORDER).collect()}
     assert got == bag
+
+
+def test_feed_stream_carries_records_and_bag_across_batches(spark, folder):
+    # Made-up score records; several span the file boundaries below.
+    streams = {
+        1: b"INSERT|Alice|12\nINSERT|Bob|5\nDELETE|Alice|12\nINSERT|Alice|18\nDELETE|Carl|1\n",
+        2: b"INSERT|Alice|3\nbad record\nUPDATE_BEFORE|Alice|18\nUPDATE_AFTER|Alice|20\nINSERT|Dee|4",
+    }
+    chunks = chunks_of(spark, streams, sizes=(5, 9, 2)).collect()
+    landing = os.path.join(folder, "landing")
+    cuts = [0, len(chunks) // 3, 2 * len(chunks) // 3, len(chunks)]
+    for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        rows = [tuple(r) for r in chunks[a:b]]
+        spark.createDataFrame(rows, CHUNK_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part={part}"))
+    job = FeedJob(spark, os.path.join(folder, "job"), FIELDS, "|", replay=True)
+    stream = (
+        spark.readStream.schema(CHUNK_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing)
+    )
+    job.run(stream)
+    job.flush()
+    got = sorted((r["conn_id"], r["rec_no"], r["record"]) for r in job.records().collect())
+    assert got == expected_frames(streams)
+
+    seq = []
+    for conn, rec, text in expected_frames(streams):
+        parts = text.split("|")
+        kinds = {"INSERT": "+I", "DELETE": "-D", "UPDATE_BEFORE": "-U", "UPDATE_AFTER": "+U"}
+        if parts[0] in kinds and len(parts) >= 3:
+            seq.append(((conn, rec), (kinds[parts[0]], parts[1], int(parts[2]))))
+    bag, orphans, trace = walk([change for _, change in seq])
+    positions = [pos for pos, _ in seq]
+    want_trace = sorted(positions[i] + (sub, is_add, name, total) for i, sub, is_add, name, total in trace)
+    got_trace = sorted((r["conn_id"], r["rec_no"], r["sub"], r["is_add"], r["name"], r["total"]) for r in job.trace().collect())
+    assert got_trace == want_trace
+    assert {(r["name"], r["score"]): r["copies"] for r in job.bag().collect()} == bag
+    assert sorted((r["conn_id"], r["rec_no"]) for r in job.orphans().collect()) == [positions[i] for i in orphans]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordered import DEFAULT_BLOCK, exclusive_sums
 
 
-def frame_records(
+def frame_pieces(
     chunks: DataFrame,
     conn: str = "conn_id",
     chunk_no: str = "chunk_no",
@@ -31,16 +31,14 @@ def frame_records(
     delimiter: int = 10,
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Split each connection's byte stream into records ``(conn, rec_no, record)``.
+    """Split each connection's bytes into pieces ``(conn_id, rec_no, record_bytes, closed)``.
 
-    Each piece before a delimiter is a record, empty ones included; the piece
-    after the last delimiter is a record only if it is not empty.  Bytes are
-    kept exactly (a carriage return before the delimiter stays).  ``record``
-    is the piece read as UTF-8; ``record_bytes`` keeps the raw bytes.
+    A piece followed by a delimiter is ``closed``; each connection also has
+    exactly one open piece, the bytes after its last delimiter (possibly
+    empty), which a later chunk may continue.
     """
     if not 0 <= delimiter <= 127:
         raise ValueError("the delimiter must be a single ASCII byte")
-    delim = chr(delimiter)
     pattern = "\\x{%x}" % delimiter
 
     text = chunks.select(
@@ -77,12 +75,30 @@ def frame_records(
         F.encode(F.array_join(F.col("parts.piece"), ""), "ISO-8859-1").alias("record_bytes"),
         "closed",
     )
-    records = inner.unionByName(joined)
+    return inner.unionByName(joined).withColumn("rec_no", F.col("rec_no").cast("bigint"))
+
+
+def as_records(pieces: DataFrame) -> DataFrame:
+    """``conn_id, rec_no, record`` (UTF-8 text) and ``record_bytes`` of pieces."""
+    return pieces.select("conn_id", "rec_no", F.col("record_bytes").cast("string").alias("record"), "record_bytes")
+
+
+def frame_records(
+    chunks: DataFrame,
+    conn: str = "conn_id",
+    chunk_no: str = "chunk_no",
+    payload: str = "payload",
+    delimiter: int = 10,
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Split each connection's byte stream into records ``(conn_id, rec_no, record)``.
+
+    Each piece before a delimiter is a record, empty ones included; the piece
+    after the last delimiter is a record only if it is not empty (the input
+    is complete).  Bytes are kept exactly (a carriage return before the
+    delimiter stays).  ``record`` is the piece read as UTF-8; ``record_bytes``
+    keeps the raw bytes.
+    """
+    pieces = frame_pieces(chunks, conn, chunk_no, payload, delimiter, block_size)
     # An unterminated piece is a record only when it holds bytes.
-    records = records.filter(F.col("closed") | (F.octet_length("record_bytes") > 0))
-    return records.select(
-        "conn_id",
-        F.col("rec_no").cast("bigint").alias("rec_no"),
-        F.col("record_bytes").cast("string").alias("record"),
-        "record_bytes",
-    )
+    return as_records(pieces.filter(F.col("closed") | (F.octet_length("record_bytes") > 0)))

@@ -151,10 +151,10 @@ def ranking_changes(rows: DataFrame, n: int = TOP_N) -> DataFrame:
         "latest_year",
         "population",
         F.explode(F.sequence(F.col("batch_year"), F.col("_until") - 1)).alias("batch_year"),
-    ).join(F.broadcast(years), "batch_year", "left_semi")
+    ).join(years, "batch_year", "left_semi")
     ranking = top_per_state(carried, n, ["batch_year"])
     next_year = years.withColumn("_next", F.lead("batch_year").over(Window.orderBy("batch_year")))
-    before = ranking.join(F.broadcast(next_year), "batch_year").select(
+    before = ranking.join(next_year, "batch_year").select(
         F.col("_next").alias("batch_year"), "state", "city", "latest_year", "population", F.lit(-1).alias("_w")
     ).filter(F.col("batch_year").isNotNull())
     after = ranking.select("batch_year", "state", "city", "latest_year", "population", F.lit(1).alias("_w"))

@@ -13,8 +13,6 @@ connection holding a large share of the feed does not land in one task.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ from tidemark.operators.framing import frame_records
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming.runner import run_available
+from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
 ORDER = ["conn_id", "rec_no"]
@@ -69,20 +67,13 @@ def totals_from_bag(bag: DataFrame) -> DataFrame:
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame the received bytes into records, reading the chunk folder as a stream.
 
-    Framing needs a connection's chunks together in order, so each
-    micro-batch of chunk files is framed as a whole (records of a batch
-    never span batches when a connection's chunks land in one file).
+    A record may continue in a later micro-batch: each connection's open
+    piece is carried in the job's state and closed when the input ends.
     """
-    run = job_dir(spark, "feed-records")
-    out = os.path.join(run, "records")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        feed_records_of(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    chunks = stream_table(spark, data_dir, "feed_chunks")
-    writer = chunks.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(run, "checkpoint"))
-    run_available(writer)
-    return spark.read.parquet(out).select("conn_id", "rec_no", "record")
+    job = FeedJob(spark, job_dir(spark, "feed-records"), FIELDS, "|", replay=False)
+    job.run(stream_table(spark, data_dir, "feed_chunks"))
+    job.flush()
+    return job.records().select("conn_id", "rec_no", "record")
 
 
 def score_changelog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,27 +115,21 @@ def score_orphan_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every change of each player's total as add/retract rows, in position order.
+    """Every change of each player's total as add/retract rows, produced by a stream.
 
-    The trace is produced as a stream: chunk files are read with
-    ``readStream`` and each micro-batch replays the changelog and appends its
-    add/retract rows, with the checkpoint making the run restartable.
+    Chunk files are read with ``readStream``; each micro-batch frames its
+    records, replays them against the bag carried from earlier batches and
+    appends its add/retract rows, and the checkpoint makes the run
+    restartable.
     """
-    run = job_dir(spark, "score-trace")
-    out = os.path.join(run, "trace")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        trace = score_trace(batch)
-        trace.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    chunks = stream_table(spark, data_dir, "feed_chunks")
-    writer = chunks.writeStream.foreachBatch(write_batch).option("checkpointLocation", os.path.join(run, "checkpoint"))
-    run_available(writer)
-    return spark.read.parquet(out).select(*ORDER, "sub", "is_add", "name", "total")
+    job = FeedJob(spark, job_dir(spark, "score-trace"), FIELDS, "|", replay=True)
+    job.run(stream_table(spark, data_dir, "feed_chunks"))
+    job.flush()
+    return job.trace().select(*ORDER, "sub", "is_add", "name", "total")
 
 
 def score_trace(chunks: DataFrame) -> DataFrame:
-    """Add/retract rows of each name's total for a set of chunks."""
+    """Add/retract rows of each name's total for a complete set of chunks (batch)."""
     parsed = parse_records(feed_records_of(chunks), FIELDS, "|")
     changes = decode_records(parsed).select(*ORDER, "kind", "weight", "name", "score")
     replayed = replay_bag(changes, BAG_ROW, ORDER)
