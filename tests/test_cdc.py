@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.decimals import base64_unscaled_decimal
 from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
 from tidemark.operators.replica import replica, version_history
+from tidemark.plans.capture import topic_csv_decode
 
 BUS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 CUSTOMERS = CapturedTable("srv.inventory.customers", "inventory", "customers", "id", "id bigint, first_name string, last_name string, email string")
@@ -125,3 +126,18 @@ def test_base64_decimal(spark, unscaled):
 def test_base64_decimal_null_and_junk(spark):
     df = spark.createDataFrame([(None,), ("",), ("!!",)], "t string")
     assert [r["w"] for r in df.select(base64_unscaled_decimal(F.col("t"), 10, 3).alias("w")).collect()] == [None, None, None]
+
+
+def test_topic_csv_decode(spark):
+    # Made-up CSV messages of a people topic.
+    values = ["1,Ann Lee", '2,"Lee, Ann"', "3", " 4 , Pad ", "5,Extra,field", '6,"say ""hi"""']
+    records = spark.createDataFrame([("people", 0, i, None, None, v) for i, v in enumerate(values)], BUS)
+    got = {r["offset"]: (r["id"], r["name"]) for r in topic_csv_decode(records, "id STRING, name STRING").collect()}
+    assert got == {
+        0: ("1", "Ann Lee"),
+        1: ("2", "Lee, Ann"),
+        2: ("3", None),
+        3: (" 4 ", " Pad "),
+        4: ("5", "Extra"),
+        5: ("6", 'say "hi"'),
+    }

@@ -491,3 +491,34 @@ FROM (
 ) t
 WHERE db = 'shop'
 """
+
+
+# ---- plain CSV messages on a topic ---------------------------------------------
+
+PEOPLE_TOPIC = "people_csv"
+PEOPLE_SCHEMA = "id STRING, name STRING"
+
+
+def topic_csv_decode(records: DataFrame, schema: str, sep: str = ",") -> DataFrame:
+    """Decode CSV text messages of a topic into typed columns.
+
+    Quoted fields may hold the separator and doubled quotes; a missing trailing field is NULL,
+    surplus fields are ignored and padding is kept, as the CSV reader does in
+    permissive mode.  The bus position columns are kept.
+    """
+    fields = F.from_csv(F.col("value"), schema, {"sep": sep, "mode": "PERMISSIVE", "quote": '"', "escape": '"'})
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    return records.select("partition", "offset", fields.alias("_f")).select(
+        "partition", "offset", *[F.col("_f")[n].alias(n) for n in names]
+    )
+
+
+def people_topic_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people topic read from its earliest offset, with each name upper-cased.
+
+    The projection is written in SQL over the decoded topic, embedded as a
+    DataFrame argument; the upper-cased column keeps its quoted alias.
+    """
+    records = bus(spark, data_dir).filter((F.col("topic") == PEOPLE_TOPIC) & F.col("value").isNotNull())
+    people = topic_csv_decode(records.dropDuplicates(["partition", "offset"]), PEOPLE_SCHEMA)
+    return spark.sql("SELECT `partition`, `offset`, id, upper(name) AS `u-name` FROM {people}", people=people)
