@@ -471,7 +471,7 @@ FROM consumer_offsets o
 """
 
 TOPIC_SCAN_FROM_OFFSETS_SQL = """
-SELECT DISTINCT c.topic, c."partition", c."offset", c."timestamp", c.key, c.value
+SELECT DISTINCT c.topic, c."partition", c."offset", timezone('UTC', c."timestamp") AS "timestamp", c.key, c.value
 FROM change_topic c
 LEFT JOIN (SELECT topic, "partition", committed_offset FROM consumer_offsets
            WHERE group_id = 'replica-sync') o
