@@ -27,6 +27,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.evaluate import with_parsed
+
 # Validation reasons, in the order they are checked.
 BAD_JSON = "bad_json"
 NO_PAYLOAD = "no_payload"
@@ -72,17 +74,6 @@ class CapturedTable:
         return out
 
 
-def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Attach ``parsed`` as column ``name``, evaluated exactly once per row.
-
-    A filter on fields of a parsed column would otherwise be pushed below the
-    projection that parses it, and the parser would run again inside the
-    filter.  Producing the column from a one-element generator keeps it
-    computed once: predicates on generated columns stay above the generator.
-    """
-    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-
-
 def topic_database(topic: Column) -> Column:
     """The database part of a ``server.db.table`` topic name."""
     return F.get(F.split(topic, r"\.", -1), 1)

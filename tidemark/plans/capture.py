@@ -27,8 +27,8 @@ from tidemark.operators.cdc import (
     topic_database,
     unique_events,
     valid_events,
-    with_parsed,
 )
+from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.plans.catalog import (
     ACCOUNTS,
