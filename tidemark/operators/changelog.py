@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import drop_trailing, split_literal, strict_int
-from tidemark.operators.evaluate import with_fields
 from tidemark.operators.ordered import DEFAULT_BLOCK, clamped_counts, exclusive_sums
 
 BAD_KIND = "bad_kind"
@@ -64,17 +63,20 @@ def parse_records(
             bad_value = bad_value | value.isNull()
         else:
             value = raw
-        typed.append(value)
+        typed.append(value.alias(name))
     reason = (
         F.when(kind.isNull(), F.lit(BAD_KIND))
         .when(F.size(parts) < len(fields) + 1, F.lit(MISSING_FIELD))
         .when(bad_value, F.lit(BAD_VALUE))
     )
     weight = F.when(kind.isin("+I", "+U"), F.lit(1)).otherwise(F.lit(-1))
-    out = {"kind": kind, "weight": weight}
-    out.update({name: col for (name, _), col in zip(fields, typed)})
-    out["reason"] = reason
-    return with_fields(records, out)
+    return records.select(
+        "*",
+        kind.alias("kind"),
+        weight.alias("weight"),
+        *typed,
+        reason.alias("reason"),
+    )
 
 
 def decode_records(parsed: DataFrame) -> DataFrame:

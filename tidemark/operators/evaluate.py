@@ -16,10 +16,3 @@ from pyspark.sql import functions as F
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Attach ``parsed`` as column ``name``, evaluated exactly once per row."""
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-
-
-def with_fields(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    """Attach several columns computed together, exactly once per row."""
-    packed = F.struct(*[col.alias(name) for name, col in fields.items()])
-    out = with_parsed(df, "_fields", packed)
-    return out.select(*df.columns, *[F.col("_fields")[name].alias(name) for name in fields])

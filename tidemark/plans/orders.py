@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csv import plain_fields
 from tidemark.functions.text import strict_int, strict_timestamp
-from tidemark.operators.evaluate import with_fields
 from tidemark.operators.windows import mark_late
 from tidemark.session import job_dir
 from tidemark.sources.tables import read_table, stream_table
@@ -49,17 +48,14 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         & ((amount_text == "") | amount.isNotNull())
         & ts.isNotNull()
     )
-    parsed = with_fields(
-        lines.select(*RAW_COLUMNS),
-        {
-            "user_id": user_id,
-            "product": F.get(f, 1),
-            "amount": amount,
-            "ts": ts,
-            "valid": F.coalesce(valid, F.lit(False)),
-        },
+    return lines.select(
+        *RAW_COLUMNS,
+        user_id.alias("user_id"),
+        F.get(f, 1).alias("product"),
+        amount.alias("amount"),
+        ts.alias("ts"),
+        F.coalesce(valid, F.lit(False)).alias("valid"),
     )
-    return parsed
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csv import quote_rfc4180, rfc4180_fields
 from tidemark.functions.text import strict_int
-from tidemark.operators.evaluate import with_fields
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table
@@ -33,15 +32,15 @@ def parse_population_lines(lines: DataFrame) -> DataFrame:
     year = strict_int(year_text)
     diff = F.when(diff_text == "", F.lit(None).cast("int")).otherwise(strict_int(diff_text))
     valid = matches & year.isNotNull() & ((diff_text == "") | diff.isNotNull())
-    return with_fields(
-        lines.select("seq", "file_name", "line"),
-        {
-            "city": city,
-            "state": state,
-            "update_year": year,
-            "population_diff": diff,
-            "valid": F.coalesce(valid, F.lit(False)),
-        },
+    return lines.select(
+        "seq",
+        "file_name",
+        "line",
+        city.alias("city"),
+        state.alias("state"),
+        year.alias("update_year"),
+        diff.alias("population_diff"),
+        F.coalesce(valid, F.lit(False)).alias("valid"),
     )
 
 
