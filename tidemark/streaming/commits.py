@@ -38,6 +38,18 @@ class CommitLog:
         rows = self._rows()
         return rows is not None and rows.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
+    def resume_point(self, batch_id: int) -> tuple[bool, dict | None]:
+        """``(already_committed, newest_payload)`` for a batch about to run.
+
+        Batches commit in order, so a batch is committed exactly when the
+        newest commit has an id at least as large; one read answers both.
+        """
+        latest = self.latest()
+        if latest is None:
+            return False, None
+        newest_id, payload = latest
+        return newest_id >= batch_id, payload
+
     def latest(self) -> tuple[int, dict] | None:
         """The newest ``(batch_id, payload)``, or None before the first commit."""
         rows = self._rows()

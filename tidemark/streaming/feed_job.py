@@ -83,11 +83,12 @@ class FeedJob:
     # -- one micro-batch ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
-            return
-        payload = self._payload()
+        done, payload = self.log.resume_point(batch_id)
+        payload = payload or {"conns": None, "bag": None, "flushed": False}
         if payload.get("flushed"):
             raise RuntimeError("the feed was flushed as complete; new chunks cannot be applied")
+        if done:
+            return
         tag = f"batch_id={batch_id}"
         chunks = batch.select("conn_id", "chunk_no", "payload")
         conns = self._read(payload["conns"], CONN_STATE)

@@ -61,9 +61,9 @@ class BucketedVersions:
     def write(self, rows: DataFrame, manifest: dict, buckets: list[int], tag: str) -> dict:
         """Write the full new contents of ``buckets`` and return the new manifest."""
         version = os.path.join(self.folder, tag)
-        rows.withColumn("_bucket", self.bucket_of(F.col(self.key))).write.mode("overwrite").partitionBy(
-            "_bucket"
-        ).parquet(version)
+        # One task per bucket writes it, so a bucket is one file, not one per task.
+        bucketed = rows.withColumn("_bucket", self.bucket_of(F.col(self.key)))
+        bucketed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(version)
         out = dict(manifest)
         for b in buckets:
             path = os.path.join(version, f"_bucket={b}")
@@ -115,9 +115,10 @@ class ReplicaSync:
 
     def process(self, records: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of bus records (columns as stored on the bus)."""
-        if self.log.is_committed(batch_id):
+        done, payload = self.log.resume_point(batch_id)
+        if done:
             return
-        payload = self._payload()
+        payload = payload or {"state": {}, "offsets": {}, "view": {}}
         records = records.filter(F.col("topic") == self.spec.topic).persist()
         try:
             self._apply(records, batch_id, payload)

@@ -90,10 +90,10 @@ class WindowJob:
     # -- one micro-batch ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.is_committed(batch_id):
+        done, payload = self.log.resume_point(batch_id)
+        if done:
             return
-        latest = self.log.latest()
-        payload = latest[1] if latest else {"w_max_us": None, "state": None}
+        payload = payload or {"w_max_us": None, "state": None}
         parsed = self.parse(batch).persist()
         try:
             self._process(parsed, batch_id, payload)
