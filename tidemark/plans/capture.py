@@ -32,7 +32,6 @@ from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.plans.catalog import (
     ACCOUNTS,
-    CHANGE_TOPICS,
     CUSTOMERS,
     ENVELOPED_DATABASES,
     ORDERS,
@@ -44,6 +43,10 @@ from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table
 
+# Topics carrying plain text lines rather than change events.
+PEOPLE_TOPIC = "people_csv"
+PLAIN_TOPICS = [PEOPLE_TOPIC]
+
 # Above this many definitions of one table, the schema lookup stops
 # broadcasting the history and joins on table instead.
 BROADCAST_HISTORY_LIMIT = 100_000
@@ -54,8 +57,12 @@ def bus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelopes(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
-    """Parsed envelopes of the change topics (all of them by default)."""
-    records = bus(spark, data_dir).filter(F.col("topic").isin(*(topics or CHANGE_TOPICS)))
+    """Parsed envelopes of ``topics``, or of every topic but the plain-text ones."""
+    records = bus(spark, data_dir)
+    if topics:
+        records = records.filter(F.col("topic").isin(*topics))
+    else:
+        records = records.filter(~F.col("topic").isin(*PLAIN_TOPICS))
     return parse_envelopes(records, ENVELOPED_DATABASES)
 
 
@@ -110,11 +117,11 @@ def cdc_event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_filter(records: DataFrame, databases: list[str], tables: list[str] | None = None) -> DataFrame:
     """Records whose event belongs to ``databases`` (and ``tables``, names ``db.table``).
 
-    Topic names ``server.db.table`` prune records of other databases before
-    any JSON is read; only the ``source`` block is then parsed to confirm the
-    database.  Tombstones and values that are not JSON objects are dropped.
+    Only the ``source`` block is parsed (row images and the schema are
+    skipped), and records of other databases are dropped before any full
+    decoding.  Tombstones and values that are not JSON objects are dropped.
     """
-    pre = records.filter(F.col("value").isNotNull() & topic_database(F.col("topic")).isin(*databases))
+    pre = records.filter(F.col("value").isNotNull())
     schema = "payload struct<source struct<db string, table string>>, source struct<db string, table string>, _corrupt_record string"
     j = F.col("_j")
     src = F.when(topic_database(F.col("topic")).isin(*ENVELOPED_DATABASES), j["payload"]["source"]).otherwise(
@@ -391,8 +398,7 @@ def change_line(op, db, table, before, after, ts_ms, file, pos, row):
 
 def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of database ``shop`` as one JSON text line, written in log order."""
-    shop_topics = [t for t in CHANGE_TOPICS if ".shop." in t]
-    events = unique_events(valid_events(envelopes(spark, data_dir, shop_topics)), TABLE_KEYS)
+    events = unique_events(valid_events(envelopes(spark, data_dir)).filter(F.col("db") == "shop"), TABLE_KEYS)
     head, line = change_line(
         F.col("op"), F.col("db"), F.col("table_name"), F.col("before"), F.col("after"), F.col("source_ts_ms"),
         F.col("file"), F.col("pos"), F.col("row"),
@@ -495,7 +501,6 @@ WHERE db = 'shop'
 
 # ---- plain CSV messages on a topic ---------------------------------------------
 
-PEOPLE_TOPIC = "people_csv"
 PEOPLE_SCHEMA = "id STRING, name STRING"
 
 
