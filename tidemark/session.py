@@ -47,11 +47,17 @@ def work_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` is fixed when the session starts.  When it is
     absent, the SparkContext's checkpoint folder is used; when that is unset
     too, a new local folder becomes the checkpoint folder, so later calls
-    agree.  On a cluster the setting must name shared storage.
+    agree; this fallback exists only for local sessions.  On a cluster the
+    setting must name shared storage.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_KEY} to a folder on shared storage: state and "
+                "checkpoints must survive the loss of any one machine"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         root = sc.getCheckpointDir()
     elif sc.getCheckpointDir() is None:

@@ -64,12 +64,26 @@ class BucketedVersions:
         # One task per bucket writes it, so a bucket is one file, not one per task.
         bucketed = rows.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         bucketed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(version)
+        present = self._written_buckets(version)
         out = dict(manifest)
         for b in buckets:
-            path = os.path.join(version, f"_bucket={b}")
-            out[str(b)] = path
+            if b in present:
+                out[str(b)] = os.path.join(version, f"_bucket={b}")
+            else:
+                # Every row of the bucket is gone: it has no folder any more.
+                out.pop(str(b), None)
         return out
 
+    def _written_buckets(self, version: str) -> set[int]:
+        """Bucket numbers that have a folder in ``version`` (at most ``buckets`` values)."""
+        try:
+            found = self.spark.read.parquet(version).select("_bucket").distinct().collect()
+        except Exception as exc:
+            if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+                return set()
+            raise
+        return {int(r["_bucket"]) for r in found}
+
 
 class ReplicaSync:
     """Keeps a replica of ``spec``'s table current from micro-batches of bus records."""
