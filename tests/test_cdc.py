@@ -14,6 +14,7 @@ from tidemark.functions.decimals import base64_unscaled_decimal
 from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
 from tidemark.operators.replica import replica, version_history
 from tidemark.plans.capture import topic_csv_decode
+from tidemark.sources.bus import starting_offsets
 
 BUS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 CUSTOMERS = CapturedTable("srv.inventory.customers", "inventory", "customers", "id", "id bigint, first_name string, last_name string, email string")
@@ -141,3 +142,12 @@ def test_topic_csv_decode(spark):
         4: ("5", "Extra"),
         5: ("6", 'say "hi"'),
     }
+
+
+def test_starting_offsets_json(spark):
+    offsets = spark.createDataFrame(
+        [("g", "t1", 0, 40), ("g", "t1", 1, 7), ("other", "t2", 0, 99)],
+        "group_id string, topic string, partition int, committed_offset bigint",
+    )
+    partitions = spark.createDataFrame([("t1", 0), ("t1", 1), ("t2", 0), ("t2", 0)], "topic string, partition int")
+    assert json.loads(starting_offsets(offsets, "g", partitions)) == {"t1": {"0": 40, "1": 7}, "t2": {"0": -2}}

@@ -41,6 +41,7 @@ from tidemark.plans.catalog import (
 )
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
+from tidemark.sources.bus import archive_records
 from tidemark.sources.tables import read_table
 
 # Topics carrying plain text lines rather than change events.
@@ -53,7 +54,8 @@ BROADCAST_HISTORY_LIMIT = 100_000
 
 
 def bus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_topic")
+    """The bus archive ``change_topic`` of ``data_dir``."""
+    return archive_records(spark, data_dir, "change_topic")
 
 
 def envelopes(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ from tidemark.plans.capture import bus, product_scan_frame, read_from_offsets, t
 from tidemark.plans.catalog import ACCOUNTS, CUSTOMERS, ENVELOPED_DATABASES, ORDERS, PRODUCTS_ON_HAND
 from tidemark.session import job_dir
 from tidemark.sinks.tables import result_table
-from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources.bus import archive_stream
+from tidemark.sources.tables import read_table
 from tidemark.streaming.replica_sync import GroupedSums, ReplicaSync
 
 CUSTOMER_COLUMNS = ["id", "first_name", "last_name", "email"]
@@ -46,7 +47,7 @@ def products_now(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end replication job for customers, run as a checkpointed stream."""
     sync = ReplicaSync(spark, job_dir(spark, "customer-replica"), CUSTOMERS, ENVELOPED_DATABASES)
-    sync.run(stream_table(spark, data_dir, "change_topic").filter(F.col("topic") == CUSTOMERS.topic))
+    sync.run(archive_stream(spark, data_dir, "change_topic").filter(F.col("topic") == CUSTOMERS.topic))
     return sync.replica()
 
 
@@ -87,7 +88,7 @@ def order_quantity_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live order count and quantity per purchaser, maintained incrementally on a stream."""
     view = GroupedSums("purchaser", {"quantity": F.col("quantity")})
     sync = ReplicaSync(spark, job_dir(spark, "order-sums"), ORDERS, ENVELOPED_DATABASES, view=view)
-    sync.run(stream_table(spark, data_dir, "change_topic").filter(F.col("topic") == ORDERS.topic))
+    sync.run(archive_stream(spark, data_dir, "change_topic").filter(F.col("topic") == ORDERS.topic))
     return sync.aggregate().select("purchaser", F.col("rows").alias("orders"), "quantity")
 
 
