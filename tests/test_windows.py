@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import floor_to, parse_utc, utc_day_of_millis, utc_text_millis
 from tidemark.operators import ordered
 from tidemark.operators.windows import mark_late
 from tidemark.plans.orders import RAW_COLUMNS, parse_order_lines
@@ -112,3 +113,27 @@ def test_parse_order_lines_rules(spark):
     df = parse_order_lines(spark.createDataFrame([(i, "f", k) for i, k in enumerate(cases)], LINES))
     got = {r["line"]: r["valid"] for r in df.collect()}
     assert got == cases
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "Asia/Kolkata", "America/St_Johns"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = (
+                spark.range(1)
+                .select(parse_utc(F.lit("2026-03-02 23:59:58.250")).alias("ts"))
+                .select(
+                    F.unix_micros("ts").alias("us"),
+                    utc_text_millis(F.col("ts")).alias("text"),
+                    F.unix_micros(floor_to(F.col("ts"), 3600)).alias("hour"),
+                    utc_day_of_millis(F.unix_millis("ts")).cast("string").alias("day"),
+                )
+                .first()
+            )
+            assert row["us"] == 1772495998250000, zone
+            assert row["text"] == "2026-03-02 23:59:58.250", zone
+            assert row["hour"] == 1772492400000000, zone
+            assert row["day"] == "2026-03-02", zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

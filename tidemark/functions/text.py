@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import parse_utc
+
 # A signed decimal integer of ASCII digits and nothing else.  \A and \z anchor
 # at the true ends of the text; "$" would let a trailing line break through.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -41,13 +43,12 @@ def is_strict_int(text: Column) -> Column:
 
 
 def strict_timestamp(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss[.SSS]`` read in the session zone, else NULL.
+    """``yyyy-MM-dd HH:mm:ss[.SSS]`` read as UTC, else NULL.
 
-    The pattern is checked first; ``try_to_timestamp`` then rejects dates that
-    do not exist, such as February 30.
+    The pattern is checked first; the parser then rejects dates that do not
+    exist, such as February 30.  The session time zone plays no part.
     """
-    parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSS]"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
+    return F.when(text.rlike(TIMESTAMP_PATTERN), parse_utc(text))
 
 
 def drop_trailing(text: Column, delimiter: str) -> Column:

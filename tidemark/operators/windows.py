@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_text_millis
 from tidemark.operators.ordered import exclusive_running_max
 
 
@@ -63,5 +64,5 @@ def window_stats(on_time: DataFrame, value: str, item: str) -> DataFrame:
 
 
 def format_millis(ts: Column) -> Column:
-    """Timestamp text with three fraction digits, ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+    """UTC timestamp text with three fraction digits, ``yyyy-MM-dd HH:mm:ss.SSS``."""
+    return utc_text_millis(ts)

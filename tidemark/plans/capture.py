@@ -28,6 +28,7 @@ from tidemark.operators.cdc import (
     unique_events,
     valid_events,
 )
+from tidemark.functions.timefmt import floor_to, utc_day_of_millis
 from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.plans.catalog import (
@@ -169,7 +170,7 @@ def topic_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_counts_per_table_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per table, operation and hour of source time."""
     events = all_unique_events(spark, data_dir, ["op", "source_ts_ms"])
-    hour = F.date_trunc("hour", F.timestamp_millis("source_ts_ms"))
+    hour = floor_to(F.timestamp_millis("source_ts_ms"), 3600)
     return events.groupBy("db", "table_name", hour.alias("hour"), "op").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -224,7 +225,7 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_keys_changed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct rows changed per table and UTC day (HyperLogLog++)."""
     events = all_unique_events(spark, data_dir, ["source_ts_ms"])
-    day = F.to_date(F.timestamp_millis("source_ts_ms"))
+    day = utc_day_of_millis(F.col("source_ts_ms"))
     return events.groupBy("db", "table_name", day.alias("day")).agg(
         F.approx_count_distinct("key_value", rsd=0.02).cast("double").alias("keys_approx")
     )

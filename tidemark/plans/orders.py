@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csv import plain_fields
 from tidemark.functions.text import strict_int, strict_timestamp
+from tidemark.functions.timefmt import floor_to
 from tidemark.operators.windows import mark_late
 from tidemark.session import job_dir
 from tidemark.sources.tables import read_table, stream_table
@@ -132,7 +133,7 @@ def order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event-time hour, the three products with the largest ordered amount."""
     rows = order_rows(spark, data_dir).filter(F.col("product").isNotNull())
-    hourly = rows.groupBy(F.date_trunc("hour", "ts").alias("hour"), "product").agg(
+    hourly = rows.groupBy(floor_to(F.col("ts"), 3600).alias("hour"), "product").agg(
         F.sum(F.col("amount").cast("bigint")).alias("amount")
     )
     w = Window.partitionBy("hour").orderBy(F.col("amount").desc_nulls_last(), F.col("product").asc())
@@ -143,7 +144,7 @@ def top_products_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct ordering users per event-time hour (HyperLogLog++, 2% error)."""
     rows = order_rows(spark, data_dir)
-    return rows.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return rows.groupBy(floor_to(F.col("ts"), 3600).alias("hour")).agg(
         F.approx_count_distinct("user_id", rsd=0.02).cast("double").alias("users_approx")
     )
 

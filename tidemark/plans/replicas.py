@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import parse_utc
 from tidemark.operators.cdc import change_frame, parse_envelopes, table_events
 from tidemark.operators.replica import replica, version_history
 from tidemark.plans.capture import bus, product_scan_frame, read_from_offsets, table_changes
@@ -119,7 +120,7 @@ def stock_on_hand_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-03-05 12:00:00") -> DataFrame:
     """Customers as they stood at source time ``as_of`` (UTC)."""
-    cutoff = F.unix_millis(F.to_timestamp(F.lit(as_of)))
+    cutoff = F.unix_millis(parse_utc(F.lit(as_of)))
     env = parse_envelopes(bus(spark, data_dir).filter(F.col("topic") == CUSTOMERS.topic), ENVELOPED_DATABASES)
     events = table_events(env, CUSTOMERS).filter(F.col("source_ts_ms") <= cutoff)
     return replica(change_frame(events, CUSTOMERS), "id", CUSTOMER_COLUMNS)
