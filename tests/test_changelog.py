@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tidemark.operators.changelog import (
+    changelog_sum,
     decode_records,
     final_bag,
     group_changes,
@@ -225,3 +226,19 @@ def test_feed_stream_carries_records_and_bag_across_batches(spark, folder):
     assert got_trace == want_trace
     assert {(r["name"], r["score"]): r["copies"] for r in job.bag().collect()} == bag
     assert sorted((r["conn_id"], r["rec_no"]) for r in job.orphans().collect()) == [positions[i] for i in orphans]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from([1, 2, -3, 0])), min_size=1, max_size=30))
+def test_weighted_sum_equals_replay_on_well_formed_logs(spark, adds):
+    # Insert every row, then delete every second one: a log that never retracts an absent row.
+    seq = [("+I", name, score) for name, score in adds]
+    seq += [("-D", name, score) for name, score in adds[::2]]
+    frame = changes_frame(spark, seq)
+    got = {r["name"]: (r["rows"], r["total"]) for r in changelog_sum(frame, ["name"], "score").collect()}
+    bag, _, _ = walk(seq)
+    want = {}
+    for (name, score), copies in bag.items():
+        rows, total = want.get(name, (0, 0))
+        want[name] = (rows + copies, total + copies * score)
+    assert got == want

@@ -89,6 +89,26 @@ def reject_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull())
 
 
+def changelog_sum(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Current row count and sum of ``value`` per key of a well-formed changelog.
+
+    Each change counts with its weight, so the result is two weighted sums,
+    combined map-side.  Keys whose rows were all retracted are dropped; a sum
+    of zero is kept; keys with only NULL values have a NULL sum.  This equals
+    the bag replay only when no change retracts an absent row; use
+    :func:`replay_bag` otherwise.
+    """
+    w = F.col("weight").cast("bigint")
+    value_w = F.when(F.col(value).isNotNull(), w)
+    out = changes.groupBy(*keys).agg(
+        F.sum(w).alias("rows"),
+        F.sum(value_w).alias("_n"),
+        F.sum(w * F.col(value).cast("bigint")).alias("total"),
+    )
+    out = out.withColumn("total", F.when(F.col("_n") > 0, F.col("total")))
+    return out.filter(F.col("rows") > 0).drop("_n")
+
+
 def replay_bag(
     changes: DataFrame,
     row: list[str],

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csv import quote_rfc4180, rfc4180_fields
 from tidemark.functions.text import strict_int
+from tidemark.operators.ranking import lateral_top_n, top_n_per_group
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table
@@ -75,16 +76,18 @@ def rank_order() -> list:
 
 
 def top_per_state(cities: DataFrame, n: int = TOP_N, extra_group: list[str] | None = None) -> DataFrame:
-    """The ``n`` highest-ranked cities of each state.
+    """The ``n`` highest-ranked cities of each state (per ``extra_group`` too).
 
-    ``row_number`` filtered to ``<= n`` lets Spark apply a per-partition
-    group limit before the shuffle, so only ``n`` rows per state and task
-    cross the network.  NULL states are not ranked.
+    A per-partition group limit runs before the shuffle, so only ``n`` rows
+    per state and task cross the network.  NULL states are not ranked.
     """
-    group = (extra_group or []) + ["state"]
-    w = Window.partitionBy(*group).orderBy(*rank_order())
-    ranked = cities.filter(F.col("state").isNotNull()).withColumn("_rank", F.row_number().over(w))
-    return ranked.filter(F.col("_rank") <= n).drop("_rank")
+    return top_n_per_group(cities, (extra_group or []) + ["state"], rank_order(), n)
+
+
+def top_cities_by_state(cities: DataFrame, n: int = TOP_N) -> DataFrame:
+    """For each distinct state, its ``n`` most populous cities, as a lateral top-N."""
+    states = cities.select("state").distinct()
+    return lateral_top_n(states, cities, ["state"], rank_order(), n)
 
 
 def refuse_retractions(rows: DataFrame) -> DataFrame:
@@ -194,7 +197,7 @@ def top_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end population job: parse, quarantine, total, rank, write."""
     parsed = parse_population_lines(read_table(spark, data_dir, "population_csv"))
     quarantine(spark, parsed.filter(~F.col("valid")).select("seq", "file_name", "line"), "population_csv")
-    top = top_per_state(city_totals(valid_rows(parsed)))
+    top = top_cities_by_state(city_totals(valid_rows(parsed)))
     return result_table(spark, top.select("state", "city", "latest_year", "population"), "top-cities")
 
 
