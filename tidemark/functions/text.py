@@ -37,11 +37,6 @@ def strict_int(text: Column) -> Column:
     return F.when(ok, as_long.cast("int"))
 
 
-def is_strict_int(text: Column) -> Column:
-    """True when :func:`strict_int` accepts ``text`` (NULL text is false)."""
-    return F.coalesce(strict_int(text).isNotNull(), F.lit(False))
-
-
 def strict_timestamp(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.SSS]`` read as UTC, else NULL.
 

@@ -44,7 +44,6 @@ _SOURCE = "struct<name string, db string, table string, file string, pos bigint,
 _EVENT = f"before string, after string, source {_SOURCE}, op string, ts_ms bigint"
 ENVELOPE_SCHEMA = f"payload struct<{_EVENT}>, {_EVENT}, _corrupt_record string"
 
-POSITION = ["file", "pos", "row"]
 LOG_ORDER = ["file", "pos", "row", "sub"]
 
 
@@ -238,8 +237,3 @@ def change_frame(events: DataFrame, spec: CapturedTable, dedupe: bool = True) ->
 def table_events(envelopes: DataFrame, spec: CapturedTable) -> DataFrame:
     """Valid events of ``spec``'s topic."""
     return valid_events(envelopes.filter(F.col("topic") == spec.topic))
-
-
-def weight(kind: Column) -> Column:
-    """+1 for additions (``+I``, ``+U``), -1 for retractions (``-U``, ``-D``)."""
-    return F.when(kind.isin(*ADD_KINDS), F.lit(1)).otherwise(F.lit(-1))

@@ -54,15 +54,6 @@ def mark_late(
     )
 
 
-def window_stats(on_time: DataFrame, value: str, item: str) -> DataFrame:
-    """Per window: rows, sum of non-NULL ``value`` and distinct non-NULL ``item``."""
-    return on_time.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("order_num"),
-        F.sum(F.col(value).cast("bigint")).alias("total_amount"),
-        F.count_distinct(item).alias("unique_products"),
-    )
-
-
 def format_millis(ts: Column) -> Column:
     """UTC timestamp text with three fraction digits, ``yyyy-MM-dd HH:mm:ss.SSS``."""
     return utc_text_millis(ts)
