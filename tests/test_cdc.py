@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.decimals import base64_unscaled_decimal
+from tidemark.operators.asof import as_of_position
 from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
 from tidemark.operators.replica import replica, version_history
 from tidemark.plans.capture import topic_csv_decode
@@ -151,3 +152,32 @@ def test_starting_offsets_json(spark):
     )
     partitions = spark.createDataFrame([("t1", 0), ("t1", 1), ("t2", 0), ("t2", 0)], "topic string, partition int")
     assert json.loads(starting_offsets(offsets, "g", partitions)) == {"t1": {"0": 40, "1": 7}, "t2": {"0": -2}}
+
+
+def test_as_of_position(spark):
+    history = spark.createDataFrame(
+        [("binlog.000001", 154, 1), ("binlog.000003", 4, 2), ("binlog.000003", 100, 3)],
+        "binlog_file string, binlog_pos bigint, history_id bigint",
+    )
+    events = spark.createDataFrame(
+        [
+            ("binlog.000001", 100, "before any"),
+            ("binlog.000001", 154, "at the first"),
+            ("binlog.000002", 5, "carried from an earlier file"),
+            ("binlog.000003", 4, "at the second"),
+            ("binlog.000003", 50, "after the second"),
+            ("binlog.000003", 200, "after the third"),
+            ("binlog.000004", 1, "carried again"),
+        ],
+        "file string, pos bigint, note string",
+    )
+    got = {r["note"]: r["history_id"] for r in as_of_position(events, history, "history_id").collect()}
+    assert got == {
+        "before any": None,
+        "at the first": 1,
+        "carried from an earlier file": 1,
+        "at the second": 2,
+        "after the second": 2,
+        "after the third": 3,
+        "carried again": 3,
+    }

@@ -29,6 +29,7 @@ from tidemark.operators.cdc import (
     valid_events,
 )
 from tidemark.functions.timefmt import floor_to, utc_day_of_millis
+from tidemark.operators.asof import as_of_position
 from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.plans.catalog import (
@@ -49,10 +50,6 @@ from tidemark.sources.tables import read_table
 PEOPLE_TOPIC = "people_csv"
 PLAIN_TOPICS = [PEOPLE_TOPIC]
 
-# Above this many definitions of one table, the schema lookup stops
-# broadcasting the history and joins on table instead.
-BROADCAST_HISTORY_LIMIT = 100_000
-
 
 def bus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bus archive ``change_topic`` of ``data_dir``."""
@@ -336,39 +333,34 @@ def product_capture_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each products event, the table definition in force at its log position.
 
-    The definitions of one table form validity ranges ``[from, next)``; each
-    event is matched to its range.  The history of one table is small, so it
-    is broadcast after its size is checked; past the limit it is joined on
-    the table name.
+    Definitions at the same position keep the smallest history id; the
+    lookup itself runs per log file (:mod:`tidemark.operators.asof`), so no
+    event is compared with every definition.
     """
     history = read_table(spark, data_dir, "schema_history").filter(
         (F.col("db") == PRODUCTS.db) & (F.col("table_name") == PRODUCTS.table)
     )
-    at = F.struct("binlog_file", "binlog_pos")
     versions = history.groupBy("binlog_file", "binlog_pos").agg(
-        F.min_by(F.struct("history_id", F.size("columns").alias("column_count")), "history_id").alias("_h")
-    )
-    w = Window.orderBy("binlog_file", "binlog_pos")
-    ranges = versions.select(
-        at.alias("_from"),
-        F.lead(at).over(w).alias("_to"),
-        F.col("_h.history_id").alias("history_id"),
-        F.col("_h.column_count").alias("column_count"),
+        F.min_by(F.struct("history_id", F.size("columns").alias("column_count")), "history_id").alias("definition")
     )
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     events = first_copy(
         table_events(envelopes(spark, data_dir, [PRODUCTS.topic]), PRODUCTS)
         .drop("value", "key")
-        .withColumn("id", F.get_json_object(F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")), "$.id").cast("bigint")),
+        .withColumn("id", F.get_json_object(image, "$.id").cast("bigint"))
+        .withColumn("image_fields", F.size(F.json_object_keys(image))),
         ["file", "pos", "row", "id"],
+    ).select("file", "pos", "row", "id", "image_fields")
+    matched = as_of_position(events, versions, "definition")
+    return matched.select(
+        "file",
+        "pos",
+        "row",
+        "id",
+        F.col("definition.history_id").alias("history_id"),
+        F.col("definition.column_count").cast("int").alias("column_count"),
+        F.col("image_fields").cast("int").alias("image_fields"),
     )
-    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
-    events = events.select("file", "pos", "row", "id", F.size(F.json_object_keys(image)).alias("image_fields"))
-    if ranges.count() <= BROADCAST_HISTORY_LIMIT:
-        ranges = F.broadcast(ranges)
-    ev_at = F.struct("file", "pos")
-    cond = (ev_at >= F.col("_from")) & (F.col("_to").isNull() | (ev_at < F.col("_to")))
-    matched = events.join(ranges, cond, "left")
-    return matched.select("file", "pos", "row", "id", "history_id", F.col("column_count").cast("int"), F.col("image_fields").cast("int"))
 
 
 # ---- export and validation -------------------------------------------------
