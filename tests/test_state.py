@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import CapturedTable
+from tidemark.plans import population
+from tidemark.streaming.ranking_job import RankingJob
 from tidemark.streaming.replica_sync import GroupedSums, ReplicaSync
 
 BUS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
@@ -84,3 +86,28 @@ def test_replayed_and_stale_batches_change_nothing(spark, folder):
     assert sums(again) == [(11, 1, 4)]
     bad = spark.read.parquet(os.path.join(folder, "sync", "quarantine")).collect()
     assert [r["reason"] for r in bad] == ["bad_json"]
+
+
+def test_ranking_job_matches_batch_changes(spark, folder, small):
+    rows = population.population_rows(spark, small)
+    job = RankingJob(spark, os.path.join(folder, "ranking"), population.rank_order(), 2, buckets=4)
+    population.apply_yearly(job, rows)
+    # A replayed year is skipped.
+    job.process(rows.filter("update_year = 2011"), 2011)
+
+    got = sorted(
+        (r["batch"], r["kind"], r["state"], r["city"], r["latest_year"], r["population"])
+        for r in job.ranking_changes().collect()
+    )
+    want = sorted(tuple(r) for r in population.ranking_changes(rows).collect())
+    assert got == want
+    got = sorted(
+        (r["batch"], r["kind"], r["city"], r["state"], r["latest_year"], r["population"])
+        for r in job.city_changes().collect()
+    )
+    want = sorted(tuple(r) for r in population.city_updates(rows).collect())
+    assert got == want
+    top = population.top_per_state(population.city_totals(rows))
+    assert sorted(tuple(r) for r in job.current_ranking().collect()) == sorted(
+        (r["state"], r["city"], r["latest_year"], r["population"]) for r in top.collect()
+    )

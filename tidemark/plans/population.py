@@ -254,3 +254,15 @@ REPEATED_POPULATION_LINES_SQL = """
 SELECT line, COUNT(*) AS copies, MIN(seq) AS first_seq
 FROM population_csv GROUP BY line HAVING COUNT(*) >= 2
 """
+
+
+def apply_yearly(job, rows: DataFrame) -> None:
+    """Feed ``rows`` to a :class:`tidemark.streaming.ranking_job.RankingJob` one update year at a time.
+
+    The batches are the distinct years, in ascending order; only the list of
+    years reaches the driver.
+    """
+    rows = refuse_retractions(rows)
+    years = [r["update_year"] for r in rows.select("update_year").distinct().orderBy("update_year").collect()]
+    for year in years:
+        job.process(rows.filter(F.col("update_year") == year), year)
