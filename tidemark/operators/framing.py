@@ -11,8 +11,8 @@ bytes before the record is assembled and read as UTF-8.  A record's number is
 the count of delimiters before it in the connection, a running sum over
 chunks computed with :func:`tidemark.operators.ordered.exclusive_sums`, so a
 connection that carries a large share of all chunks is still spread over
-many tasks.  Records wholly inside one chunk are emitted where they are;
-only the pieces at chunk edges are grouped by record number to join them.
+many tasks.  Pieces are then grouped by record number, one group per record,
+which joins the pieces of records that span chunks.
 """
 
 from __future__ import annotations
@@ -59,23 +59,18 @@ def frame_pieces(
         F.posexplode("pieces").alias("j", "piece"),
     ).withColumn("rec_no", F.col("first_rec") + F.col("j"))
 
-    # A piece strictly between two delimiters of the same chunk is a whole record.
-    inner = pieces.filter((F.col("j") > 0) & (F.col("j") < F.col("n_delims"))).select(
-        "conn_id", "rec_no", F.encode("piece", "ISO-8859-1").alias("record_bytes"), F.lit(True).alias("closed")
-    )
-    # Edge pieces: the first piece closes a record begun earlier (or at this
-    # chunk), the last one opens a record that later chunks may continue.
-    edges = pieces.filter((F.col("j") == 0) | (F.col("j") == F.col("n_delims")))
-    joined = edges.groupBy("conn_id", "rec_no").agg(
+    # Pieces of one record, from one chunk or several, meet in one group; a
+    # piece followed by a delimiter closes its record.
+    grouped = pieces.groupBy("conn_id", "rec_no").agg(
         F.sort_array(F.collect_list(F.struct("chunk_no", "piece"))).alias("parts"),
         F.max(F.col("j") < F.col("n_delims")).alias("closed"),
-    ).select(
+    )
+    return grouped.select(
         "conn_id",
-        "rec_no",
+        F.col("rec_no").cast("bigint").alias("rec_no"),
         F.encode(F.array_join(F.col("parts.piece"), ""), "ISO-8859-1").alias("record_bytes"),
         "closed",
     )
-    return inner.unionByName(joined).withColumn("rec_no", F.col("rec_no").cast("bigint"))
 
 
 def as_records(pieces: DataFrame) -> DataFrame:

@@ -50,6 +50,8 @@ def exclusive_sums(
 
     ``order`` lists the position columns (unique within a group); the last one
     must be integral, and blocks are ``block_size`` consecutive values of it.
+    The block summaries are taken from the rows after the shuffle that the
+    in-block window needs, so the input is shuffled, and computed, once.
     """
     df, blk = _blocked(df, position_blocks(order, block_size))
     for name, col in values.items():
@@ -59,7 +61,14 @@ def exclusive_sums(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    summaries = df.groupBy(*group, *blk).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    for name in values:
+        df = df.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_v_{name}").over(local_w), F.lit(0)))
+    # A block's total is the running sum at its last row.  Taking it from the
+    # window's output keeps both branches on the one shuffled input.
+    last = F.struct(*[F.col(c) for c in order])
+    summaries = df.groupBy(*group, *blk).agg(
+        *[F.max_by(F.col(f"_l_{n}") + F.col(f"_v_{n}"), last).alias(f"_t_{n}") for n in values]
+    )
     carry_w = Window.partitionBy(*group).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
     carries = summaries.select(
         *group,
@@ -68,9 +77,8 @@ def exclusive_sums(
     )
     out = df.join(carries, on=[*group, *blk], how="inner")
     for name in values:
-        local = F.coalesce(F.sum(f"_v_{name}").over(local_w), F.lit(0))
-        out = out.withColumn(f"{name}_before", F.col(f"_c_{name}") + local)
-    drop = blk + [f"_v_{n}" for n in values] + [f"_c_{n}" for n in values]
+        out = out.withColumn(f"{name}_before", F.col(f"_c_{name}") + F.col(f"_l_{name}"))
+    drop = blk + [f"_{k}_{n}" for n in values for k in ("v", "c", "l")]
     return out.drop(*drop)
 
 

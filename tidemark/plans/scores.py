@@ -90,11 +90,16 @@ def score_changelog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end score job: frame, decode, quarantine, replay, total, write."""
-    parsed = parsed_scores(spark, data_dir)
-    quarantine(spark, reject_records(parsed).select(*ORDER, "record", "reason"), "score-records")
-    changes = decode_records(parsed).select(*ORDER, "kind", "weight", "name", "score")
-    bag = final_bag(replay_bag(changes, BAG_ROW, ORDER), BAG_ROW, ORDER)
-    return result_table(spark, totals_from_bag(bag), "score-totals")
+    # Framing and decoding feed both the quarantine and the totals: keep them
+    # (recomputed from the chunks if an executor is lost).
+    parsed = parsed_scores(spark, data_dir).persist()
+    try:
+        quarantine(spark, reject_records(parsed).select(*ORDER, "record", "reason"), "score-records")
+        changes = decode_records(parsed).select(*ORDER, "kind", "weight", "name", "score")
+        bag = final_bag(replay_bag(changes, BAG_ROW, ORDER), BAG_ROW, ORDER)
+        return result_table(spark, totals_from_bag(bag), "score-totals")
+    finally:
+        parsed.unpersist()
 
 
 def score_bag_materialize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,14 +121,13 @@ class FeedJob:
             pieces.unpersist()
 
     def _replay(self, records: DataFrame, bag_path: str | None, tag: str) -> str:
-        parsed = parse_records(records, self.fields, self.separator)
+        parsed = parse_records(records, self.fields, self.separator).persist()
         reject_records(parsed).select("conn_id", "rec_no", "record", "reason").write.mode("overwrite").parquet(
             self._path("quarantine", tag)
         )
-        decode_records(parsed).select(
+        changes = decode_records(parsed).select(
             *ORDER, "kind", F.col("weight").cast("bigint").alias("weight"), "name", "score"
-        ).write.mode("overwrite").parquet(self._path("changes", tag))
-        changes = self.spark.read.parquet(self._path("changes", tag))
+        )
         bag = self._read(bag_path, BAG_STATE)
         names = changes.select("name").distinct()
         seeds = bag.join(names, "name", "left_semi").select(
@@ -153,6 +152,7 @@ class FeedJob:
             return path
         finally:
             replayed.unpersist()
+            parsed.unpersist()
 
     # -- running -------------------------------------------------------------
 
