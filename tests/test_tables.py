@@ -62,6 +62,7 @@ def plain(rows):
         (capture.topic_scan_from_offsets, capture.TOPIC_SCAN_FROM_OFFSETS_SQL, ["change_topic", "consumer_offsets"]),
         (capture.capture_filter_shop, capture.CAPTURE_FILTER_SHOP_SQL, ["change_topic"]),
         (population.repeated_population_lines, population.REPEATED_POPULATION_LINES_SQL, ["population_csv"]),
+        (capture.hot_keys_per_topic, capture.HOT_KEYS_PER_TOPIC_SQL, ["change_topic"]),
     ],
 )
 def test_bus_jobs_match_sql(spark, tables, job, sql, views):

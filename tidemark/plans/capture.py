@@ -32,6 +32,7 @@ from tidemark.functions.timefmt import floor_to, utc_day_of_millis
 from tidemark.operators.asof import as_of_position
 from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
+from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans.catalog import (
     ACCOUNTS,
     CUSTOMERS,
@@ -522,3 +523,46 @@ def people_topic_names(spark: SparkSession, data_dir: str) -> DataFrame:
     records = bus(spark, data_dir).filter((F.col("topic") == PEOPLE_TOPIC) & F.col("value").isNotNull())
     people = topic_csv_decode(records.dropDuplicates(["partition", "offset"]), PEOPLE_SCHEMA)
     return spark.sql("SELECT `partition`, `offset`, id, upper(name) AS `u-name` FROM {people}", people=people)
+
+
+# ---- bus monitoring ---------------------------------------------------------------
+
+
+def hot_keys_per_topic(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Per topic, the ``top`` keys holding the most stored records, with their share.
+
+    Records stored twice count once; tombstones count (they are records of
+    their key); records without a key are left out.  A key holding a large
+    share of a topic lands in one partition of the bus and in one group of
+    every keyed job downstream, so this report shows where skew handling is
+    needed.
+    """
+    records = bus(spark, data_dir).filter(F.col("key").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
+    per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = top_n_per_group(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc()], top)
+    w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
+    return ranked.join(totals, "topic").select(
+        "topic",
+        F.row_number().over(w).cast("int").alias("rank"),
+        "key",
+        "records",
+        (F.col("records") / F.col("_total")).alias("share"),
+    )
+
+
+# SQL statement of the hot-keys report over the change_topic table, used as a test oracle.
+HOT_KEYS_PER_TOPIC_SQL = """
+WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", key FROM change_topic WHERE key IS NOT NULL
+), per_key AS (
+  SELECT topic, key, COUNT(*) AS records FROM rec GROUP BY topic, key
+), ranked AS (
+  SELECT topic, key, records,
+         ROW_NUMBER() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank,
+         SUM(records) OVER (PARTITION BY topic) AS total
+  FROM per_key
+)
+SELECT topic, CAST(rank AS INTEGER) AS rank, key, records, records / total AS share
+FROM ranked WHERE rank <= 3
+"""
