@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.changelog import (
     decode_records,
     final_bag,
-    group_changes,
     parse_records,
     reject_records,
     replay_bag,
-    retract_stream,
 )
 from tidemark.operators.framing import frame_records
 from tidemark.session import job_dir
@@ -133,15 +131,6 @@ def score_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.trace().select(*ORDER, "sub", "is_add", "name", "total")
 
 
-def score_trace(chunks: DataFrame) -> DataFrame:
-    """Add/retract rows of each name's total for a complete set of chunks (batch)."""
-    parsed = parse_records(feed_records_of(chunks), FIELDS, "|")
-    changes = decode_records(parsed).select(*ORDER, "kind", "weight", "name", "score")
-    replayed = replay_bag(changes, BAG_ROW, ORDER)
-    changed = group_changes(replayed, "name", "score", ORDER)
-    return retract_stream(changed, "name", ORDER)
-
-
 def score_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the highest current total (ties by name bytes)."""
     bag = final_bag(replayed_scores(spark, data_dir), BAG_ROW, ORDER)
