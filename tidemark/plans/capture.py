@@ -9,7 +9,6 @@ valid events each once where they count events, and report the rest.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
