@@ -341,3 +341,63 @@ def replica_of(changes, key: str):
         if k not in best or ch[:4] > best[k][:4]:
             best[k] = ch
     return {k: ch[5] for k, ch in best.items() if ch[4] in ("+I", "+U")}
+
+
+# ---- reports over all change topics --------------------------------------------------
+
+TABLE_KEYS = {"customers": "id", "products": "id", "products_on_hand": "product_id", "orders": "order_number", "accounts": "acct_no"}
+
+
+def classify_record(r: dict):
+    """(reason, event) of one stored record of a change topic."""
+    try:
+        obj = json.loads(r["value"])
+    except ValueError:
+        return "bad_json", None
+    if not isinstance(obj, dict):
+        return "bad_json", None
+    if r["topic"].split(".")[1] == "shop":
+        ev = obj.get("payload")
+        if not isinstance(ev, dict):
+            return "no_payload", None
+    else:
+        ev = obj
+    op = ev.get("op")
+    if op not in ("c", "r", "u", "d"):
+        return "bad_op", None
+    if op in ("c", "r", "u") and not isinstance(ev.get("after"), dict):
+        return "missing_image", None
+    if op in ("u", "d") and not isinstance(ev.get("before"), dict):
+        return "missing_image", None
+    s = ev.get("source")
+    if not isinstance(s, dict) or s.get("file") is None or s.get("pos") is None or s.get("row") is None:
+        return "no_position", None
+    return None, ev
+
+
+def change_records(data_dir: str):
+    """(rejects by record, valid (record, event) pairs) over every change topic."""
+    rejects, valid = {}, []
+    for r in rows(data_dir, "change_topic"):
+        if r["topic"] == "people_csv" or r["value"] is None:
+            continue
+        reason, ev = classify_record(r)
+        if reason:
+            rejects[(r["topic"], r["partition"], r["offset"])] = reason
+        else:
+            valid.append((r, ev))
+    return rejects, valid
+
+
+def event_key(ev) -> str | None:
+    img = ev["before"] if ev["op"] == "d" else ev["after"]
+    k = img.get(TABLE_KEYS[ev["source"]["table"]])
+    return None if k is None else str(k)
+
+
+def unique_change_events(valid):
+    out = {}
+    for r, ev in sorted(valid, key=lambda x: (x[0]["partition"], x[0]["offset"])):
+        s = ev["source"]
+        out.setdefault((s["db"], s["table"], s["file"], s["pos"], s["row"], event_key(ev)), (r, ev))
+    return out

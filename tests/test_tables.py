@@ -6,7 +6,7 @@ repeated keys.
 
 import os
 from collections import Counter
-from datetime import date, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import duckdb
 import pytest
@@ -135,3 +135,109 @@ def test_change_event_jobs(spark, tables):
         per[v["purchaser"]] += 1
         qty[v["purchaser"]] += v["quantity"]
     same(rows_of(replicas.order_quantity_by_customer(spark, tables)), [(k, per[k], qty[k]) for k in per])
+
+
+def utc_hour(ms):
+    return datetime.fromtimestamp(ms // 3_600_000 * 3600, tz=timezone.utc).replace(tzinfo=None)
+
+
+def test_change_event_reports(spark, tables):
+    rejects, valid = bf.change_records(tables)
+    same(rows_of(capture.cdc_event_rejects(spark, tables)), [k + (v,) for k, v in rejects.items()])
+    uniq = bf.unique_change_events(valid)
+    counts = Counter((k[0], k[1], utc_hour(ev["source"]["ts_ms"]), ev["op"]) for k, (r, ev) in uniq.items())
+    same(rows_of(capture.change_counts_per_table_hour(spark, tables)), [k + (v,) for k, v in counts.items()])
+    routes = Counter((f'{ev["source"]["name"]}.{k[0]}.{k[1]}', ev["op"]) for k, (r, ev) in uniq.items())
+    same(rows_of(capture.topic_route_counts(spark, tables)), [k + (v,) for k, v in routes.items()])
+    per_row = Counter((k[0], k[1], k[5]) for k in uniq)
+    top = sorted(per_row.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    same(rows_of(capture.most_changed_rows(spark, tables)), [(i + 1,) + k + (v,) for i, (k, v) in enumerate(top)])
+    deliveries = {}
+    for r, ev in valid:
+        s = ev["source"]
+        deliveries.setdefault((s["table"], s["file"], s["pos"], s["row"], bf.event_key(ev)), set()).add((r["partition"], r["offset"]))
+    same(
+        rows_of(capture.redelivered_events(spark, tables)),
+        [k + (len(v), min(o for _, o in v), max(o for _, o in v)) for k, v in deliveries.items() if len(v) >= 2],
+    )
+
+
+def test_approximate_reports(spark, tables):
+    _, valid = bf.change_records(tables)
+    uniq = bf.unique_change_events(valid)
+    keys = {}
+    for k, (r, ev) in uniq.items():
+        day = datetime.fromtimestamp(ev["source"]["ts_ms"] / 1000, tz=timezone.utc).date()
+        keys.setdefault((k[0], k[1], day), set()).add(k[5])
+    got = {(a, b, c): v for a, b, c, v in capture.distinct_keys_changed_per_day(spark, tables).collect()}
+    assert set(got) == set(keys)
+    assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in keys.items())
+
+    lags, seen = {}, set()
+    for r, ev in valid:
+        ident = (r["topic"], r["partition"], r["offset"])
+        if ident not in seen:
+            seen.add(ident)
+            lags.setdefault(r["topic"], []).append(int(r["timestamp"].timestamp() * 1000) - ev["source"]["ts_ms"])
+    for topic, records, *quantiles in capture.capture_lag_quantiles(spark, tables).collect():
+        xs = sorted(lags[topic])
+        assert records == len(xs)
+        for q, v in zip((0.5, 0.95, 0.99), quantiles):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(rank - q * len(xs)) for rank in ranks) <= 0.01 * len(xs) + 1
+
+    users = {}
+    for seq, user, product, amount, ts in bf.order_rows(tables):
+        users.setdefault(ts.replace(minute=0, second=0, microsecond=0, tzinfo=None), set()).add(user)
+    got = {h: v for h, v in orders.hourly_distinct_users(spark, tables).collect()}
+    assert set(got) == set(users)
+    assert all(abs(got[h] - len(u)) <= 0.05 * len(u) for h, u in users.items())
+
+
+def test_order_reports(spark, tables):
+    totals = {}
+    for seq, user, product, amount, ts in bf.order_rows(tables):
+        t = totals.setdefault(user, [0, None, None])
+        t[0] += 1
+        if amount is not None:
+            t[1] = (t[1] or 0) + amount
+        t[2] = ts if t[2] is None else max(t[2], ts)
+    same(rows_of(orders.user_order_totals(spark, tables)), [(u, n, a, naive(t)) for u, (n, a, t) in totals.items()])
+    late = {}
+    for s, u, p, a, t, start, wm, is_late in bf.marked_orders(tables):
+        late.setdefault(naive(start), [0, 0])[1 if is_late else 0] += 1
+    same(rows_of(orders.window_late_counts(spark, tables)), [(k, a, b) for k, (a, b) in late.items()])
+    bad = [(r["seq"], r["file_name"], r["line"]) for r in bf.rows(tables, "order_stream") if bf.parse_order_line(r["line"]) is None]
+    same(rows_of(orders.order_csv_rejects(spark, tables)), bad)
+
+
+def test_score_reports(spark, tables):
+    totals = bf.score_totals(tables)
+    top = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:10]
+    same(rows_of(scores.score_top_players(spark, tables)), [(i + 1, n, t) for i, (n, t) in enumerate(top)])
+    rejects = []
+    for conn, rec, raw in bf.feed_records(tables):
+        _, reason = bf.decode_score(raw)
+        if reason:
+            rejects.append((conn, rec, raw.decode("utf-8", "replace"), reason))
+    same(rows_of(scores.score_changelog_rejects(spark, tables)), rejects)
+
+
+def test_replica_reports(spark, tables):
+    cust = bf.change_rows(bf.decode_events(tables, "dbsrv9.shop.customers", True), "id")
+    by_id = {}
+    for ch in cust:
+        by_id.setdefault(ch[5].get("id"), []).append(ch)
+    history = []
+    for key, chs in by_id.items():
+        chs.sort(key=lambda c: c[:4])
+        for i, c in enumerate(chs):
+            if c[4] in ("+I", "+U"):
+                n = chs[i + 1] if i + 1 < len(chs) else (None, None, None)
+                img = c[5]
+                history.append((key, img.get("first_name"), img.get("last_name"), img.get("email"), c[0], c[1], c[2], n[0], n[1], n[2]))
+    same(rows_of(replicas.customer_history_versions(spark, tables)), history)
+    stock = bf.replica_of(bf.change_rows(bf.decode_events(tables, "dbsrv9.shop.products_on_hand", True), "product_id"), "product_id")
+    same(rows_of(replicas.stock_on_hand_replica(spark, tables)), [(k, v["quantity"]) for k, v in stock.items()])
+    accounts = bf.replica_of(bf.change_rows(bf.decode_events(tables, "dbsrv9.legacy.accounts", False), "acct_no"), "acct_no")
+    same(rows_of(replicas.legacy_account_replica(spark, tables)), [(k, v.get("balance")) for k, v in accounts.items()])

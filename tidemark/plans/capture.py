@@ -223,7 +223,7 @@ def distinct_keys_changed_per_day(spark: SparkSession, data_dir: str) -> DataFra
     events = all_unique_events(spark, data_dir, ["source_ts_ms"])
     day = utc_day_of_millis(F.col("source_ts_ms"))
     return events.groupBy("db", "table_name", day.alias("day")).agg(
-        F.approx_count_distinct("key_value", rsd=0.02).cast("double").alias("keys_approx")
+        F.approx_count_distinct("key_value", rsd=0.01).cast("double").alias("keys_approx")
     )
 
 

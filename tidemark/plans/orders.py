@@ -142,10 +142,10 @@ def top_products_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct ordering users per event-time hour (HyperLogLog++, 2% error)."""
+    """Approximate distinct ordering users per event-time hour (HyperLogLog++, 1% standard error)."""
     rows = order_rows(spark, data_dir)
     return rows.groupBy(floor_to(F.col("ts"), 3600).alias("hour")).agg(
-        F.approx_count_distinct("user_id", rsd=0.02).cast("double").alias("users_approx")
+        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("users_approx")
     )
 
 
