@@ -193,7 +193,9 @@ def test_feed_stream_carries_records_and_bag_across_batches(spark, folder):
     # Made-up score records; several span the file boundaries below.
     streams = {
         1: b"INSERT|Alice|12\nINSERT|Bob|5\nDELETE|Alice|12\nINSERT|Alice|18\nDELETE|Carl|1\n",
+        # the last record of this connection has no delimiter: it ends when connection 3 starts
         2: b"INSERT|Alice|3\nbad record\nUPDATE_BEFORE|Alice|18\nUPDATE_AFTER|Alice|20\nINSERT|Dee|4",
+        3: b"DELETE|Dee|4\nINSERT|Eve|1\n\nINSERT|Eve|2",
     }
     chunks = chunks_of(spark, streams, sizes=(5, 9, 2)).collect()
     landing = os.path.join(folder, "landing")

@@ -1,9 +1,12 @@
 """A restartable stream over landed socket chunks: framing and changelog replay.
 
 Chunk files arrive over time; a connection's bytes may continue in a later
-file, so a record can span micro-batches.  The job carries, per connection,
-the number of the next record and the open piece after the last delimiter,
-and prepends that piece to the connection's chunks in the next batch.
+file, so a record can span micro-batches.  The job carries, per open
+connection, the number of the next record and the open piece after the last
+delimiter, and prepends that piece to the connection's chunks in the next
+batch.  Connections are sequential, as on a socket: when a later connection
+has sent bytes, earlier ones are closed and their last unterminated piece
+becomes a record, so records are emitted in position order.
 
 When replay is on, accepted records are decoded and applied to the bag of
 (name, score) rows with the rule "a retraction removes one equal copy if
@@ -105,18 +108,30 @@ class FeedJob:
             .persist()
         )
         try:
-            closed = as_records(pieces.filter("closed"))
-            closed.select("conn_id", "rec_no", "record").write.mode("overwrite").parquet(self._path("records", tag))
+            # Connections are sequential: once a later connection has sent
+            # bytes, every earlier one is closed and its unterminated last
+            # piece is a record (if not empty).  Only the newest connection
+            # stays open.
+            seen = [chunks.select(F.max("conn_id").alias("m")).first()["m"], payload.get("newest")]
+            seen = [v for v in seen if v is not None]
+            newest = max(seen) if seen else None
             tails = pieces.filter(~F.col("closed")).select(
                 "conn_id", F.col("rec_no").alias("next_rec"), F.col("record_bytes").alias("tail")
             )
-            kept = conns.join(touched, "conn_id", "left_anti")
+            untouched = conns.join(touched, "conn_id", "left_anti")
+            open_now = untouched.unionByName(tails)
+            limit = F.lit(newest if newest is not None else -(2**63)).cast("bigint")
+            finished = open_now.filter((F.col("conn_id") < limit) & (F.octet_length("tail") > 0)).select(
+                "conn_id", F.col("next_rec").alias("rec_no"), F.col("tail").alias("record_bytes"), F.lit(True).alias("closed")
+            )
+            closed = as_records(pieces.filter("closed").unionByName(finished))
+            closed.select("conn_id", "rec_no", "record").write.mode("overwrite").parquet(self._path("records", tag))
             conn_path = self._path("conns", tag)
-            kept.unionByName(tails).write.mode("overwrite").parquet(conn_path)
+            open_now.filter(F.col("conn_id") >= limit).write.mode("overwrite").parquet(conn_path)
             bag_path = payload["bag"]
             if self.replay:
                 bag_path = self._replay(self.spark.read.parquet(self._path("records", tag)), payload["bag"], tag)
-            self.log.commit(batch_id, {"conns": conn_path, "bag": bag_path, "flushed": False})
+            self.log.commit(batch_id, {"conns": conn_path, "bag": bag_path, "flushed": False, "newest": newest})
         finally:
             pieces.unpersist()
 
