@@ -4,6 +4,8 @@ Runs on the smallest scale and on the copy with nulls, repeated rows and
 repeated keys.
 """
 
+import glob
+import json
 import os
 from collections import Counter
 from datetime import date, datetime, timedelta, timezone
@@ -13,6 +15,7 @@ import pytest
 
 import bruteforce as bf
 from tidemark.plans import baskets, capture, orders, population, replicas, scores, words
+from tidemark.session import work_root
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -241,3 +244,19 @@ def test_replica_reports(spark, tables):
     same(rows_of(replicas.stock_on_hand_replica(spark, tables)), [(k, v["quantity"]) for k, v in stock.items()])
     accounts = bf.replica_of(bf.change_rows(bf.decode_events(tables, "dbsrv9.legacy.accounts", False), "acct_no"), "acct_no")
     same(rows_of(replicas.legacy_account_replica(spark, tables)), [(k, v.get("balance")) for k, v in accounts.items()])
+
+
+def test_change_feed_export_in_log_order(spark, tables):
+    rows = capture.change_feed_export(spark, tables).collect()
+    _, valid = bf.change_records(tables)
+    shop = {k for k in bf.unique_change_events(valid) if k[0] == "shop"}
+    assert sorted((r["table_name"], r["file"], r["pos"], r["row"], r["key_value"]) for r in rows) == sorted(
+        (k[1], k[2], k[3], k[4], k[5]) for k in shop
+    )
+    positions = [(r["file"], r["pos"], r["row"], r["table_name"], r["key_value"]) for r in rows]
+    assert positions == sorted(positions)
+    folder = max(glob.glob(os.path.join(work_root(spark).replace("file:", ""), "change-feed-text-*")), key=os.path.getmtime)
+    lines = [line for f in sorted(glob.glob(os.path.join(folder, "part-*"))) for line in open(f).read().splitlines()]
+    events = [json.loads(line) for line in lines]
+    assert [(e["file"], e["pos"], e["row"]) for e in events] == [p[:3] for p in positions]
+    assert all(set(e) >= {"op", "db", "table", "before", "after", "ts_ms", "file", "pos", "row"} for e in events)

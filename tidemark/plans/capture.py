@@ -400,12 +400,16 @@ def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = events.withColumn("_head", head).select(
         "file", "pos", "row", "table_name", "key_value", "op", line.alias("line")
     )
-    ordered = rows.orderBy("file", "pos", "row", "table_name", "key_value")
-    table = result_table(spark, ordered, "change-feed")
-    text_dir = job_dir(spark, "change-feed-text")
-    # The range-partitioned sort puts consecutive positions in consecutive files.
-    table.orderBy("file", "pos", "row", "table_name", "key_value").select("line").write.text(text_dir)
-    return table.orderBy("file", "pos", "row", "table_name", "key_value")
+    log_order = ["file", "pos", "row", "table_name", "key_value"]
+    # One range-partitioned sort feeds both outputs: consecutive positions go
+    # to consecutive files of the text export and of the table.
+    ordered = rows.orderBy(*log_order).persist()
+    try:
+        ordered.select("line").write.text(job_dir(spark, "change-feed-text"))
+        table = result_table(spark, ordered, "change-feed")
+    finally:
+        ordered.unpersist()
+    return table.orderBy(*log_order)
 
 
 MISMATCH_TABLES = [CUSTOMERS, ORDERS, PRODUCTS_ON_HAND]
