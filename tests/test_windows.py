@@ -1,7 +1,10 @@
 """Event-time windows: lateness by arrival order, the streaming window job, restarts."""
 
 import os
+import random
+from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import floor_to, parse_utc, utc_day_of_millis, utc_text_millis
@@ -137,3 +140,41 @@ def test_times_do_not_depend_on_session_zone(spark):
             assert row["day"] == "2026-03-02", zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def expected_windows(lines):
+    """Window results by the arrival-order rule, computed row by row."""
+    acc, w = {}, None
+    for line in lines:
+        user, product, amount, text = line.split(",")
+        ts = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+        start = ts.replace(second=ts.second - ts.second % 5)
+        late = w is not None and start + timedelta(seconds=5) <= w - timedelta(seconds=3)
+        w = ts if w is None else max(w, ts)
+        if late:
+            continue
+        a = acc.setdefault(start.strftime("%Y-%m-%d %H:%M:%S.000"), [0, None, set()])
+        a[0] += 1
+        if amount:
+            a[1] = (a[1] or 0) + int(amount)
+        a[2].add(product)
+    return sorted((k, n, total, len(ps)) for k, (n, total, ps) in acc.items())
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_window_job_does_not_depend_on_batch_boundaries(spark, folder, seed):
+    rng = random.Random(seed)
+    clock, lines = 0, []
+    for _ in range(40):
+        clock += rng.choice([0, 1, 1, 2])
+        lag = rng.choice([0, 0, 0, 2, 4, 9])  # some rows arrive late
+        ts = datetime(2019, 12, 12, 0, 0, tzinfo=timezone.utc) + timedelta(seconds=max(0, clock - lag))
+        amount = rng.choice(["", "1", "2", "3"])
+        lines.append(f"{rng.randint(1, 4)},{rng.choice(['beer', 'pen', 'cup'])},{amount},{ts:%Y-%m-%d %H:%M:%S}")
+    cuts = sorted(rng.sample(range(1, len(lines)), 3))
+    landing = os.path.join(folder, "landing")
+    for part, (a, b) in enumerate(zip([0] + cuts, cuts + [len(lines)])):
+        write_landing(spark, landing, lines[a:b], a, part)
+    job = run_job(spark, landing, os.path.join(folder, "job"))
+    job.flush()
+    assert sorted(tuple(r) for r in job.results().collect()) == expected_windows(lines)
