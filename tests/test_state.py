@@ -5,7 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
+import bruteforce as bf
 from tidemark.operators.cdc import CapturedTable
+from tidemark.plans.catalog import CUSTOMERS, ENVELOPED_DATABASES
+from tidemark.plans.scores import FIELDS
+from tidemark.streaming.feed_job import FeedJob
 from tidemark.plans import population
 from tidemark.streaming.ranking_job import RankingJob
 from tidemark.streaming.replica_sync import GroupedSums, ReplicaSync
@@ -111,3 +115,56 @@ def test_ranking_job_matches_batch_changes(spark, folder, small):
     assert sorted(tuple(r) for r in job.current_ranking().collect()) == sorted(
         (r["state"], r["city"], r["latest_year"], r["population"]) for r in top.collect()
     )
+
+
+def split_into_files(spark, table, folder, column, parts):
+    """Land ``table`` as ``parts`` files cut on ``column`` ranges, in order."""
+    bounds = table.approxQuantile(column, [i / parts for i in range(1, parts)], 0.0)
+    edges = [None] + bounds + [None]
+    for i, (lo, hi) in enumerate(zip(edges, edges[1:])):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(column) > lo)
+        if hi is not None:
+            cond = cond & (F.col(column) <= hi)
+        table.filter(cond).coalesce(1).write.parquet(os.path.join(folder, f"part={i}"))
+
+
+def test_streamed_replica_over_several_batches(spark, folder, small):
+    records = spark.read.parquet(os.path.join(small, "change_topic.parquet")).filter(F.col("topic") == CUSTOMERS.topic)
+    landing = os.path.join(folder, "landing")
+    records = records.withColumn("_t", F.unix_micros("timestamp"))
+    split_into_files(spark, records, landing, "_t", 4)
+    stream = (
+        spark.readStream.schema(records.schema)
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing)
+        .drop("_t")
+    )
+    sync = ReplicaSync(spark, os.path.join(folder, "sync"), CUSTOMERS, ENVELOPED_DATABASES, buckets=8)
+    sync.run(stream)
+    changes = bf.change_rows(bf.decode_events(small, CUSTOMERS.topic, True), "id")
+    want = sorted((k, v.get("first_name"), v.get("last_name"), v.get("email")) for k, v in bf.replica_of(changes, "id").items())
+    assert sorted(tuple(r) for r in sync.replica().collect()) == want
+    assert sync.log.latest()[0] >= 3
+
+
+def test_streamed_feed_over_several_batches(spark, folder, small):
+    chunks = spark.read.parquet(os.path.join(small, "feed_chunks.parquet"))
+    # Connections are sequential: cut the feed on connection ranges, and cut
+    # the busiest connection in the middle of its chunks as well.
+    busiest = chunks.groupBy("conn_id").count().orderBy(F.col("count").desc()).first()["conn_id"]
+    middle = chunks.filter(F.col("conn_id") == busiest).approxQuantile("chunk_no", [0.5], 0.0)[0]
+    first = chunks.filter((F.col("conn_id") < busiest) | ((F.col("conn_id") == busiest) & (F.col("chunk_no") <= middle)))
+    second = chunks.subtract(first)
+    landing = os.path.join(folder, "landing")
+    first.coalesce(1).write.parquet(os.path.join(landing, "part=0"))
+    second.coalesce(1).write.parquet(os.path.join(landing, "part=1"))
+    stream = spark.readStream.schema(chunks.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(landing)
+    job = FeedJob(spark, os.path.join(folder, "job"), FIELDS, "|", replay=True)
+    job.run(stream)
+    job.flush()
+    final, orphans, trace = bf.replay_scores(small)
+    assert sorted(tuple(r) for r in job.trace().select("conn_id", "rec_no", "sub", "is_add", "name", "total").collect()) == sorted(trace)
+    assert {(r["name"], r["score"]): r["copies"] for r in job.bag().collect()} == final
