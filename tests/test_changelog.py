@@ -19,6 +19,7 @@ from tidemark.operators.changelog import (
     retract_stream,
 )
 from tidemark.operators.framing import frame_records
+from tidemark.operators.ordered import sequence_positions
 from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
@@ -244,3 +245,11 @@ def test_weighted_sum_equals_replay_on_well_formed_logs(spark, adds):
         rows, total = want.get(name, (0, 0))
         want[name] = (rows + copies, total + copies * score)
     assert got == want
+
+
+def test_sequence_positions_follow_connection_order(spark):
+    rows = [(c, r) for c, n in [(7, 3), (2, 1), (40, 2), (-5, 2)] for r in range(n)]
+    df = spark.createDataFrame(rows, "conn_id bigint, rec_no bigint")
+    got = sorted((r["pos"], r["conn_id"], r["rec_no"]) for r in sequence_positions(df, "conn_id", "rec_no", block_size=2).collect())
+    assert [(c, r) for _, c, r in got] == sorted(rows)
+    assert len({p for p, _, _ in got}) == len(rows)

@@ -157,13 +157,14 @@ def group_changes(
     )
 
 
-def retract_stream(group_changed: DataFrame, group: str, order: list[str]) -> DataFrame:
+def retract_stream(group_changed: DataFrame, group: str, keep: list[str]) -> DataFrame:
     """Add/retract pairs for each change of a group's total.
 
     A group that appears emits ``(true, new)``; one that empties emits
     ``(false, old)``; otherwise a changed total emits ``(false, old)`` then
     ``(true, new)``, and an unchanged total emits nothing.  ``sub`` orders
-    the pair (0 retraction, 1 addition).
+    the pair (0 retraction, 1 addition); ``keep`` names the position columns
+    carried to the output.
     """
     rb, ra = F.col("rows_before"), F.col("rows_after")
     tb, ta = F.col("total_before"), F.col("total_after")
@@ -175,4 +176,4 @@ def retract_stream(group_changed: DataFrame, group: str, order: list[str]) -> Da
         .when(~tb.eqNullSafe(ta), F.array(retract, add))
         .otherwise(F.array().cast("array<struct<sub:int,is_add:boolean,total:bigint>>"))
     )
-    return group_changed.select(*order, group, F.inline(pairs))
+    return group_changed.select(*keep, group, F.inline(pairs))

@@ -186,3 +186,26 @@ def neighbor_in_group(
     with_local = df.withColumn("_local", local)
     joined = with_local.join(carries, on=[*group, block], how="inner")
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")
+
+
+def sequence_positions(
+    df: DataFrame,
+    major: str,
+    minor: str,
+    out: str = "pos",
+    block_size: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add ``out``: one increasing number for the position ``(major, minor)``.
+
+    Each ``major`` value (a connection, say) gets a span of ``max(minor) + 1``
+    numbers after all smaller ones, found by a blocked running sum over one
+    row per ``major`` value.  Blocking a scan by ``out`` then cuts the whole
+    sequence into equal ranges, however many rows each ``major`` value has:
+    a group spread thinly over many small connections still has at most
+    ``rows / block_size`` blocks.
+    """
+    spans = df.groupBy(major).agg((F.max(minor) + F.lit(1)).cast("bigint").alias("_span"))
+    starts = exclusive_sums(spans, [], [major], {"span": F.col("_span")}, block_size).select(
+        major, F.col("span_before").alias("_start")
+    )
+    return df.join(starts, major, "inner").withColumn(out, F.col("_start") + F.col(minor)).drop("_start")

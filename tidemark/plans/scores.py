@@ -24,6 +24,7 @@ from tidemark.operators.changelog import (
     replay_bag,
 )
 from tidemark.operators.framing import frame_records
+from tidemark.operators.ordered import sequence_positions
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table, stream_table
@@ -31,6 +32,9 @@ from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
 ORDER = ["conn_id", "rec_no"]
+# Replays order by one sequence number over all connections, so blocks of the
+# scan are equal ranges of records (see sequence_positions).
+POS = ["pos"]
 BAG_ROW = ["name", "score"]
 
 
@@ -49,7 +53,8 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_bag(score_changes(spark, data_dir), BAG_ROW, ORDER)
+    changes = sequence_positions(score_changes(spark, data_dir), "conn_id", "rec_no")
+    return replay_bag(changes, BAG_ROW, POS)
 
 
 def totals_from_bag(bag: DataFrame) -> DataFrame:
@@ -94,7 +99,8 @@ def score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         quarantine(spark, reject_records(parsed).select(*ORDER, "record", "reason"), "score-records")
         changes = decode_records(parsed).select(*ORDER, "kind", "weight", "name", "score")
-        bag = final_bag(replay_bag(changes, BAG_ROW, ORDER), BAG_ROW, ORDER)
+        changes = sequence_positions(changes, "conn_id", "rec_no")
+        bag = final_bag(replay_bag(changes, BAG_ROW, POS), BAG_ROW, POS)
         return result_table(spark, totals_from_bag(bag), "score-totals")
     finally:
         parsed.unpersist()
@@ -102,7 +108,7 @@ def score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_bag_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final bag of (name, score) rows with their number of copies."""
-    return final_bag(replayed_scores(spark, data_dir), BAG_ROW, ORDER)
+    return final_bag(replayed_scores(spark, data_dir), BAG_ROW, POS)
 
 
 def live_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def score_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the highest current total (ties by name bytes)."""
-    bag = final_bag(replayed_scores(spark, data_dir), BAG_ROW, ORDER)
+    bag = final_bag(replayed_scores(spark, data_dir), BAG_ROW, POS)
     totals = totals_from_bag(bag)
     order = [F.col("total").desc(), F.col("name").asc()]
     # A top-k: each task keeps its ten best and only those are merged.

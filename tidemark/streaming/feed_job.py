@@ -38,6 +38,7 @@ from tidemark.operators.changelog import (
     retract_stream,
 )
 from tidemark.operators.framing import as_records, frame_pieces
+from tidemark.operators.ordered import sequence_positions
 from tidemark.streaming.commits import CommitLog
 from tidemark.streaming.runner import run_available
 
@@ -45,6 +46,7 @@ from tidemark.streaming.runner import run_available
 # every real (conn_id, rec_no).
 SEED_CONN = -(2**63)
 ORDER = ["conn_id", "rec_no"]
+POS = ["pos"]
 # Commit id of the end-of-input flush: above any micro-batch id, so it is the
 # newest commit and later batches see that the feed was closed.
 FLUSH_ID = 2**62
@@ -153,15 +155,18 @@ class FeedJob:
             "name",
             "score",
         )
-        replayed = replay_bag(changes.unionByName(seeds), ["name", "score"], ORDER).persist()
+        # One sequence number over the batch's connections (seeds first) keeps
+        # the blocks of the replay equal ranges of records.
+        positioned = sequence_positions(changes.unionByName(seeds), "conn_id", "rec_no")
+        replayed = replay_bag(positioned, ["name", "score"], POS).persist()
         try:
             replayed.filter(F.col("conn_id") != SEED_CONN).filter(
                 (F.col("weight") < 0) & (F.col("count_before") == 0)
             ).select(*ORDER, "kind", "name", "score").write.mode("overwrite").parquet(self._path("orphans", tag))
-            trace = retract_stream(group_changes(replayed, "name", "score", ORDER), "name", ORDER)
+            trace = retract_stream(group_changes(replayed, "name", "score", POS), "name", ORDER)
             trace.filter(F.col("conn_id") != SEED_CONN).write.mode("overwrite").parquet(self._path("trace", tag))
             untouched = bag.join(names, "name", "left_anti")
-            new_bag = untouched.unionByName(final_bag(replayed, ["name", "score"], ORDER))
+            new_bag = untouched.unionByName(final_bag(replayed, ["name", "score"], POS))
             path = self._path("bag", tag)
             new_bag.write.mode("overwrite").parquet(path)
             return path
