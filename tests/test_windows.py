@@ -178,3 +178,15 @@ def test_window_job_does_not_depend_on_batch_boundaries(spark, folder, seed):
     job = run_job(spark, landing, os.path.join(folder, "job"))
     job.flush()
     assert sorted(tuple(r) for r in job.results().collect()) == expected_windows(lines)
+
+
+def test_no_input_after_flush(spark, folder):
+    landing = os.path.join(folder, "landing")
+    write_landing(spark, landing, TIMED_ORDERS, 0, 0)
+    job = run_job(spark, landing, os.path.join(folder, "job"))
+    job.flush()
+    job.flush()
+    assert job.results().count() == 2
+    write_landing(spark, landing, ["5,cup,1,2019-12-12 00:00:30"], 6, 1)
+    with pytest.raises(Exception):
+        run_job(spark, landing, os.path.join(folder, "job"))

@@ -32,6 +32,8 @@ from tidemark.operators.windows import format_millis, mark_late
 from tidemark.streaming.commits import CommitLog
 from tidemark.streaming.runner import run_available
 
+# Commit id of the end-of-input flush: above any micro-batch id.
+FLUSH_ID = 2**62
 WINDOW_STATE = "window_start timestamp, order_num bigint, amount_sum bigint, amount_n bigint"
 PRODUCT_STATE = "window_start timestamp, product string"
 
@@ -91,9 +93,11 @@ class WindowJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done, payload = self.log.resume_point(batch_id)
+        payload = payload or {"w_max_us": None, "state": None}
+        if payload.get("flushed"):
+            raise RuntimeError("the input was flushed as complete; new lines cannot be applied")
         if done:
             return
-        payload = payload or {"w_max_us": None, "state": None}
         parsed = self.parse(batch).persist()
         try:
             self._process(parsed, batch_id, payload)
@@ -160,10 +164,12 @@ class WindowJob:
     def flush(self) -> None:
         """Emit the windows still open; call only when the input is complete."""
         latest = self.log.latest()
-        if latest is None:
+        if latest is None or latest[1].get("flushed"):
             return
         windows, products = self._state(latest[1]["state"])
         self._emit(windows, products, os.path.join(self.out, "batch_id=final"))
+        # Flushed windows are final: record that no later input may reopen them.
+        self.log.commit(FLUSH_ID, {**latest[1], "state": None, "flushed": True})
 
     def results(self) -> DataFrame:
         """All emitted windows."""
