@@ -145,16 +145,18 @@ def exclusive_running_max(
     ``out`` is NULL when nothing precedes a row.
     """
     blk = F.floor(F.col(order) / F.lit(block_size))
-    df = df.withColumn("_blk", blk)
-    summaries = df.groupBy("_blk").agg(F.max(value).alias("_bmax"))
+    local_w = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_blk", blk).withColumn("_local", F.max(value).over(local_w))
+    # Block maxima come from the window's output, so both branches read the
+    # one shuffled input instead of scanning it twice.
+    summaries = df.groupBy("_blk").agg(F.max(F.greatest("_local", value)).alias("_bmax"))
     carry_w = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carries = summaries.select("_blk", F.max("_bmax").over(carry_w).alias("_carry"))
-    local_w = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     joined = df.join(carries, on="_blk", how="inner")
-    parts = [F.col("_carry"), F.max(value).over(local_w)]
+    parts = [F.col("_carry"), F.col("_local")]
     if carry_in is not None:
         parts.append(carry_in)
-    return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_carry")
+    return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_carry", "_local")
 
 
 def neighbor_in_group(

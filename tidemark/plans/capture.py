@@ -541,7 +541,7 @@ def hot_keys_per_topic(spark: SparkSession, data_dir: str, top: int = 3) -> Data
     """
     records = bus(spark, data_dir).filter(F.col("key").isNotNull()).dropDuplicates(["topic", "partition", "offset"])
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = records.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     ranked = top_n_per_group(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc()], top)
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     return ranked.join(totals, "topic").select(
