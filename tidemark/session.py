@@ -50,8 +50,16 @@ def work_root(spark: SparkSession) -> str:
     agree; this fallback exists only for local sessions.  On a cluster the
     setting must name shared storage.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext: the setting
+        # is the only source.
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder on shared storage")
+        return root
+    root = root or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(

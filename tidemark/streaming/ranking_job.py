@@ -41,7 +41,7 @@ class RankingJob:
         self.n = n
         self.log = CommitLog(spark, folder)
         self.cities = BucketedVersions(spark, os.path.join(folder, "cities"), "state", buckets)
-        self.ranking = BucketedVersions(spark, os.path.join(folder, "ranking"), "state", buckets)
+        self.ranking = BucketedVersions(spark, os.path.join(folder, "ranking"), "state", buckets, may_empty=True)
 
     def _path(self, kind: str, tag: str) -> str:
         return os.path.join(self.folder, kind, tag)

@@ -43,11 +43,14 @@ class GroupedSums:
 class BucketedVersions:
     """A table stored as hash buckets, each bucket's current folder named in a manifest."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int):
+    def __init__(self, spark: SparkSession, folder: str, key: str, buckets: int, may_empty: bool = False):
         self.spark = spark
         self.folder = folder
         self.key = key
         self.buckets = buckets
+        # Whether a rewrite can leave a touched bucket without rows; a store
+        # that keeps tombstones never empties a bucket it writes to.
+        self.may_empty = may_empty
 
     def bucket_of(self, key: Column) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
@@ -64,7 +67,7 @@ class BucketedVersions:
         # One task per bucket writes it, so a bucket is one file, not one per task.
         bucketed = rows.withColumn("_bucket", self.bucket_of(F.col(self.key)))
         bucketed.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(version)
-        present = self._written_buckets(version)
+        present = self._written_buckets(version) if self.may_empty else set(buckets)
         out = dict(manifest)
         for b in buckets:
             if b in present:
@@ -107,7 +110,7 @@ class ReplicaSync:
         self.columns = [name for name, _ in spec.output_columns()]
         self.state_store = BucketedVersions(spark, os.path.join(folder, "state"), spec.key, buckets)
         if view is not None:
-            self.view_store = BucketedVersions(spark, os.path.join(folder, "view"), view.group, buckets)
+            self.view_store = BucketedVersions(spark, os.path.join(folder, "view"), view.group, buckets, may_empty=True)
         self._schema = None
 
     def _payload(self) -> dict:
