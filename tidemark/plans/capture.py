@@ -241,27 +241,58 @@ def compacted_topic_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Offsets per block of the lag count: a saved position is compared with the
+# stored offsets of its own block only; later blocks count as summaries.
+LAG_BLOCK = 1 << 16
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per saved consumer position: the partition's last offset and the records not yet read."""
+    """Per saved consumer position: the partition's last offset and the records not yet read.
+
+    Stored offsets are de-duplicated once and summarised per block of
+    ``LAG_BLOCK`` offsets.  A saved position counts the stored offsets at or
+    after it in its own block plus the block counts above it, so the work
+    does not multiply with the number of consumer groups.
+    """
     offsets = read_table(spark, data_dir, "consumer_offsets")
-    stored = bus(spark, data_dir).select("topic", "partition", "offset")
-    last = stored.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
-    unread = (
-        stored.join(offsets.select("group_id", "topic", "partition", "committed_offset"), ["topic", "partition"])
+    stored = (
+        bus(spark, data_dir)
+        .select("topic", "partition", "offset")
+        .distinct()
+        .withColumn("_blk", F.floor(F.col("offset") / F.lit(LAG_BLOCK)))
+    )
+    blocks = stored.groupBy("topic", "partition", "_blk").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("offset").alias("_last")
+    )
+    last = blocks.groupBy("topic", "partition").agg(F.max("_last").alias("last_offset"))
+    marks = offsets.select(
+        "group_id", "topic", "partition", "committed_offset",
+        F.floor(F.col("committed_offset") / F.lit(LAG_BLOCK)).alias("_blk"),
+    )
+    same_block = (
+        stored.join(marks, ["topic", "partition", "_blk"])
         .filter(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "partition")
-        .agg(F.count_distinct("offset").alias("unread"))
+        .agg(F.count(F.lit(1)).alias("_in"))
+    )
+    later_blocks = (
+        blocks.join(marks.withColumnRenamed("_blk", "_mblk"), ["topic", "partition"])
+        .filter(F.col("_blk") > F.col("_mblk"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.sum("_n").alias("_after"))
     )
+    keys = ["group_id", "topic", "partition"]
     return (
         offsets.join(last, ["topic", "partition"], "left")
-        .join(unread, ["group_id", "topic", "partition"], "left")
+        .join(same_block, keys, "left")
+        .join(later_blocks, keys, "left")
         .select(
             "group_id",
             "topic",
             "partition",
             "committed_offset",
             "last_offset",
-            F.coalesce("unread", F.lit(0)).cast("bigint").alias("unread"),
+            (F.coalesce("_in", F.lit(0)) + F.coalesce("_after", F.lit(0))).cast("bigint").alias("unread"),
         )
     )
 
