@@ -2,9 +2,16 @@
 
 ``foreachBatch`` may run a batch again after a failure, and a job that merges
 into stored state must not apply it twice.  Each job therefore writes, after
-all of a batch's output and state, one commit row ``(batch_id, payload)``
-into a Parquet table partitioned by ``batch_id``.  A batch whose commit row
-exists is skipped; the newest commit names the state version to build on.
+all of a batch's output and state, one commit row ``(batch_id, payload)``.
+A batch whose id is not above the newest commit is skipped; the newest
+commit names the state version to build on.
+
+Rows go to two places: the full history, partitioned by batch id, and two
+alternating slots (``batch_id % 2``) replaced with a dynamic partition
+overwrite.  Finding the newest commit reads only the two slots, so it stays
+cheap however many batches a stream has run; if a crash interrupts the
+replacement of one slot, the other still holds the commit before it and the
+batch is simply run again.
 
 All reads and writes go through Spark, so the log lives on whatever shared
 storage the job's folder is on.
@@ -25,15 +32,19 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.path = os.path.join(folder, "commits")
+        self.slots = os.path.join(folder, "commit-slots")
 
-    def _rows(self):
+    def _read(self, path: str):
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
+    def _rows(self):
+        return self._read(self.path)
+
     def is_committed(self, batch_id: int) -> bool:
         rows = self._rows()
         return rows is not None and rows.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -52,7 +63,9 @@ class CommitLog:
 
     def latest(self) -> tuple[int, dict] | None:
         """The newest ``(batch_id, payload)``, or None before the first commit."""
-        rows = self._rows()
+        rows = self._read(self.slots)
+        if rows is None:
+            rows = self._rows()
         if rows is None:
             return None
         top = rows.orderBy(F.col("batch_id").desc()).limit(1).collect()
@@ -63,3 +76,11 @@ class CommitLog:
     def commit(self, batch_id: int, payload: dict) -> None:
         row = self.spark.createDataFrame([(json.dumps(payload), int(batch_id))], "payload string, batch_id bigint")
         row.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(self.path)
+        (
+            row.withColumn("slot", F.lit(int(batch_id) % 2))
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot")
+            .parquet(self.slots)
+        )
