@@ -28,6 +28,8 @@ SEQUENCE_LENGTH = 4096
 END_TOKEN = 1
 #: Pieces packed together in one task.
 BLOCK_PIECES = 8192
+#: Underfull sequences that are all held against one another.
+SEARCHED = 24
 
 
 def token_pieces(
@@ -103,7 +105,7 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     least = -(-int(lengths.sum()) // capacity)
     full = [b for b in bins if b.free == 0]
     part = [b for b in bins if b.free]
-    while len(full) + len(part) > least and _empty_one(part):
+    while len(full) + len(part) > least and part and _improve(part):
         full += [b for b in part if b.free == 0]
         part = [b for b in part if b.free and b.items]
     return [[i for _, i in b.items] for b in full + part]
@@ -145,28 +147,29 @@ def _best_fit(lengths: np.ndarray, capacity: int) -> list[_Bin]:
     return bins
 
 
-def _empty_one(bins: list[_Bin]) -> bool:
-    """Shift pieces out of the least filled bin until it is empty; false if nothing can be shifted."""
-    if len(bins) < 2:
-        return False
-    source = max(bins, key=lambda b: b.free)
-    others = sorted((b for b in bins if b is not source), key=lambda b: b.free)
+def _improve(bins: list[_Bin]) -> bool:
+    """Shift pieces from emptier to fuller bins until a bin is full or empty; false if nothing can be shifted.
+
+    The emptiest bin is held against all others, and the emptiest few against one another.
+    """
+    ranked = sorted(bins, key=lambda b: -b.free)
+    pairs = [(ranked[0], b) for b in reversed(ranked[1:])]
+    pairs += [(a, b) for i, a in enumerate(ranked[1:SEARCHED], 2) for b in ranked[i:SEARCHED]]
     moved = False
-    progress = True
-    while source.items and progress:
-        progress = False
-        for target in others:
-            while source.items and target.free and (step := _best_exchange(source, target)):
-                out, back = step
-                for item in out:
-                    source.drop(item)
-                for item in back:
-                    target.drop(item)
-                for item in out:
-                    target.add(item)
-                for item in back:
-                    source.add(item)
-                moved = progress = True
+    for source, target in pairs:
+        while source.free >= target.free > 0 and (step := _best_exchange(source, target)):
+            out, back = step
+            for item in out:
+                source.drop(item)
+            for item in back:
+                target.drop(item)
+            for item in out:
+                target.add(item)
+            for item in back:
+                source.add(item)
+            moved = True
+        if not source.items:
+            break
     return moved
 
 

@@ -87,13 +87,14 @@ def markov_ratios(samples: DataFrame) -> list[float]:
         counts[row["secret"]][row["pair"]] = row["count"]
     if not all(map(any, counts.values())):
         return [0.0] * _CHARS**2
-    alphabet = 64  # characters that candidates are made of, for smoothing
-    ratios = []
-    for first in range(_CHARS):
-        own = {k: v[first * _CHARS : (first + 1) * _CHARS] for k, v in counts.items()}
-        likely = {k: [(n + 0.5) / (sum(v) + 0.5 * alphabet) for n in v] for k, v in own.items()}
-        ratios += [math.log(a / b) for a, b in zip(likely[True], likely[False], strict=True)]
-    return ratios
+    tables = {}
+    for label, cells in counts.items():
+        rows = [cells[i : i + _CHARS] for i in range(0, len(cells), _CHARS)]
+        total = sum(cells)
+        # a character's share overall stands in where a pair was seldom seen
+        overall = [(sum(column) + 0.5) / (total + 0.5 * _CHARS) for column in zip(*rows, strict=True)]
+        tables[label] = [(n + 5 * p) / (sum(row) + 5) for row in rows for n, p in zip(row, overall, strict=True)]
+    return [math.log(a / b) for a, b in zip(tables[True], tables[False], strict=True)]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", min_ratio: float = MIN_RATIO) -> DataFrame:

@@ -36,7 +36,7 @@ EXTRA_WORDS = 20
 SELECTED = 100
 #: Confirmed and unlabelled documents that the model learns from, at most on average.
 TRAINING_DOCS = 6_000
-STEPS, RATE, DECAY = 400, 0.05, 1e-4
+STEPS, RATE, DECAY = 400, 0.05, 1e-3
 
 
 def word_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -62,13 +62,17 @@ def fit_positive_unlabelled(values: np.ndarray, toxic: np.ndarray, prior: float)
     scaled = np.column_stack([values / spread, np.ones(len(values))])
     sides = scaled[toxic], scaled[~toxic]
     weights, first, second = np.zeros((3, scaled.shape[1]))
+    # start with the two means at 1 and -1: from zero, calling everything clean can look best
+    means = [x.mean(axis=0)[:-1] for x in sides]
+    apart = means[0] - means[1]
+    weights[:-1] = 2 * apart / max(apart @ apart, 1e-6)
+    weights[-1] = -(means[0] + means[1]) @ weights[:-1] / 2
     for step in range(1, STEPS + 1):
         scores = [1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))) for x in sides]
         slopes = [(s * (1 - s)) @ x / len(x) for s, x in zip(scores, sides, strict=True)]  # of the sigmoid loss
-        clean_risk = scores[1].mean() - prior * scores[0].mean()
-        if clean_risk >= 0:
+        if scores[1].mean() >= prior * scores[0].mean():
             gradient = slopes[1] - 2 * prior * slopes[0]
-        else:  # the estimate has gone below zero: step back from it
+        else:  # the estimated risk on clean texts has gone below zero: step back from it
             gradient = prior * slopes[0] - slopes[1]
         gradient[:-1] += DECAY * weights[:-1]
         first = 0.9 * first + 0.1 * gradient
