@@ -32,8 +32,9 @@ FEATURES = 1 << 18
 BEGINNINGS = (4, 5, 6, 7, 8)
 #: Words added to every length, so that one word in a short text doesn't weigh too much.
 EXTRA_WORDS = 20
-#: Frequencies that the model looks at.
-SELECTED = 100
+#: Frequencies that the model looks at, at most, and by how many standard errors they must differ.
+SELECTED = 200
+MIN_APART = 4.0
 #: Confirmed and unlabelled documents that the model learns from, at most on average.
 TRAINING_DOCS = 6_000
 STEPS, RATE, DECAY = 400, 0.05, 1e-3
@@ -90,16 +91,20 @@ def train(texts: pa.Array, toxic: np.ndarray, prior: float) -> np.ndarray:
         lengths.append(words)
     row, column = np.concatenate(rows), np.concatenate(columns)
     value = 100 / (np.concatenate(lengths)[row] + EXTRA_WORDS)
-    sums = [np.bincount(column[x], value[x], FEATURES) / max(n, 1) for x, n in (
-        (toxic[row], toxic.sum()), (~toxic[row], (~toxic).sum()))]
-    # how far the means differ, in terms of what chance would do to them
-    apart = (sums[0] - sums[1]) / np.sqrt(sums[0] + sums[1] + 0.01)
+    means, errors = [], []
+    for side in (toxic, ~toxic):
+        own, count = side[row], max(side.sum(), 1)
+        means.append(np.bincount(column[own], value[own], FEATURES) / count)
+        errors.append(np.bincount(column[own], value[own] ** 2, FEATURES) / count**2)
+    # frequencies that are higher in confirmed texts by far more than chance
+    apart = (means[0] - means[1]) / np.sqrt(errors[0] + errors[1] + 1e-6)
     selected = np.argsort(-apart, kind="stable")[:SELECTED]
+    selected = selected[apart[selected] >= MIN_APART]
     place = np.full(FEATURES, -1)
-    place[selected] = np.arange(SELECTED)
+    place[selected] = np.arange(len(selected))
     used = place[column] >= 0
-    cells = row[used] * SELECTED + place[column[used]]
-    values = np.bincount(cells, value[used], len(toxic) * SELECTED).reshape(len(toxic), SELECTED)
+    cells = row[used] * len(selected) + place[column[used]]
+    values = np.bincount(cells, value[used], len(toxic) * len(selected)).reshape(len(toxic), len(selected))
     fitted = fit_positive_unlabelled(values, toxic, prior)
     weights = np.zeros(FEATURES + 1)
     weights[selected], weights[-1] = fitted[:-1], fitted[-1]
