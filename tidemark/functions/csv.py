@@ -17,9 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One RFC 4180 field: a quoted field (quotes doubled inside) or an unquoted
-# field with neither quotes nor commas.
-_QUOTED = r'"((?:[^"]|"")*)"'
-_PLAIN = r'([^",]*)'
+# field with neither quotes nor commas.  The possessive quantifiers keep the
+# matcher's stack flat however long the field is.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_PLAIN = r'([^",]*+)'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
 
 

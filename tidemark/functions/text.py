@@ -21,20 +21,13 @@ INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # Timestamp text "yyyy-MM-dd HH:mm:ss" with an optional three-digit fraction.
 TIMESTAMP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-
 
 def strict_int(text: Column) -> Column:
     """``text`` as a 32-bit INT when it is ``[+-]?[0-9]+`` and fits, else NULL.
 
-    Leading zeros are dropped before the range check, so that a long run of
-    zeros in front of a small number is still accepted.
+    Leading zeros are accepted.
     """
-    digits = F.regexp_replace(text, r"\A([+-]?)0+(?=[0-9])", "$1")
-    as_long = F.when(F.length(digits) <= 11, digits.try_cast("bigint"))
-    ok = text.rlike(INTEGER_PATTERN) & as_long.between(INT_MIN, INT_MAX)
-    return F.when(ok, as_long.cast("int"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
 def strict_timestamp(text: Column) -> Column:

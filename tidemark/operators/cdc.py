@@ -163,6 +163,18 @@ def key_text(image_json: Column, table_keys: dict[str, str], table_name: Column)
     return expr
 
 
+def row_key(table_keys: dict[str, str]) -> Column:
+    """The changed row's key as text, from the columns of a decoded event.
+
+    Tables outside ``table_keys`` go by the key that the bus stored with the
+    record, or by the whole row image where there is none.
+    """
+    image = event_image(F.col("op"), F.col("before"), F.col("after"))
+    stored = F.coalesce(F.get_json_object("key", "$.payload"), F.col("key"), image)
+    known = F.col("table_name").isin(*table_keys)
+    return F.when(known, key_text(image, table_keys, F.col("table_name"))).otherwise(stored)
+
+
 EVENT_IDENTITY = ["db", "table_name", "file", "pos", "row", "key_value"]
 
 
@@ -175,9 +187,7 @@ def unique_events(events: DataFrame, table_keys: dict[str, str], carry: list[str
     other columns kept (all but the raw record by default): only they cross
     the shuffle of the de-duplication.
     """
-    keyed = events.withColumn(
-        "key_value", key_text(event_image(F.col("op"), F.col("before"), F.col("after")), table_keys, F.col("table_name"))
-    )
+    keyed = events.withColumn("key_value", row_key(table_keys))
     if carry is None:
         carry = [c for c in keyed.columns if c not in EVENT_IDENTITY and c not in ("value", "key")]
     keep = list(dict.fromkeys([*EVENT_IDENTITY, *carry, "partition", "offset"]))

@@ -95,8 +95,8 @@ def changelog_sum(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
     Each change counts with its weight, so the result is two weighted sums,
     combined map-side.  Keys whose rows were all retracted are dropped; a sum
     of zero is kept; keys with only NULL values have a NULL sum.  This equals
-    the bag replay only when no change retracts an absent row; use
-    :func:`replay_bag` otherwise.
+    the bag replay only when no change retracts an absent row; a key with more
+    rows retracted than added fails the job.  Use :func:`replay_bag` for such input.
     """
     w = F.col("weight").cast("bigint")
     value_w = F.when(F.col(value).isNotNull(), w)
@@ -106,6 +106,8 @@ def changelog_sum(changes: DataFrame, keys: list[str], value: str) -> DataFrame:
         F.sum(w * F.col(value).cast("bigint")).alias("total"),
     )
     out = out.withColumn("total", F.when(F.col("_n") > 0, F.col("total")))
+    absent = F.raise_error(F.lit("the changelog retracts rows that it never added"))
+    out = out.withColumn("rows", F.when(F.col("rows") < 0, absent).otherwise(F.col("rows")))
     return out.filter(F.col("rows") > 0).drop("_n")
 
 

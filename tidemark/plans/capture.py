@@ -19,8 +19,8 @@ from tidemark.operators.cdc import (
     change_frame,
     event_image,
     first_copy,
-    key_text,
     parse_envelopes,
+    row_key,
     table_events,
     topic_database,
     unique_events,
@@ -195,8 +195,7 @@ def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unique_events_keyed(events: DataFrame) -> DataFrame:
     """Events with ``key_value``, the primary key of their image as text."""
-    image = event_image(F.col("op"), F.col("before"), F.col("after"))
-    return events.withColumn("key_value", key_text(image, TABLE_KEYS, F.col("table_name")))
+    return events.withColumn("key_value", row_key(TABLE_KEYS))
 
 
 def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,7 +336,9 @@ def product_scan_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("string").alias("color"),
     )
     snap_at = snapshot.select(F.max(F.struct("snapshot_file", "snapshot_pos"))).scalar()
-    changes = table_changes(spark, data_dir, PRODUCTS).filter(F.struct("file", "pos") > snap_at)
+    # without snapshot rows, every logged change is later
+    later = F.coalesce(F.struct("file", "pos") > snap_at, F.lit(True))
+    changes = table_changes(spark, data_dir, PRODUCTS).filter(later)
     names = ["file", "pos", "row", "sub", "kind", "id", "name", "description", "weight", "color"]
     return snap_rows.unionByName(changes.select(*names))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.csv import quote_rfc4180, rfc4180_fields
 from tidemark.functions.text import strict_int
+from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ranking import lateral_top_n, top_n_per_group
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
@@ -29,10 +30,15 @@ def parse_population_lines(lines: DataFrame) -> DataFrame:
     A valid line has exactly four RFC 4180 fields, an integer year and an
     integer or empty difference (empty becomes NULL).
     """
-    matches, (city, state, year_text, diff_text) = rfc4180_fields(F.col("line"), 4)
+    matches, fields = rfc4180_fields(F.col("line"), 4)
+    names = ["city", "state", "year", "diff"]
+    split = F.struct(matches.alias("matches"), *(f.alias(n) for f, n in zip(fields, names, strict=True)))
+    # every later use of a field reads it from the parsed column
+    lines = with_parsed(lines.select("seq", "file_name", "line"), "_csv", split)
+    city, state, year_text, diff_text = (F.col("_csv")[n] for n in names)
     year = strict_int(year_text)
     diff = F.when(diff_text == "", F.lit(None).cast("int")).otherwise(strict_int(diff_text))
-    valid = matches & year.isNotNull() & ((diff_text == "") | diff.isNotNull())
+    valid = F.col("_csv")["matches"] & year.isNotNull() & ((diff_text == "") | diff.isNotNull())
     return lines.select(
         "seq",
         "file_name",
@@ -95,14 +101,15 @@ def refuse_retractions(rows: DataFrame) -> DataFrame:
 
     Yearly totals use ``MAX``, which cannot be taken back, so the updating
     jobs accept insert-only input.  The check runs inside the job (no data
-    reaches the driver): a retraction makes ``raise_error`` fire.
+    reaches the driver): it sits in the columns that every total reads, so it
+    is never optimised away.
     """
     if "kind" not in rows.columns:
         return rows
     bad = F.col("kind").isin("-U", "-D")
-    return rows.withColumn(
-        "kind", F.when(bad, F.raise_error(F.lit("input retracts rows; only inserts are accepted"))).otherwise(F.col("kind"))
-    )
+    refused = F.raise_error(F.lit("input retracts rows; only inserts are accepted"))
+    checked = {c: F.when(bad, refused).otherwise(F.col(c)) for c in ("update_year", "population_diff")}
+    return rows.withColumns(checked)
 
 
 def city_updates(rows: DataFrame) -> DataFrame:
@@ -138,25 +145,27 @@ def ranking_changes(rows: DataFrame, n: int = TOP_N) -> DataFrame:
 
     Every city stays a candidate: a city's totals after each of its update
     years are valid until its next update, so its version is carried to
-    every batch year in between, and each batch ranks all cities of each
+    every batch in between, and each batch ranks all cities of each
     state.  The ranking before and after each batch are compared by a
     signed count per ranking row, an aggregation instead of a join.
     """
     rows = refuse_retractions(rows)
+    # batches are numbered, so that years without updates cost nothing
     years = rows.select(F.col("update_year").alias("batch_year")).distinct()
-    last_year = rows.select(F.max("update_year")).scalar()
-    versions = city_updates(rows).filter(F.col("kind") != "-U").drop("kind")
-    vw = Window.partitionBy("city", "state").orderBy("batch_year")
-    versions = versions.withColumn("_until", F.coalesce(F.lead("batch_year").over(vw), last_year + 1))
+    years = years.withColumn("_batch", F.row_number().over(Window.orderBy("batch_year")))
+    batches = years.select(F.max("_batch")).scalar()
+    versions = city_updates(rows).filter(F.col("kind") != "-U").drop("kind").join(years, "batch_year")
+    vw = Window.partitionBy("city", "state").orderBy("_batch")
+    versions = versions.withColumn("_until", F.coalesce(F.lead("_batch").over(vw), batches + 1))
     carried = versions.select(
         "city",
         "state",
         "latest_year",
         "population",
-        F.explode(F.sequence(F.col("batch_year"), F.col("_until") - 1)).alias("batch_year"),
-    ).join(years, "batch_year", "left_semi")
+        F.explode(F.sequence(F.col("_batch"), F.col("_until") - 1)).alias("_batch"),
+    ).join(years, "_batch").drop("_batch")
     ranking = top_per_state(carried, n, ["batch_year"])
-    next_year = years.withColumn("_next", F.lead("batch_year").over(Window.orderBy("batch_year")))
+    next_year = years.select("batch_year").withColumn("_next", F.lead("batch_year").over(Window.orderBy("batch_year")))
     before = ranking.join(next_year, "batch_year").select(
         F.col("_next").alias("batch_year"), "state", "city", "latest_year", "population", F.lit(-1).alias("_w")
     ).filter(F.col("batch_year").isNotNull())

@@ -2,8 +2,8 @@
 
 A data folder holds one ``<name>.parquet`` per table.  Batch reads go through
 ``spark.read.parquet`` so that Catalyst pushes filters and column pruning into
-the scan.  Stream reads watch the folder with a glob filter, so that new files
-of the same table landed later are picked up by the next micro-batch.
+the scan.  A table is a single file or a folder of part files; stream reads
+watch either, so that files landed later are picked up by the next micro-batch.
 """
 
 from __future__ import annotations
@@ -27,15 +27,11 @@ def stream_table(
     """Streaming DataFrame over the files of table ``name`` in ``data_dir``.
 
     The schema is taken from the table as it stands (a stream source needs a
-    fixed schema).  ``readStream`` refuses a single file path, so the folder is
-    watched with ``pathGlobFilter``.
+    fixed schema).  ``readStream`` refuses the path of a single file but takes a
+    pattern that matches it, or the folder of that name.
     """
     schema = read_table(spark, data_dir, name).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(table_path(data_dir, f"[{name[0]}]{name[1:]}"))

@@ -110,13 +110,16 @@ class FeedJob:
             .persist()
         )
         try:
-            # Connections are sequential: once a later connection has sent
-            # bytes, every earlier one is closed and its unterminated last
-            # piece is a record (if not empty).  Only the newest connection
-            # stays open.
-            seen = [chunks.select(F.max("conn_id").alias("m")).first()["m"], payload.get("newest")]
-            seen = [v for v in seen if v is not None]
-            newest = max(seen) if seen else None
+            # A replay applies connections one after the other: once a later
+            # one has sent bytes, every earlier one is closed and its
+            # unterminated last piece is a record (if not empty).  Without a
+            # replay, every connection stays open until the flush.
+            first, last = chunks.select(F.min("conn_id"), F.max("conn_id")).first()
+            newest = payload.get("newest")
+            if self.replay:
+                if None not in (first, newest) and first < newest:
+                    raise ValueError(f"connection {first} continues after connection {newest} was applied")
+                newest = max((v for v in (last, newest) if v is not None), default=None)
             tails = pieces.filter(~F.col("closed")).select(
                 "conn_id", F.col("rec_no").alias("next_rec"), F.col("record_bytes").alias("tail")
             )

@@ -32,8 +32,11 @@ def append_to_parquet(stream: DataFrame, path: str, checkpoint: str) -> None:
     """Append an insert-only stream to a Parquet folder, exactly once per batch.
 
     The file sink records committed batches in its own log, so a restart with
-    the same checkpoint never writes a batch twice.
+    the same checkpoint never writes a batch twice.  A change frame is refused:
+    a folder that only grows cannot take back rows.
     """
+    if "kind" in stream.columns:
+        raise ValueError("an append-only table cannot hold changes that retract rows")
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
