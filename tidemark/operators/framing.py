@@ -11,13 +11,14 @@ bytes before the record is assembled and read as UTF-8.  A record's number is
 the count of delimiters before it in the connection, a running sum over
 chunks computed with :func:`tidemark.operators.ordered.exclusive_sums`, so a
 connection that carries a large share of all chunks is still spread over
-many tasks.  Pieces are then grouped by record number, one group per record,
-which joins the pieces of records that span chunks.
+many tasks.  Only the first and last piece of a chunk can belong to a record
+that spans chunks; these are grouped by record number, all others are records
+as they stand.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import DEFAULT_BLOCK, exclusive_sums
@@ -51,25 +52,33 @@ def frame_pieces(
         text, ["conn_id"], ["conn_id", "chunk_no"], {"delims": F.col("n_delims")}, block_size
     ).withColumnRenamed("delims_before", "first_rec")
 
-    pieces = numbered.select(
-        "conn_id",
-        "chunk_no",
-        "first_rec",
-        "n_delims",
-        F.posexplode("pieces").alias("j", "piece"),
-    ).withColumn("rec_no", F.col("first_rec") + F.col("j"))
-
-    # Pieces of one record, from one chunk or several, meet in one group; a
-    # piece followed by a delimiter closes its record.
-    grouped = pieces.groupBy("conn_id", "rec_no").agg(
-        F.sort_array(F.collect_list(F.struct("chunk_no", "piece"))).alias("parts"),
-        F.max(F.col("j") < F.col("n_delims")).alias("closed"),
+    n, first, pieces = F.col("n_delims"), F.col("first_rec"), F.col("pieces")
+
+    def piece(number: Column, text: Column, closed: Column) -> Column:
+        return F.struct(number.cast("bigint").alias("rec_no"), text.alias("piece"), closed.alias("closed"))
+
+    inner = numbered.filter(n > 1).select(
+        "conn_id", first.alias("first_rec"), F.posexplode(F.slice(pieces, F.lit(2), n - 1)).alias("j", "piece")
     )
-    return grouped.select(
+    whole = inner.select(
         "conn_id",
-        F.col("rec_no").cast("bigint").alias("rec_no"),
-        F.encode(F.array_join(F.col("parts.piece"), ""), "ISO-8859-1").alias("record_bytes"),
-        "closed",
+        (F.col("first_rec") + F.col("j") + 1).cast("bigint").alias("rec_no"),
+        F.encode("piece", "ISO-8859-1").alias("record_bytes"),
+        F.lit(True).alias("closed"),
+    )
+    head = piece(first, pieces[0], n > 0)
+    tail = piece(first + n, F.get(pieces, n), F.lit(False))
+    edges = numbered.select("conn_id", "chunk_no", F.inline(F.when(n > 0, F.array(head, tail)).otherwise(F.array(head))))
+    joined = edges.groupBy("conn_id", "rec_no").agg(
+        F.sort_array(F.collect_list(F.struct("chunk_no", "piece"))).alias("parts"), F.max("closed").alias("closed")
+    )
+    return whole.unionByName(
+        joined.select(
+            "conn_id",
+            "rec_no",
+            F.encode(F.array_join(F.col("parts.piece"), ""), "ISO-8859-1").alias("record_bytes"),
+            "closed",
+        )
     )
 
 

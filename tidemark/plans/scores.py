@@ -53,8 +53,13 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replayed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = sequence_positions(score_changes(spark, data_dir), "conn_id", "rec_no")
-    return replay_bag(changes, BAG_ROW, POS)
+    """Score changes with the copies of their row before and after each.
+
+    The replay reads its input several times, so the decoded changes are
+    written first: the feed is framed and decoded once.
+    """
+    changes = result_table(spark, score_changes(spark, data_dir), "score-changes")
+    return replay_bag(sequence_positions(changes, "conn_id", "rec_no"), BAG_ROW, POS)
 
 
 def totals_from_bag(bag: DataFrame) -> DataFrame:
