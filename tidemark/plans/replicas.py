@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timefmt import parse_utc
-from tidemark.operators.cdc import change_frame, parse_envelopes, table_events
+from tidemark.functions.timefmt import parse_utc, utc_day_of_millis
+from tidemark.operators.cdc import ADD_KINDS, change_frame, parse_envelopes, table_events
 from tidemark.operators.replica import replica, version_history
 from tidemark.plans.capture import bus, product_scan_frame, read_from_offsets, table_changes
 from tidemark.plans.catalog import ACCOUNTS, CUSTOMERS, ENVELOPED_DATABASES, ORDERS, PRODUCTS_ON_HAND
@@ -45,11 +45,23 @@ def products_now(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streamed replicas ----------------------------------------------------
 
 
-def customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The end-to-end replication job for customers, run as a checkpointed stream."""
+def synced_customers(spark: SparkSession, data_dir: str) -> ReplicaSync:
+    """The customers replication job after a checkpointed run over the whole archive."""
     sync = ReplicaSync(spark, job_dir(spark, "customer-replica"), CUSTOMERS, ENVELOPED_DATABASES)
     sync.run(archive_stream(spark, data_dir, "change_topic").filter(F.col("topic") == CUSTOMERS.topic))
-    return sync.replica()
+    return sync
+
+
+def customer_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end replication job for customers: the rows live at the end."""
+    return synced_customers(spark, data_dir).replica()
+
+
+def customer_replica_deletes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers gone for good, per UTC day of their removal, from the replica's tombstones."""
+    gone = synced_customers(spark, data_dir).state().filter(~F.col("kind").isin(*ADD_KINDS))
+    day = utc_day_of_millis(F.col("source_ts_ms"))
+    return gone.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("deleted"))
 
 
 def customer_replica_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ and merged into the stored replica:
 * the state holds, per key, the winning change *including tombstones* with
   their log position, so an event delivered again later, or older than the
   key's last applied change, can never bring back or alter a row;
-* the state is split into buckets by a hash of the key, and a batch rewrites
-  only the buckets it touches, into a folder named for the batch;
-* a commit row written last records, per bucket, the folder holding its
-  current version, plus the next offset to read per topic partition; a batch
-  already committed is skipped when the stream replays it.
+* each batch writes only its own winning changes, into a folder named for the
+  batch, and readers take the last change per key over all folders, which
+  gives the same rows in whatever order changes arrive; from time to time a
+  batch merges the earlier folders into its own;
+* a commit row written last records the folders that make up the state, plus
+  the next offset to read per topic partition; a batch already committed is
+  skipped when the stream replays it.
 
 Optionally the job maintains a grouped aggregate of the live rows
 incrementally: the live rows a batch replaces are subtracted, the new ones
@@ -32,6 +34,10 @@ from tidemark.streaming.commits import CommitLog
 from tidemark.streaming.runner import run_available
 
 
+#: Folders of winning changes that readers combine before a batch merges them.
+MERGE_AFTER = 32
+
+
 @dataclass(frozen=True)
 class GroupedSums:
     """An aggregate of live rows: per ``group``, the row count and sums of expressions."""
@@ -88,6 +94,10 @@ class BucketedVersions:
         return {int(r["_bucket"]) for r in found}
 
 
+#: What a job's commit holds before its first batch.
+NOTHING_APPLIED = {"state": [], "offsets": {}, "view": {}}
+
+
 class ReplicaSync:
     """Keeps a replica of ``spec``'s table current from micro-batches of bus records."""
 
@@ -108,7 +118,6 @@ class ReplicaSync:
         self.log = CommitLog(spark, folder)
         self.checkpoint = os.path.join(folder, "checkpoint")
         self.columns = [name for name, _ in spec.output_columns()]
-        self.state_store = BucketedVersions(spark, os.path.join(folder, "state"), spec.key, buckets)
         if view is not None:
             self.view_store = BucketedVersions(spark, os.path.join(folder, "view"), view.group, buckets, may_empty=True)
         self._schema = None
@@ -116,12 +125,12 @@ class ReplicaSync:
     def _payload(self) -> dict:
         latest = self.log.latest()
         if latest is None:
-            return {"state": {}, "offsets": {}, "view": {}}
+            return dict(NOTHING_APPLIED)
         return latest[1]
 
     def _empty_changes(self) -> DataFrame:
         empty = self.spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
-        return change_frame(valid_events(parse_envelopes(empty, self.enveloped_dbs)), self.spec).drop("source_ts_ms")
+        return change_frame(valid_events(parse_envelopes(empty, self.enveloped_dbs)), self.spec)
 
     def state_schema(self):
         if self._schema is None:
@@ -135,7 +144,7 @@ class ReplicaSync:
         done, payload = self.log.resume_point(batch_id)
         if done:
             return
-        payload = payload or {"state": {}, "offsets": {}, "view": {}}
+        payload = payload or NOTHING_APPLIED
         records = records.filter(F.col("topic") == self.spec.topic).persist()
         try:
             self._apply(records, batch_id, payload)
@@ -150,34 +159,31 @@ class ReplicaSync:
         ).parquet(os.path.join(self.folder, "quarantine", tag))
 
         key = self.spec.key
-        store = self.state_store
-        changes = change_frame(valid_events(env), self.spec).drop("source_ts_ms")
-        batch_latest = latest_per_key(changes, key).persist()
+        batch_latest = latest_per_key(change_frame(valid_events(env), self.spec), key).persist()
         try:
-            touched = sorted(
-                r["b"] for r in batch_latest.select(store.bucket_of(F.col(key)).alias("b")).distinct().collect()
-            )
-            old = store.read(payload["state"], self.state_schema(), touched)
-            merged = latest_per_key(old.unionByName(batch_latest), key).persist()
-            state_manifest = store.write(merged, payload["state"], touched, tag)
+            applied = self._applied(payload["state"])
+            merge = len(payload["state"]) >= MERGE_AFTER
+            target = os.path.join(self.folder, "state", tag)
+            rows = latest_per_key(applied.unionByName(batch_latest), key) if merge else batch_latest
+            rows.write.mode("overwrite").parquet(target)
+            state = [target] if merge else [*payload["state"], target]
             view_manifest = payload.get("view", {})
-            if self.view is not None and touched:
-                view_manifest = self._update_view(old, batch_latest, merged, view_manifest, tag)
-            merged.unpersist()
+            if self.view is not None and not batch_latest.isEmpty():
+                view_manifest = self._update_view(applied, batch_latest, view_manifest, tag)
             offsets = dict(payload["offsets"])
             for r in records.groupBy("partition").agg(F.max("offset").alias("m")).collect():
                 part = str(r["partition"])
                 offsets[part] = max(int(r["m"]) + 1, offsets.get(part, 0))
-            self.log.commit(batch_id, {"state": state_manifest, "offsets": offsets, "view": view_manifest})
+            self.log.commit(batch_id, {"state": state, "offsets": offsets, "view": view_manifest})
         finally:
             batch_latest.unpersist()
 
-    def _update_view(self, old: DataFrame, batch: DataFrame, merged: DataFrame, manifest: dict, tag: str) -> dict:
+    def _update_view(self, applied: DataFrame, batch: DataFrame, manifest: dict, tag: str) -> dict:
         view = self.view
         key = self.spec.key
-        keys = batch.select(key)
-        before = live_rows(old.join(keys, key, "left_semi")).withColumn("_w", F.lit(-1))
-        after = live_rows(merged.join(keys, key, "left_semi")).withColumn("_w", F.lit(1))
+        old = latest_per_key(applied.join(batch.select(key), key, "left_semi"), key)
+        before = live_rows(old).withColumn("_w", F.lit(-1))
+        after = live_rows(latest_per_key(old.unionByName(batch), key)).withColumn("_w", F.lit(1))
         names = list(view.sums)
         delta = before.unionByName(after).groupBy(view.group).agg(
             F.sum("_w").cast("bigint").alias("_n"),
@@ -207,7 +213,13 @@ class ReplicaSync:
 
     def state(self) -> DataFrame:
         """The stored winning change per key, tombstones included."""
-        return self.state_store.read(self._payload()["state"], self.state_schema())
+        return latest_per_key(self._applied(self._payload()["state"]), self.spec.key)
+
+    def _applied(self, folders: list[str]) -> DataFrame:
+        """Winning changes of single batches, as written to ``folders``."""
+        if not folders:
+            return self.spark.createDataFrame([], self.state_schema())
+        return self.spark.read.schema(self.state_schema()).parquet(*folders)
 
     def replica(self) -> DataFrame:
         """The current table: live rows only."""
