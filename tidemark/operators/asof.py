@@ -1,16 +1,8 @@
-"""As-of lookup on log positions: the definition in force at each event.
+"""As-of lookups on log positions: what was in force at each event.
 
-A history of definitions, each valid from its log position ``(file, pos)``
-until the next one, is looked up for many events.  Instead of comparing
-every event with every definition, the lookup runs per log file:
-
-* events and the definitions recorded in the same file are ordered together
-  in a window partitioned by file (a log file holds a bounded number of
-  events), and each event takes the last definition at or before it;
-* for events with no definition earlier in their own file, the definition in
-  force when the file began comes from a scan over one marker row per file
-  and the definitions, a table as small as the number of files;
-* an equi-join on the file attaches that carry to the events.
+:func:`as_of_position` looks up one short history, such as a table's
+definitions, without moving the events.  :func:`latest_change` looks up the
+state of another table's row, for tables of any size.
 """
 
 from __future__ import annotations
@@ -18,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.cdc import ADD_KINDS, LOG_ORDER
+from tidemark.operators.ordered import LOG_SPAN, log_blocks
+from tidemark.operators.replica import position
+
 
 def as_of_position(
     events: DataFrame,
@@ -30,42 +26,48 @@ def as_of_position(
 ) -> DataFrame:
     """Add ``value``: from the history row with the greatest position not after the event's.
 
-    ``history`` must hold one row per position (resolve ties first) with the
-    column ``value`` (a struct for several fields).  Positions compare as
-    ``(file, pos)`` with the file name compared as text.  Events before the
-    first definition get NULL.
+    ``history`` is one table's list of definitions, which grows only when
+    people alter that table.  It becomes one array that every event picks
+    from, so events are not shuffled.  It must hold one row per position
+    (resolve ties first).  Positions compare as ``(file, pos)`` with the file
+    name compared as text.  Events before the first definition get NULL.
     """
-    hist = history.select(
-        F.col(history_file).alias("_f"), F.col(history_pos).alias("_p"), F.col(value).alias("_v")
+    definition = F.struct(
+        F.col(history_file).alias("file"), F.col(history_pos).cast("bigint").alias("pos"), F.col(value).alias("value")
     )
-    ev = events.withColumn("_f", F.col(file)).withColumn("_p", F.col(pos))
+    known = events.withColumn("_known", history.select(F.collect_list(definition)).scalar())
+    at = F.struct(F.col(file).alias("file"), F.col(pos).cast("bigint").alias("pos"))
+    earlier = F.filter("_known", lambda d: F.struct(d["file"].alias("file"), d["pos"].alias("pos")) <= at)
+    return known.withColumn(value, F.array_max(earlier)["value"]).drop("_known")
 
-    # Definitions inside each file, merged with that file's events.  At equal
-    # positions a definition sorts first: it is "not after" the event.
-    tagged = ev.select("*", F.lit(1).alias("_tag"), F.lit(None).cast(hist.schema["_v"].dataType).alias("_v"))
-    defs = hist.join(ev.select("_f").distinct(), "_f", "left_semi")
-    for c in tagged.columns:
-        if c not in ("_f", "_p", "_tag", "_v"):
-            defs = defs.withColumn(c, F.lit(None).cast(tagged.schema[c].dataType))
-    defs = defs.withColumn("_tag", F.lit(0)).select(*tagged.columns)
-    in_file_w = (
-        Window.partitionBy("_f").orderBy("_p", "_tag").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    merged = tagged.unionByName(defs).withColumn("_in_file", F.last("_v", ignorenulls=True).over(in_file_w))
-    located = merged.filter(F.col("_tag") == 1).drop("_v", "_tag")
 
-    # The definition in force when each file began: a scan over file markers
-    # and definitions ordered by position (markers first within their file).
-    markers = ev.select("_f").distinct().select(
-        "_f", F.lit(None).cast("bigint").alias("_p"), F.lit(0).alias("_tag"), F.lit(None).cast(hist.schema["_v"].dataType).alias("_v")
+def latest_change(
+    events: DataFrame, changes: DataFrame, key: str, change_key: str, fields: list[str], span: int = LOG_SPAN
+) -> DataFrame:
+    """Add ``fields`` of the row that ``key`` names, as that row stood at each event.
+
+    ``events`` has a log position ``file, pos, row``; ``changes`` is a change
+    frame with the key ``change_key``.  The row's last change at or before the
+    event decides.  Fields are NULL where there is none, where it removed the
+    row, or where ``key`` is NULL.  Events and changes meet in ranges of log
+    positions, so a key with a large share of them is spread over many tasks.
+    """
+    image = F.when(F.col("kind").isin(*ADD_KINDS), F.struct(*fields))
+    told = changes.filter(F.col(change_key).isNotNull()).select(
+        F.col(change_key).alias("key"), *LOG_ORDER, F.struct(image.alias("image")).alias("change")
     )
-    all_defs = hist.select("_f", F.col("_p").cast("bigint"), F.lit(1).alias("_tag"), "_v")
-    carry_w = Window.orderBy("_f", "_tag", "_p").rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        markers.unionByName(all_defs)
-        .withColumn("_carry", F.last("_v", ignorenulls=True).over(carry_w))
-        .filter(F.col("_tag") == 0)
-        .select("_f", "_carry")
+    # at one position, changes come before the event that asks
+    asked = events.select(
+        F.col(key).alias("key"), "file", "pos", "row", F.lit(2).alias("sub"), F.struct(*events.columns).alias("event")
     )
-    out = located.join(carried, "_f", "left")
-    return out.withColumn(value, F.coalesce("_in_file", "_carry")).drop("_f", "_p", "_in_file", "_carry")
+    blocks = log_blocks(["file", "pos"], span)
+    rows = told.unionByName(asked, allowMissingColumns=True).withColumns(blocks)
+    within = Window.partitionBy("key", *blocks).orderBy(*LOG_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("near", F.last("change", ignorenulls=True).over(within))
+
+    ends = rows.groupBy("key", *blocks).agg(F.max_by("near", position()).alias("end"))
+    earlier = Window.partitionBy("key").orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("key", *blocks, F.last("end", ignorenulls=True).over(earlier).alias("far"))
+    found = rows.filter(F.col("event").isNotNull()).join(carried, ["key", *blocks], "left")
+    row = F.coalesce("near", "far")["image"]
+    return found.select("event.*", *[row[f].alias(f) for f in fields])

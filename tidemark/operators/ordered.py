@@ -159,35 +159,46 @@ def exclusive_running_max(
     return joined.withColumn(out, F.greatest(*parts)).drop("_blk", "_carry", "_local")
 
 
+#: Bytes of log per block: a few thousand events at most.
+LOG_SPAN = 1 << 20
+
+
+def log_blocks(order: list[str], span: int = LOG_SPAN) -> dict[str, Column]:
+    """Block columns for a log position that starts with the file and the offset in it."""
+    file, pos = order[:2]
+    return {"_file": F.col(file), "_range": F.floor(F.col(pos) / F.lit(span))}
+
+
 def neighbor_in_group(
     df: DataFrame,
     group: list[str],
-    block: str,
     order: list[str],
     value: Column,
     out: str,
     previous: bool = True,
+    span: int = LOG_SPAN,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same group.
 
-    Rows of a group are ordered by ``order``, whose first column is ``block``
-    (for change logs, the log file: a file holds a bounded number of events).
-    Within a block a window finds the neighbour; the first (or last) row of a
-    block takes it from the nearest earlier (later) block of the group, found
-    by a window over one summary row per block.  A group with a huge share of
-    the rows is thus spread over its blocks instead of landing in one task.
+    Rows of a group are ordered by ``order``, which starts with a log file and
+    an offset in it.  Within a range of ``span`` offsets a window finds the
+    neighbour; the first (or last) row of a range takes it from the nearest
+    earlier (later) range of the group, found by a window over one summary row
+    per range.  A group with a huge share of the rows is thus spread over its
+    ranges instead of landing in one task.
     """
+    blocks = log_blocks(order, span)
+    df = df.withColumns(blocks)
     pos = F.struct(*[F.col(c) for c in order])
-    local_w = Window.partitionBy(*group, block).orderBy(*order)
+    local_w = Window.partitionBy(*group, *blocks).orderBy(*order)
     local = F.lag(value).over(local_w) if previous else F.lead(value).over(local_w)
     edge = F.max_by(value, pos) if previous else F.min_by(value, pos)
-    summaries = df.groupBy(*group, block).agg(edge.alias("_edge"))
-    block_w = Window.partitionBy(*group).orderBy(block)
+    summaries = df.groupBy(*group, *blocks).agg(edge.alias("_edge"))
+    block_w = Window.partitionBy(*group).orderBy(*blocks)
     carry = F.lag("_edge").over(block_w) if previous else F.lead("_edge").over(block_w)
-    carries = summaries.select(*group, block, carry.alias("_carry"))
-    with_local = df.withColumn("_local", local)
-    joined = with_local.join(carries, on=[*group, block], how="inner")
-    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry")
+    carries = summaries.select(*group, *blocks, carry.alias("_carry"))
+    joined = df.withColumn("_local", local).join(carries, on=[*group, *blocks], how="inner")
+    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_local", "_carry", *blocks)
 
 
 def sequence_positions(

@@ -52,11 +52,11 @@ def version_history(changes: DataFrame, key: str, image: list[str]) -> DataFrame
 
     Every ``+I``/``+U`` change opens a version; the key's next change in log
     order (its next ``-U`` or ``-D``) closes it.  The next change is found
-    per log file first, so a key with a huge share of changes is spread over
-    the files it appears in.
+    within ranges of the log first, so a key with a huge share of changes is
+    spread over many tasks.
     """
     with_next = neighbor_in_group(
-        changes, [key], "file", LOG_ORDER, F.struct("file", "pos", "row"), "_next", previous=False
+        changes, [key], LOG_ORDER, F.struct("file", "pos", "row"), "_next", previous=False
     )
     return with_next.filter(F.col("kind").isin(*ADD_KINDS)).select(
         key,

@@ -364,9 +364,7 @@ def product_capture_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each products event, the table definition in force at its log position.
 
-    Definitions at the same position keep the smallest history id; the
-    lookup itself runs per log file (:mod:`tidemark.operators.asof`), so no
-    event is compared with every definition.
+    Definitions at the same position keep the smallest history id.
     """
     history = read_table(spark, data_dir, "schema_history").filter(
         (F.col("db") == PRODUCTS.db) & (F.col("table_name") == PRODUCTS.table)
@@ -465,7 +463,7 @@ def _mismatches(events: DataFrame, spec: CapturedTable) -> DataFrame:
     )
     keyed = first_copy(keyed, ["file", "pos", "row", spec.key])
     prev = neighbor_in_group(
-        keyed, [spec.key], "file", ["file", "pos", "row"], F.struct("op", "after"), "_prev"
+        keyed, [spec.key], ["file", "pos", "row"], F.struct("op", "after"), "_prev"
     ).select("*", F.col("_prev.op").alias("_prev_op"), F.col("_prev.after").alias("_prev_after"))
     checked = prev.filter(F.col("op").isin("u", "d") & F.col("_prev_op").isin("c", "r", "u"))
     names = [part.strip().split(" ")[0] for part in spec.image.split(",")]

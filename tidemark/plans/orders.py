@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.csv import plain_fields
 from tidemark.functions.text import strict_int, strict_timestamp
 from tidemark.functions.timefmt import floor_to
-from tidemark.operators.windows import mark_late
+from tidemark.operators.windows import format_millis, mark_late
 from tidemark.session import job_dir
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.runner import run_available
@@ -115,6 +115,23 @@ def window_late_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full statistics of each window that late orders belong to, to replace the published ones.
+
+    ``published_order_num`` is the count published without the late orders,
+    NULL where the window was never published.
+    """
+    on_time = F.count(F.when(~F.col("late"), F.lit(1)))
+    windows = marked_orders(spark, data_dir).groupBy("window_start").agg(
+        F.when(on_time > 0, on_time).alias("published_order_num"),
+        F.count(F.lit(1)).alias("order_num"),
+        F.sum(F.col("amount").cast("bigint")).alias("total_amount"),
+        F.count_distinct("product").alias("unique_products"),
+    )
+    late = F.col("order_num") > F.coalesce("published_order_num", F.lit(0))
+    return windows.filter(late).withColumn("window_start", format_millis(F.col("window_start")))
+
+
 def order_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end window job: stream, quarantine, window, flush, append."""
     job = WindowJob(
