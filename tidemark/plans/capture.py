@@ -219,7 +219,8 @@ def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_keys_changed_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct rows changed per table and UTC day (HyperLogLog++)."""
-    events = all_unique_events(spark, data_dir, ["source_ts_ms"])
+    # copies of an event change no distinct count, so they can stay
+    events = unique_events_keyed(valid_events(envelopes(spark, data_dir)))
     day = utc_day_of_millis(F.col("source_ts_ms"))
     return events.groupBy("db", "table_name", day.alias("day")).agg(
         F.approx_count_distinct("key_value", rsd=0.01).cast("double").alias("keys_approx")
@@ -422,7 +423,10 @@ def change_line(op, db, table, before, after, ts_ms, file, pos, row):
 
 def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of database ``shop`` as one JSON text line, written in log order."""
-    events = unique_events(valid_events(envelopes(spark, data_dir)).filter(F.col("db") == "shop"), TABLE_KEYS)
+    # the topic's name says which records need no parsing
+    records = bus(spark, data_dir).filter(topic_database(F.col("topic")) == "shop")
+    parsed = valid_events(parse_envelopes(records, ENVELOPED_DATABASES))
+    events = unique_events(parsed.filter(F.col("db") == "shop"), TABLE_KEYS)
     head, line = change_line(
         F.col("op"), F.col("db"), F.col("table_name"), F.col("before"), F.col("after"), F.col("source_ts_ms"),
         F.col("file"), F.col("pos"), F.col("row"),
