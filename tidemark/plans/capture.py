@@ -300,13 +300,17 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_from_offsets(records: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Records at or after ``group_id``'s committed offset; all records elsewhere.
 
-    Partitions with no saved position start at the earliest record.
+    Partitions with no saved position start at the earliest record; of several
+    positions for one partition the earliest counts.  The positions, one per
+    topic partition, become a filter that reaches the Parquet scan, so files
+    already read are skipped.
     """
-    start = offsets.filter(F.col("group_id") == group_id).select(
-        "topic", "partition", F.col("committed_offset").alias("_start")
-    )
-    joined = records.join(start, ["topic", "partition"], "left")
-    return joined.filter(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).drop("_start")
+    saved = offsets.filter((F.col("group_id") == group_id) & F.col("committed_offset").isNotNull())
+    for topic, partition, start in saved.groupBy("topic", "partition").agg(F.min("committed_offset")).collect():
+        records = records.filter(
+            (F.col("topic") != topic) | (F.col("partition") != partition) | (F.col("offset") >= start)
+        )
+    return records
 
 
 def topic_scan_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
