@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import (
     changelog_sum,
@@ -19,7 +20,7 @@ from tidemark.operators.changelog import (
     retract_stream,
 )
 from tidemark.operators.framing import frame_records
-from tidemark.operators.ordered import sequence_positions
+from tidemark.operators.ordered import exclusive_sums, sequence_positions
 from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
@@ -253,3 +254,11 @@ def test_sequence_positions_follow_connection_order(spark):
     got = sorted((r["pos"], r["conn_id"], r["rec_no"]) for r in sequence_positions(df, "conn_id", "rec_no", block_size=2).collect())
     assert [(c, r) for _, c, r in got] == sorted(rows)
     assert len({p for p, _, _ in got}) == len(rows)
+
+
+def test_running_sums_count_every_row_of_a_shared_position(spark):
+    rows = [("a", 0, v) for v in (5, 7, 11, None)] + [("a", 3, 1), ("a", 9, 2)]
+    df = spark.createDataFrame(rows, "name string, pos bigint, v bigint")
+    for block in (1, 4, 100):
+        out = exclusive_sums(df, ["name"], ["pos"], {"v": F.col("v")}, block).filter("pos > 0")
+        assert {r["pos"]: r["v_before"] for r in out.collect()} == {3: 23, 9: 24}

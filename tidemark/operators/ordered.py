@@ -64,10 +64,11 @@ def exclusive_sums(
     for name in values:
         df = df.withColumn(f"_l_{name}", F.coalesce(F.sum(f"_v_{name}").over(local_w), F.lit(0)))
     # A block's total is the running sum at its last row.  Taking it from the
-    # window's output keeps both branches on the one shuffled input.
-    last = F.struct(*[F.col(c) for c in order])
+    # window's output keeps both branches on the one shuffled input.  Rows at
+    # equal positions are told apart by their place in the window.
+    df = df.withColumn("_nth", F.count(F.lit(1)).over(local_w))
     summaries = df.groupBy(*group, *blk).agg(
-        *[F.max_by(F.col(f"_l_{n}") + F.col(f"_v_{n}"), last).alias(f"_t_{n}") for n in values]
+        *[F.max_by(F.col(f"_l_{n}") + F.coalesce(f"_v_{n}", F.lit(0)), "_nth").alias(f"_t_{n}") for n in values]
     )
     carry_w = Window.partitionBy(*group).orderBy(*blk).rowsBetween(Window.unboundedPreceding, -1)
     carries = summaries.select(
@@ -78,7 +79,7 @@ def exclusive_sums(
     out = df.join(carries, on=[*group, *blk], how="inner")
     for name in values:
         out = out.withColumn(f"{name}_before", F.col(f"_c_{name}") + F.col(f"_l_{name}"))
-    drop = blk + [f"_{k}_{n}" for n in values for k in ("v", "c", "l")]
+    drop = ["_nth", *blk] + [f"_{k}_{n}" for n in values for k in ("v", "c", "l")]
     return out.drop(*drop)
 
 
