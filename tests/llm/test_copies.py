@@ -11,6 +11,7 @@ from tidemark.llm.contamination import contaminated, drop_contaminated
 from tidemark.llm.lines import drop_repeated_lines
 from tidemark.llm.neardup import near_duplicates
 from tidemark.llm.perfecthash import PerfectHash
+from tidemark.llm.tables import likely_among
 
 SPACE = " \t\n\v\f\r"
 
@@ -25,6 +26,16 @@ def test_perfect_hash_numbers_each_key_once():
     assert len(PerfectHash.build(keys[:0]).numbers(keys[:3])) == 3
 
 
+def test_bitmap_filter_keeps_every_wanted_row(spark):
+    rows = spark.range(200_000).selectExpr("id - 1000 AS node", "'x' AS text").union(spark.sql("SELECT NULL, 'y'"))
+    wanted = rows.where("node % 40 = 7").select("node")
+    left = likely_among(rows, wanted, "node")
+    assert left.columns == ["node", "text"]
+    assert left.join(wanted, "node").count() == wanted.count()
+    assert left.count() < 1.1 * wanted.count()
+    assert likely_among(rows, wanted.limit(0), "node").count() == 0
+
+
 def test_components_of_a_long_chain_and_odd_links(spark):
     chain = [(i, i + 1) for i in range(40)] + [(7, 7), (None, 3), (100, 90), (100, 90)]
     random.Random(1).shuffle(chain)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import mixed, ragged, shingles, slices, words
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import likely_among, stored
 from tidemark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -182,7 +182,7 @@ def _confirmed_links(
             F.greatest("own", "other").alias("right_block"),
         )
     )
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), "text")
+    texts = likely_among(docs.select(F.col("doc_id").cast("bigint").alias("node"), "text"), members, "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found, sizes = [], [np.zeros(1, np.int64)]

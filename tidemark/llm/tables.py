@@ -36,6 +36,30 @@ def with_columns(batch: pa.RecordBatch, columns: dict[str, pa.Array]) -> pa.Reco
     return pa.RecordBatch.from_arrays(arrays, [batch.schema.names[i] for i in kept] + list(columns))
 
 
+#: Bits that stand for ids in :func:`likely_among`, and how many of them a row of its bitmap holds (4 KB).
+ID_BITS, ROW_BITS = 1 << 26, 1 << 15
+
+
+def likely_among(df: DataFrame, wanted: DataFrame, id_col: str) -> DataFrame:
+    """The rows of ``df`` whose id is in ``wanted``, and a few others; no id of ``wanted`` is lost.
+
+    Use it before a join that would shuffle wide rows of which few have a
+    partner.  The ids are sent to all tasks as a bitmap of 8 MB, however many
+    there are.  About one other row in 30 stays at two million wanted ids; far
+    beyond that the filter lets most rows through and the join does the work.
+    """
+
+    def place(frame: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(frame[id_col].cast("bigint")), F.lit(ID_BITS))
+
+    rows = wanted.select(place(wanted).alias("place")).groupBy(F.expr(f"place div {ROW_BITS}").alias("row"))
+    bitmap = rows.agg(F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("bits"))
+    bit = (place(df) % ROW_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring(bitmap["bits"], F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    here = (F.floor(place(df) / ROW_BITS) == bitmap["row"]) & (F.getbit(byte, bit % 8) == 1)
+    return df.join(F.broadcast(bitmap), here, "left_semi")
+
+
 def id_remainder(id_col: str, divisor: int) -> Column:
     """CRC-32 of an id written as text, modulo ``divisor``: splits documents the same way everywhere."""
     return F.pmod(F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")), F.lit(divisor))
