@@ -116,6 +116,36 @@ def score_totals(data_dir: str) -> dict[str, int]:
     return {n: totals[n] for n in present}
 
 
+def daily_score_totals(data_dir: str):
+    """(day, name, total or None) for each total that differs from the day before."""
+    chunks = defaultdict(list)
+    for r in rows(data_dir, "feed_chunks"):
+        chunks[r["conn_id"]].append((r["chunk_no"], r["received_at"].date(), r["payload"]))
+    days = sorted({day for parts in chunks.values() for _, day, _ in parts})
+    counts_from = {}
+    for conn, parts in chunks.items():
+        rec, latest = 0, days[0]
+        for _, day, payload in sorted(parts):
+            latest = max(latest, day)
+            for _ in range(payload.count(b"\n")):
+                counts_from[conn, rec] = latest
+                rec += 1
+    out, before = [], {}
+    changes = score_changes(data_dir)
+    for day in days:
+        bag = Counter()
+        for conn, rec, kind, name, score in changes:
+            if counts_from.get((conn, rec), days[-1]) <= day:
+                bag[name, score] = max(0, bag[name, score] + (1 if kind in ("+I", "+U") else -1))
+        now = {}
+        for (name, score), copies in bag.items():
+            if copies:
+                now[name] = now.get(name, 0) + score * copies
+        out += [(day, n, now.get(n)) for n in now.keys() | before.keys() if now.get(n) != before.get(n)]
+        before = now
+    return out
+
+
 # ---- landed order lines -------------------------------------------------------
 
 

@@ -29,6 +29,7 @@ from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming.feed_job import FeedJob
+from tidemark.streaming.totals_job import DailyTotals
 
 FIELDS = [("name", "string"), ("score", "int")]
 ORDER = ["conn_id", "rec_no"]
@@ -69,6 +70,33 @@ def totals_from_bag(bag: DataFrame) -> DataFrame:
     )
 
 
+def records_ready_by_day(chunks: DataFrame) -> DataFrame:
+    """Per connection, how many records are complete after each UTC day: conn_id, ready[(day, upto)].
+
+    A record is complete once all chunks up to its delimiter have arrived, so
+    a chunk counts from the latest day among itself and the chunks before it.
+    The array has one entry for each day on which the connection moved on.
+    """
+    text = F.decode("payload", "ISO-8859-1")
+    sizes = chunks.select(
+        "conn_id",
+        "chunk_no",
+        F.to_date("received_at").alias("day"),
+        (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).alias("records"),
+    )
+    firsts = sizes.groupBy("conn_id", "day").agg(F.min("chunk_no").alias("first"))
+    firsts = firsts.groupBy("conn_id").agg(F.collect_list(F.struct("day", "first")).alias("firsts"))
+    begun = F.filter("firsts", lambda x: x["first"] <= F.col("chunk_no"))
+    ready = sizes.join(firsts, "conn_id").withColumn("day", F.array_max(begun)["day"])
+    per_day = ready.groupBy("conn_id", "day").agg(F.sum("records").alias("records"))
+    upto = F.sum("records").over(Window.partitionBy("conn_id").orderBy("day"))
+    return (
+        per_day.select("conn_id", F.struct("day", upto.alias("upto")).alias("entry"))
+        .groupBy("conn_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("ready"))
+    )
+
+
 # ---- jobs ----------------------------------------------------------------
 
 
@@ -142,6 +170,34 @@ def score_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.trace().select(*ORDER, "sub", "is_add", "name", "total")
 
 
+def score_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each UTC day of received bytes, the players whose total changed that day.
+
+    The feed is framed as a stream of landed files.  Each record then counts
+    from the day on which its connection's bytes were complete up to its end
+    (a last record without delimiter from the last day of all), and takes its
+    place in position order even if records after it were applied before.
+    A player without rows left gets a null total.
+    """
+    feed = FeedJob(spark, job_dir(spark, "score-days-feed"), FIELDS, "|", replay=False)
+    feed.run(stream_table(spark, data_dir, "feed_chunks"))
+    feed.flush()
+    chunks = read_table(spark, data_dir, "feed_chunks")
+    last_day = chunks.agg(F.to_date(F.max("received_at"))).first()[0]
+    done = F.filter("ready", lambda x: x["upto"] > F.col("rec_no"))
+    changes = (
+        decode_records(parse_records(feed.records(), FIELDS, "|"))
+        .join(records_ready_by_day(chunks), "conn_id")
+        .select(*ORDER, "weight", *BAG_ROW, F.coalesce(F.get(done, F.lit(0))["day"], F.lit(last_day)).alias("day"))
+    )
+    changes = result_table(spark, changes, "score-changes-by-day")
+    totals = DailyTotals(spark, job_dir(spark, "score-days"))
+    # One step per calendar day of the feed.
+    for (day,) in changes.select("day").distinct().orderBy("day").collect():
+        totals.process(changes.where(F.col("day") == F.lit(day)), day)
+    return totals.changed_totals()
+
+
 def score_top_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the highest current total (ties by name bytes)."""
     bag = final_bag(replayed_scores(spark, data_dir), BAG_ROW, POS)
