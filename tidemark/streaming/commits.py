@@ -26,6 +26,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+ROW = "payload string, batch_id bigint"
+
+
 class CommitLog:
     """Commit rows of one job under ``<folder>/commits``."""
 
@@ -36,19 +39,12 @@ class CommitLog:
 
     def _read(self, path: str):
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(ROW).parquet(path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc):
                 return None
             raise
 
-    def _rows(self):
-        return self._read(self.path)
-
-    def is_committed(self, batch_id: int) -> bool:
-        rows = self._rows()
-        return rows is not None and rows.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def resume_point(self, batch_id: int) -> tuple[bool, dict | None]:
         """``(already_committed, newest_payload)`` for a batch about to run.
 
@@ -63,22 +59,20 @@ class CommitLog:
 
     def latest(self) -> tuple[int, dict] | None:
         """The newest ``(batch_id, payload)``, or None before the first commit."""
-        rows = self._read(self.slots)
-        if rows is None:
-            rows = self._rows()
-        if rows is None:
-            return None
-        top = rows.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not top:
-            return None
-        return int(top[0]["batch_id"]), json.loads(top[0]["payload"])
+        for path in (self.slots, self.path):
+            rows = self._read(path)
+            top = rows.orderBy(F.col("batch_id").desc()).limit(1).collect() if rows is not None else []
+            if top:
+                return int(top[0]["batch_id"]), json.loads(top[0]["payload"])
+        return None
 
     def commit(self, batch_id: int, payload: dict) -> None:
-        row = self.spark.createDataFrame([(json.dumps(payload), int(batch_id))], "payload string, batch_id bigint")
-        row.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(self.path)
+        row = self.spark.range(0, 1, 1, 1).select(
+            F.lit(json.dumps(payload)).alias("payload"), F.lit(int(batch_id)).cast("bigint").alias("batch_id")
+        )
+        row.write.mode("append").partitionBy("batch_id").parquet(self.path)
         (
             row.withColumn("slot", F.lit(int(batch_id) % 2))
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("slot")
