@@ -121,3 +121,31 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert found[31, 3] == 1 and 0.8 < found[30, 2] < 1
     assert drop_contaminated(docs, bench).count() == 42
     assert drop_contaminated(docs, bench.limit(0)).count() == 64
+
+
+def alignment(item, text):
+    best, row = 0, [0] * (len(item) + 1)
+    for word in text:
+        new = [0]
+        for k, own in enumerate(item):
+            new.append(max(0, row[k] + (1 if own == word else -0.5), row[k + 1] - 0.5, new[k] - 0.5))
+        best, row = max(best, *new), new
+    return best / len(item)
+
+
+def test_edited_items_are_found_beside_whole_ones(spark):
+    rng = random.Random(8)
+    items = [invented_text(rng, rng.randrange(12, 50)).split() for _ in range(12)]
+    docs = []
+    for item in items:
+        docs.append(item)
+        docs.append([f"new{k}" if k % 5 == 2 else w for k, w in enumerate(item)])
+        docs.append([x for k, w in enumerate(item) for x in ([w, "added"] if k % 2 else [w])])
+        docs.append([w for w in item if rng.random() > 0.2])
+        docs.append([w if rng.random() > 0.25 else "other" for w in item])
+    docs = [invented_text(rng, 40).split() + d + invented_text(rng, 40).split() for d in docs]
+    wanted = {(d, i): s for d, text in enumerate(docs) for i, item in enumerate(items) if (s := alignment(item, text)) >= 0.6}
+    frame = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(frame, bench).collect()}
+    assert len(wanted) > 40 and found == pytest.approx(wanted)

@@ -1,12 +1,21 @@
 """Finding benchmark items inside training documents, also when edited.
 
-1. For each run of three words of the benchmark, count the documents that have
-   it.  Of an item's runs that occur at all, the rarer half are its seeds.
-   Being relative to the item, this keeps seeds for items that very many
-   documents repeat.
-2. Where a document has a seed, the item is laid over the passage around it and
-   aligned word by word (Smith-Waterman), so changed, added and missing words
-   lower the score instead of hiding the copy.
+A copy that scores ``m`` or more of an item of ``n`` words still has at least
+``(2 m - 1) n - 1`` of the item's pairs of neighbouring words, wherever its edits
+stand, and edits shift these pairs against each other by ``2 (1 - m) n`` words at
+most.  That leaves few places to look at without losing a copy:
+
+1. For each pair of words of the benchmark, count the documents that have it.
+   An item may do without half as many pairs as every copy keeps; these are its
+   commonest.  All others are its seeds.
+2. Where a document has as many seeds close together as every copy must have,
+   the item is aligned word by word with the passage around them
+   (Smith-Waterman), so changed, added and missing words lower the score instead
+   of hiding the copy.
+
+The bound says nothing about items of five words or fewer at a score of 0.6;
+their copies are found if one pair is left.  An item of one word is found only
+in documents that are that word.
 
 Words are compared without case (A-Z) and without ASCII punctuation.
 """
@@ -23,7 +32,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.buffers import Pieces, plain_words, ragged, shingles
 from tidemark.sources.tables import read_table
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 #: Share of an item's words that must align, less half a word for each edit.
 MIN_SCORE = 0.6
 #: Benchmark items held against the documents in one pass.
@@ -73,16 +82,19 @@ def _search(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
     docs_with = np.zeros(len(known), np.int64)
     docs_with[counts["run"].to_numpy()] = counts["docs"].to_numpy()
 
+    length = np.array([len(x) for x in texts], np.int64)
+    sure = np.maximum(np.ceil((2 * min_score - 1) * length - 1 - 1e-9), 1).astype(np.int64)
+    spare = sure // 2
+    needed = sure - spare
+    reach = np.floor(2 * (1 - min_score) * length + 1e-9).astype(np.int64)
+
     # every (seed, item, place in the item), sorted by seed
     code = np.searchsorted(known, np.concatenate(runs)) if runs else np.empty(0, np.int64)
     item = np.repeat(np.arange(len(runs)), sizes)
     place = ragged(np.zeros(len(runs), np.int64), sizes)
-    code, item, place = (x[docs_with[code] > 0] for x in (code, item, place))
-    middle = np.zeros(len(runs))
-    for one in np.unique(item).tolist():
-        middle[one] = np.median(docs_with[code[item == one]])
-    rare = docs_with[code] <= middle[item]
-    order = np.flatnonzero(rare)[np.argsort(code[rare], kind="stable")]
+    commonest = np.lexsort((-docs_with[code], item))
+    order = commonest[place >= spare[item]]  # places count up within each item, and so do ranks
+    order = order[np.argsort(code[order], kind="stable")]
     code, item, place = code[order], item[order], place[order]
     seeds, first, uses = np.unique(code, return_index=True, return_counts=True)
     seeds = known[seeds]
@@ -96,11 +108,19 @@ def _search(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
                 word = own.offsets[doc] + at - offsets[doc]
                 use = ragged(first[seed], uses[seed])
                 start = np.repeat(word, uses[seed]) - place[use]
-                rows = np.unique(np.stack([np.repeat(doc, uses[seed]), item[use], start], 1), axis=0)
+                rows = np.stack([np.repeat(doc, uses[seed]), item[use], start], 1)
+                rows = rows[np.lexsort(rows.T[::-1])]
+                # a copy begins only where enough seeds follow within reach
+                last = np.arange(len(rows)) + needed[rows[:, 1]] - 1
+                ahead = rows[np.minimum(last, len(rows) - 1)]
+                near = (ahead[:, :2] == rows[:, :2]).all(1) & (ahead[:, 2] - rows[:, 2] <= reach[rows[:, 1]])
+                rows = rows[near & (last < len(rows))]
                 # hits of an item at nearly the same start belong to one passage
                 same = (rows[1:, :2] == rows[:-1, :2]).all(1) & (rows[1:, 2] - rows[:-1, 2] <= 4)
                 rows = rows[np.append(True, ~same)] if len(rows) else rows
-                score = align(own, rows[:, 0], rows[:, 2], [texts[i] for i in rows[:, 1]])
+                begin = rows[:, 2] - reach[rows[:, 1]]
+                end = rows[:, 2] + 4 + length[rows[:, 1]] + reach[rows[:, 1]]
+                score = align(own, rows[:, 0], begin, end, [texts[i] for i in rows[:, 1]])
                 hit = score >= min_score
                 ids = doc_ids.take(pa.array(rows[hit, 0] + part.start))
                 columns = [ids, pa.array(item_ids[rows[hit, 1]]), pa.array(score[hit])]
@@ -119,12 +139,15 @@ def _hits(own: Pieces, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     return at, place[at], offsets
 
 
-def align(own: Pieces, doc: np.ndarray, start: np.ndarray, items: list[np.ndarray], batch: int = 2048) -> np.ndarray:
-    """Smith-Waterman score of each item within its document near word ``start``, as a share of the item's words.
+def align(
+    own: Pieces, doc: np.ndarray, begin: np.ndarray, end: np.ndarray, items: list[np.ndarray], batch: int = 2048
+) -> np.ndarray:
+    """Smith-Waterman score of each item within words ``begin`` to ``end`` of its document, as a share of the item's words.
 
     A matching word counts 1; a changed, added or missing word costs 1/2.
     """
     scores = np.zeros(len(items))
+    begin, end = np.maximum(begin, own.offsets[doc]), np.minimum(end, own.offsets[doc + 1])
     order = np.argsort([len(x) for x in items], kind="stable")  # alike lengths share arrays
     for rows in np.split(order, range(batch, len(order), batch)):
         if not len(rows):
@@ -135,18 +158,16 @@ def align(own: Pieces, doc: np.ndarray, start: np.ndarray, items: list[np.ndarra
         for k, i in enumerate(rows):
             words_of[k, : length[k]] = items[i]
         inside = np.arange(width) < length[:, None]
-        slack = 4 + length // 4
-        begin = np.maximum(start[rows] - slack, own.offsets[doc[rows]])
-        end = np.minimum(start[rows] + length + slack, own.offsets[doc[rows] + 1])
+        first, stop = begin[rows], end[rows]
         cost = np.arange(width) / 2
         best, row = np.zeros(len(rows)), np.zeros((len(rows), width + 1))
-        for step in range(int((end - begin).max())):
-            at = begin + step
+        for step in range(int((stop - first).max())):
+            at = first + step
             word = own.hashes[np.minimum(at, len(own.hashes) - 1)]
             match = np.where((words_of == word[:, None]) & inside, 1.0, -0.5)
             cell = np.maximum(np.maximum(row[:, :-1] + match, row[:, 1:] - 0.5), 0)
             cell = np.maximum.accumulate(cell + cost, axis=1) - cost
-            cell[at >= end] = 0
+            cell[at >= stop] = 0
             row[:, 1:] = cell
             best = np.maximum(best, cell.max(axis=1))
         scores[rows] = best / length
