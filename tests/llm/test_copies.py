@@ -149,3 +149,12 @@ def test_edited_items_are_found_beside_whole_ones(spark):
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.score for r in contaminated(frame, bench).collect()}
     assert len(wanted) > 40 and found == pytest.approx(wanted)
+
+
+def test_item_after_many_repeats_of_its_first_words(spark):
+    item = invented_text(random.Random(3), 38).split()
+    # the second text makes other words of the item the commoner ones
+    rows = [(1, " ".join(item[:3] * 60 + item)), (2, " ".join(item[10:20]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert [tuple(r) for r in contaminated(docs, bench).collect()] == [(1, 5, 1.0)]

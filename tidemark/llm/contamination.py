@@ -33,6 +33,8 @@ from tidemark.llm.buffers import Pieces, plain_words, ragged, shingles
 from tidemark.sources.tables import read_table
 
 SEED_WORDS = 2
+#: Possible starts of a copy, in words, that one alignment covers.
+STRETCH = 8
 #: Share of an item's words that must align, less half a word for each edit.
 MIN_SCORE = 0.6
 #: Benchmark items held against the documents in one pass.
@@ -115,11 +117,11 @@ def _search(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
                 ahead = rows[np.minimum(last, len(rows) - 1)]
                 near = (ahead[:, :2] == rows[:, :2]).all(1) & (ahead[:, 2] - rows[:, 2] <= reach[rows[:, 1]])
                 rows = rows[near & (last < len(rows))]
-                # hits of an item at nearly the same start belong to one passage
-                same = (rows[1:, :2] == rows[:-1, :2]).all(1) & (rows[1:, 2] - rows[:-1, 2] <= 4)
-                rows = rows[np.append(True, ~same)] if len(rows) else rows
+                # starts of an item in the same stretch of a few words share one passage
+                rows[:, 2] -= rows[:, 2] % STRETCH
+                rows = rows[np.append(True, (rows[1:] != rows[:-1]).any(1))] if len(rows) else rows
                 begin = rows[:, 2] - reach[rows[:, 1]]
-                end = rows[:, 2] + 4 + length[rows[:, 1]] + reach[rows[:, 1]]
+                end = rows[:, 2] + STRETCH + length[rows[:, 1]] + reach[rows[:, 1]]
                 score = align(own, rows[:, 0], begin, end, [texts[i] for i in rows[:, 1]])
                 hit = score >= min_score
                 ids = doc_ids.take(pa.array(rows[hit, 0] + part.start))
