@@ -31,8 +31,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    copies = near_duplicates(spark, docs).where("NOT kept").select("doc_id").distinct()
+    """One document of each group of near copies, which share 80 % of their word shingles or more."""
+    copies = near_duplicates(spark, docs, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

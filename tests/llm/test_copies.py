@@ -6,10 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from tidemark.llm.components import connected_components
 from tidemark.llm.contamination import contaminated, drop_contaminated
 from tidemark.llm.lines import drop_repeated_lines
-from tidemark.llm.neardup import near_duplicates
+from tidemark.llm.neardup import bands_for, near_duplicates
 from tidemark.llm.perfecthash import PerfectHash
 from tidemark.llm.tables import likely_among
 
@@ -104,6 +105,18 @@ def test_near_duplicates_in_many_blocks(spark, monkeypatch):
     assert sum(r.kept for r in found) == 3
 
 
+def test_training_data_keeps_one_of_two_texts_four_fifths_alike(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(0, 80, 2):
+        text = invented_text(rng, 104).split()  # 100 shingles, of which two changed words touch ten
+        copy = ["new" if k in (30, 70) else w for k, w in enumerate(text)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(copy))]
+    left = drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in left.collect()) == list(range(0, 80, 2))
+    assert bands_for(85) == 20 and bands_for(80) == 29
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     rng = random.Random(4)
     items = [(i, invented_text(rng, 30)) for i in range(8)] + [(8, None), (9, ""), (1, None)]

@@ -14,12 +14,14 @@ may be near copies.
   grows with the family.  Only as many links leave a task as keep its groups
   together.
 
-With 20 bands of 5 coordinates, a pair at similarity 0.85 shares no band with a
-probability of about one in 100,000.
+A band has 5 coordinates.  There are as many bands as it takes for a pair at the
+wanted similarity to share none with a probability of about one in 100,000: 20
+at 0.85, 29 at 0.8.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +36,9 @@ from tidemark.llm.tables import likely_among, stored
 from tidemark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 20, 5
+BAND_ROWS = 5
+#: How likely a pair at the wanted similarity may be to share no band.
+MISSED = 1e-5
 #: Places on the ring that the permutations work on.
 RING = 1 << 18
 #: Shingles compared in one task; a pair of blocks has up to twice as many.
@@ -60,8 +64,13 @@ def circulant_signature(hashes: np.ndarray, offsets: np.ndarray, coordinates: in
     return signature
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: set size, a 128-bit hash of the set, and a key for each band."""
+def bands_for(percent: int) -> int:
+    """Bands needed to find pairs whose similarity is ``percent`` or more."""
+    return 1 if percent >= 100 else round(math.log(MISSED) / math.log1p(-((percent / 100) ** BAND_ROWS)))
+
+
+def signatures(docs: DataFrame, bands: int) -> DataFrame:
+    """Per document: set size, a 128-bit hash of the set, and a key for each of ``bands`` bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,19 +78,19 @@ def signatures(docs: DataFrame) -> DataFrame:
                 size = np.diff(offsets)
                 some = np.flatnonzero(size)
                 first, second = np.zeros((2, len(size)), np.uint64)
-                keys = np.zeros((len(size), BANDS), np.uint64)
+                keys = np.zeros((len(size), bands), np.uint64)
                 if len(some):
                     begins = offsets[:-1][some]
                     first[some] = np.add.reduceat(mixed(hashes + np.uint64(1)), begins)
                     second[some] = np.add.reduceat(mixed(~hashes), begins)
-                    rows = circulant_signature(hashes, np.append(begins, len(hashes)), BANDS * BAND_ROWS)
+                    rows = circulant_signature(hashes, np.append(begins, len(hashes)), bands * BAND_ROWS)
                     for k in range(BAND_ROWS):
                         keys[some] = mixed(keys[some] + rows[:, k::BAND_ROWS].astype(np.uint64) + np.uint64(1))
-                bands = pa.ListArray.from_arrays(
-                    np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.view(np.int64).ravel()
+                lists = pa.ListArray.from_arrays(
+                    np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel()
                 )
                 columns = [batch.column(0).slice(start, stop - start), pa.array(size.astype(np.int64))]
-                columns += [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), bands]
+                columns += [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     source = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
@@ -132,7 +141,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     document.  A row without doc_id joins the group of a document with the same
     shingles, else it stays by itself, kept and with a null component.
     """
-    signed = stored(spark, signatures(docs), "signatures")
+    signed = stored(spark, signatures(docs, bands_for(percent)), "signatures")
     key = ["n_shingles", "set_a", "set_b"]
     same = signed.where("n_shingles > 0").groupBy(key).agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     nodes = stored(spark, same, "distinct-sets")
