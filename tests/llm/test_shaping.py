@@ -50,6 +50,27 @@ def test_garbled_texts_fall_outside_their_peers(spark):
     assert low < 2
 
 
+MEASURED = (
+    "doc_id long, lang string, n_words long, n_repeat_words long, n_tokens long, "
+    "chars_per_token double, byte_share double, token_entropy double"
+)
+
+
+def prose_measures(count, lang="en"):
+    """Made-up measures that vary by 0.2 around 2.2 characters per token and 6.5 bits."""
+    return [
+        (i, lang, 200, 0, 400, 2.2 + (i % 11 - 5) * 0.04, 0.0, 6.5 + (i * 7 % 11 - 5) * 0.04) for i in range(count)
+    ]
+
+
+def test_text_somewhat_low_in_two_measures_is_rejected(spark):
+    rows = prose_measures(110) + [
+        (200, "en", 200, 0, 400, 1.7, 0.0, 6.0), (201, "en", 200, 0, 400, 1.7, 0.0, 6.5), (202, "en", 200, 0, 400, 2.2, 0.0, 6.0)
+    ]
+    kept = {r.doc_id for r in judged(spark.createDataFrame(rows, MEASURED)).where("kept").collect()}
+    assert kept == {*range(110), 201, 202}
+
+
 def test_pieces_have_the_tokenizers_own_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

@@ -4,8 +4,9 @@ Plain counts reject texts that are very short or repeat themselves.  Beyond
 them, a public vocabulary measures each text: characters per token, the share
 of tokens that stand for single bytes, and how evenly tokens are used.  Prose
 of one language keeps to a narrow range of each measure, while garbled text,
-encoded data and symbol-ridden pages fall outside it.  The ranges come from all
-documents of the same language and about the same length.
+encoded data and symbol-ridden pages fall outside it.  Much junk is only somewhat
+low in several measures at once, so they are also judged together.  The ranges
+come from all documents of the same language and about the same length.
 """
 
 from __future__ import annotations
@@ -27,13 +28,18 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-#: How many widths of the middle half of its peers a measure may lie outside that half.
+#: How many widths of the middle half of its peers a measure may lie outside that half,
+#: and how many all measures together may lie on the bad side of their medians.
 FENCE = 4.0
 #: A range needs this many documents; smaller groups reject nothing.
 MIN_PEERS = 30
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+#: The least width of each measure's middle half, and the side on which junk lies.
+WIDTHS, BAD_SIDES = (0.1, 0.01, 0.1), (-1, 1, -1)
+#: Short texts have less entropy, by about this many bits over the root of their tokens.
+SHORT_TEXT_BITS = 12
 _ADDED = ", ".join([f"{c} bigint" for c in [*COUNTS, "n_tokens"]] + [f"{c} double" for c in MEASURES])
 
 
@@ -115,26 +121,34 @@ def judged(
 ) -> DataFrame:
     """Adds base_failed and kept to the result of :func:`text_measures`.
 
-    A text is kept if it has enough words, repeats few of them, and every token
-    measure lies within its peers' range.  Peers are the texts that pass the
-    plain rules, with the same ``group_col`` (null is a group too) and a token
-    count between the same powers of two.
+    A text is kept if it has enough words, repeats few of them, and its token
+    measures lie within its peers' ranges, each alone and all together.  Peers
+    are the texts that pass the plain rules, with the same ``group_col`` (null is
+    a group too) and a token count between the same powers of two.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
     rows = rows.withColumn("_size", F.floor(F.log2(F.col("n_tokens") + 1))).withColumn("_group", F.col(group_col))
-    quarters = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"_{m}") for m in MEASURES]
-    ranges = rows.where(~F.col("base_failed")).groupBy("_group", "_size").agg(F.count("*").alias("_peers"), *quarters)
-    ranges = ranges.withColumnsRenamed({"_group": "_peer_group", "_size": "_peer_size"})
-    inside = F.lit(True)
-    for measure, least in zip(MEASURES, (0.1, 0.01, 0.1), strict=True):
-        low, high = F.col(f"_{measure}")[0], F.col(f"_{measure}")[1]
-        room = fence * F.greatest(high - low, F.lit(least))
-        inside = inside & F.col(measure).between(low - room, high + room)
+    missing = SHORT_TEXT_BITS / F.sqrt(F.greatest("n_tokens", F.lit(1)))
+    values = [F.col(m) + missing if m == "token_entropy" else F.col(m) for m in MEASURES]
+    rows = rows.select("*", *[v.alias(f"_{m}") for v, m in zip(values, MEASURES, strict=True)])
+
+    quarters = [F.percentile_approx(f"_{m}", [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
+    ranges = rows.where(~F.col("base_failed")).groupBy("_group", "_size").agg(
+        F.count("*").alias("_peers"), F.struct(*quarters).alias("_ranges")
+    )
+    chosen = ranges.where(F.col("_peers") >= min_peers).withColumnsRenamed({"_group": "_own_group", "_size": "_own_size"})
+
+    inside, together = F.lit(True), F.lit(0.0)
+    for measure, least, side in zip(MEASURES, WIDTHS, BAD_SIDES, strict=True):
+        low, middle, high = (F.col(f"_ranges.{measure}")[k] for k in range(3))
+        value, width = F.col(f"_{measure}"), F.greatest(high - low, F.lit(least))
+        inside = inside & value.between(low - fence * width, high + fence * width)
+        together = together + F.greatest(side * (value - middle) / width, F.lit(0.0))
     judged_rows = rows.join(
-        ranges, F.col("_group").eqNullSafe(F.col("_peer_group")) & (F.col("_size") == F.col("_peer_size")), "left"
+        chosen, F.col("_group").eqNullSafe(F.col("_own_group")) & (F.col("_size") == F.col("_own_size")), "left"
     )
-    fits = F.coalesce((F.col("_peers") < min_peers) | inside, F.lit(True))
+    fits = F.coalesce(inside & (together <= fence), F.lit(True))
     return judged_rows.withColumn("kept", ~F.col("base_failed") & fits).select(*measured.columns, "base_failed", "kept")
 
 
