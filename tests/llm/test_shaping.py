@@ -71,6 +71,14 @@ def test_text_somewhat_low_in_two_measures_is_rejected(spark):
     assert kept == {*range(110), 201, 202}
 
 
+def test_texts_with_few_peers_are_judged_by_wider_groups(spark):
+    rows = prose_measures(110)
+    for lang, tokens, at in (("en", 800, 200), ("en", 60_000, 210), ("is", 400, 220), (None, 60_000, 230)):
+        rows += [(at, lang, 200, 0, tokens, 1.2, 0.0, 5.0), (at + 1, lang, 200, 0, tokens, 2.2, 0.0, 6.8)]
+    kept = {r.doc_id for r in judged(spark.createDataFrame(rows, MEASURED)).where("kept").collect()}
+    assert kept == {*range(110), 201, 211, 221, 231}
+
+
 def test_pieces_have_the_tokenizers_own_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)

@@ -6,7 +6,8 @@ of tokens that stand for single bytes, and how evenly tokens are used.  Prose
 of one language keeps to a narrow range of each measure, while garbled text,
 encoded data and symbol-ridden pages fall outside it.  Much junk is only somewhat
 low in several measures at once, so they are also judged together.  The ranges
-come from all documents of the same language and about the same length.
+come from documents of the same language and about the same length, or from a
+wider group where these are few.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.buffers import BYTE_CLASS, SPACE, mixed, shingles, slices, words
@@ -31,7 +32,7 @@ MAX_REPEAT_PERCENT = 30
 #: How many widths of the middle half of its peers a measure may lie outside that half,
 #: and how many all measures together may lie on the bad side of their medians.
 FENCE = 4.0
-#: A range needs this many documents; smaller groups reject nothing.
+#: A range needs this many documents; where there are fewer, a wider group gives it.
 MIN_PEERS = 30
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -116,6 +117,22 @@ def text_measures(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
     return docs.mapInArrow(measure, kept)
 
 
+def _peer_groups(lengths: tuple[int, ...]) -> Column:
+    """Groups of a row from the narrowest to the widest, each with the length class moved by all of ``lengths``.
+
+    They are: same ``_group`` and length, same group and neighbouring lengths,
+    same group, neighbouring lengths of all groups, all texts.
+    """
+    group, size, whole = F.col("_group"), F.col("_size"), F.lit(-1).cast("bigint")
+    none = F.when(F.lit(False), group)
+    near = [size + k for k in lengths]
+    groups = [(0, group, size), *[(1, group, x) for x in near], (2, group, whole)]
+    groups += [*[(3, none, x) for x in near], (4, none, whole)]
+    return F.inline(F.array(*[
+        F.struct(F.lit(level).alias("_level"), own.alias("_peer_group"), x.alias("_peer_size")) for level, own, x in groups
+    ]))
+
+
 def judged(
     measured: DataFrame, group_col: str = "lang", fence: float = FENCE, min_peers: int = MIN_PEERS
 ) -> DataFrame:
@@ -124,7 +141,9 @@ def judged(
     A text is kept if it has enough words, repeats few of them, and its token
     measures lie within its peers' ranges, each alone and all together.  Peers
     are the texts that pass the plain rules, with the same ``group_col`` (null is
-    a group too) and a token count between the same powers of two.
+    a group too) and a token count between the same powers of two.  Where they are
+    fewer than ``min_peers``, the next wider group that has enough takes their
+    place, at last all texts.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = measured.withColumn("base_failed", failed)
@@ -133,11 +152,16 @@ def judged(
     values = [F.col(m) + missing if m == "token_entropy" else F.col(m) for m in MEASURES]
     rows = rows.select("*", *[v.alias(f"_{m}") for v, m in zip(values, MEASURES, strict=True)])
 
+    key = ["_level", "_peer_group", "_peer_size"]
     quarters = [F.percentile_approx(f"_{m}", [0.25, 0.5, 0.75], 1000).alias(m) for m in MEASURES]
-    ranges = rows.where(~F.col("base_failed")).groupBy("_group", "_size").agg(
-        F.count("*").alias("_peers"), F.struct(*quarters).alias("_ranges")
-    )
-    chosen = ranges.where(F.col("_peers") >= min_peers).withColumnsRenamed({"_group": "_own_group", "_size": "_own_size"})
+    peers = rows.where(~F.col("base_failed")).select(_peer_groups((-1, 0, 1)), *[f"_{m}" for m in MEASURES])
+    ranges = peers.groupBy(key).agg(F.count("*").alias("_peers"), *quarters)
+    ranges = ranges.where((F.col("_peers") >= min_peers) | (F.col("_level") == 4)).alias("r")
+    asking = rows.select("_group", "_size").distinct().select("_group", "_size", _peer_groups((0,))).alias("a")
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"r.{k}")) for k in key]
+    chosen = asking.join(ranges, same).groupBy("_group", "_size").agg(
+        F.min_by(F.struct(*MEASURES), F.col("a._level")).alias("_ranges")
+    ).withColumnsRenamed({"_group": "_own_group", "_size": "_own_size"})
 
     inside, together = F.lit(True), F.lit(0.0)
     for measure, least, side in zip(MEASURES, WIDTHS, BAD_SIDES, strict=True):
