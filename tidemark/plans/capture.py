@@ -183,7 +183,7 @@ def most_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored under two or more distinct offsets."""
-    events = valid_events(envelopes(spark, data_dir)).drop("value", "key")
+    events = valid_events(envelopes(spark, data_dir)).drop("value")
     keyed = unique_events_keyed(events)
     grouped = keyed.groupBy("table_name", "file", "pos", "row", "key_value").agg(
         F.count_distinct("partition", "offset").alias("deliveries"),
