@@ -14,7 +14,7 @@ from tidemark.functions.decimals import base64_unscaled_decimal
 from tidemark.operators.asof import as_of_position
 from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
 from tidemark.operators.replica import replica, version_history
-from tidemark.plans.capture import topic_csv_decode
+from tidemark.plans.capture import capture_filter, topic_csv_decode, write_routes
 from tidemark.sources.bus import starting_offsets
 
 BUS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
@@ -79,6 +79,46 @@ def test_validation_reasons(spark):
     }
 
 
+GOOD = wrapped(event("c", None, cust(1, "a")))
+BROKEN_TEXTS = {
+    GOOD + " x": "bad_json",
+    GOOD + "}": "bad_json",
+    GOOD + "," + GOOD: "bad_json",
+    GOOD + "] [": "bad_json",
+    GOOD.replace('"', "'"): "bad_json",
+    f"[{GOOD}]": "bad_json",
+    "": "bad_json",
+    "null": "bad_json",
+    "5": "bad_json",
+    " " + GOOD + "\n": None,
+    '{"payload": 5}': "no_payload",
+    '{"payload": [{"op": "c"}]}': "no_payload",
+    '{"payload": {}}': "bad_op",
+    wrapped(event("c", None, cust(1, "a")) | {"ts_ms": "soon", "transaction": [1]}): None,
+    wrapped(event("c", None, cust(1, "a"), pos="here")): "no_position",
+    wrapped(event("c", None, cust(1, "a")) | {"source": 5}): "no_position",
+}
+
+
+def test_the_whole_text_of_an_event_counts(spark):
+    records = bus(spark, list(BROKEN_TEXTS))
+    got = {r["value"]: r["reason"] for r in parse_envelopes(records, ["inventory"]).collect()}
+    assert got == BROKEN_TEXTS
+
+
+def test_capture_filter_drops_texts_that_are_not_one_object(spark):
+    values = [GOOD.replace("inventory", "shop"), GOOD.replace("inventory", "shop") + " x", GOOD, None]
+    kept = capture_filter(bus(spark, values, "srv.shop.customers"), ["shop"])
+    assert [(r["offset"], r["db"], r["table_name"]) for r in kept.collect()] == [(0, "shop", "customers")]
+
+
+def test_files_follow_the_data_of_a_route(spark, tmp_path):
+    events = spark.range(4000).selectExpr("IF(id < 3900, 'big', concat('small-', id % 3)) AS route", "id").repartition(40)
+    write_routes(events, str(tmp_path / "routes"))
+    assert spark.read.parquet(str(tmp_path / "routes")).count() == 4000
+    assert len(list(tmp_path.glob("routes/route=*/*.parquet"))) <= 8
+
+
 def test_bare_payload_topic(spark):
     values = [json.dumps(event("c", None, {"acct_no": 7, "balance": None}, db="legacy", table="accounts"))]
     env = parse_envelopes(bus(spark, values, ACCOUNTS.topic), ["inventory"])

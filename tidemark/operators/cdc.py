@@ -8,8 +8,9 @@ A change event is a JSON object with ``before`` and ``after`` row images, a
 Decoding happens in two steps, both JVM-side:
 
 1. :func:`parse_envelopes` parses the envelope once per stored record with a
-   single ``from_json`` whose row images are kept as JSON text, and attaches
-   the first failing validation reason (``NULL`` for a valid event).
+   single ``from_json`` over the complete text, whose row images are kept as
+   JSON text, and attaches the first failing validation reason (``NULL`` for a
+   valid event).
 2. :func:`change_frame` turns valid events of one table into a *change frame*:
    ``+I`` for creates and snapshot reads, ``-U``/``+U`` for updates and ``-D``
    for deletes, each with the typed row image, its log position and ``sub``
@@ -40,9 +41,13 @@ NO_POSITION = "no_position"
 INSERT, UPDATE_BEFORE, UPDATE_AFTER, DELETE = "+I", "-U", "+U", "-D"
 ADD_KINDS = (INSERT, UPDATE_AFTER)
 
-_SOURCE = "struct<name string, db string, table string, file string, pos bigint, row int, ts_ms bigint, snapshot string>"
-_EVENT = f"before string, after string, source {_SOURCE}, op string, ts_ms bigint"
-ENVELOPE_SCHEMA = f"payload struct<{_EVENT}>, {_EVENT}, _corrupt_record string"
+# Every member is read as text, so that a value of an unexpected type only
+# matters where that member is needed.
+_SOURCE = (
+    "struct<name string, db string, table string, file string, pos string, row string, ts_ms string, snapshot string>"
+)
+_EVENT = f"before string, after string, source {_SOURCE}, op string"
+ENVELOPE_MEMBERS = f"payload struct<{_EVENT}>, {_EVENT}"
 
 LOG_ORDER = ["file", "pos", "row", "sub"]
 
@@ -78,6 +83,20 @@ def topic_database(topic: Column) -> Column:
     return F.get(F.split(topic, r"\.", -1), 1)
 
 
+def with_json_object(records: DataFrame, name: str, members: str) -> DataFrame:
+    """Attach the JSON object in ``value`` as a struct of ``members``; NULL if the text is anything else.
+
+    ``from_json`` stops after the first complete value and ignores what comes
+    then.  The text is therefore read as the first of two elements of an array:
+    the second one only appears in its place if the text is one whole object.
+    """
+    text = F.concat(F.lit("["), "value", F.lit(',{"_end":true}]'))
+    parts = F.from_json(text, f"array<struct<{members}, _end boolean>>", {"allowSingleQuotes": "false"})
+    whole = (F.size("_parts") == 2) & F.get("_parts", F.lit(1))["_end"]
+    parsed = with_parsed(records, "_parts", parts)
+    return parsed.withColumn(name, F.when(whole, F.get("_parts", F.lit(0)))).drop("_parts")
+
+
 def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
     """Parse each stored record's JSON value into event fields plus a reason.
 
@@ -88,11 +107,7 @@ def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
     ``db, table_name, server, file, pos, row, source_ts_ms, op, before,
     after, reason``.
     """
-    parsed = with_parsed(
-        records.filter(F.col("value").isNotNull()),
-        "_j",
-        F.from_json("value", ENVELOPE_SCHEMA, {"mode": "PERMISSIVE"}),
-    )
+    parsed = with_json_object(records.filter(F.col("value").isNotNull()), "_j", ENVELOPE_MEMBERS)
     enveloped = topic_database(F.col("topic")).isin(*enveloped_dbs)
     j = F.col("_j")
     ev = F.when(enveloped, j["payload"]).otherwise(
@@ -101,19 +116,19 @@ def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
             j["after"].alias("after"),
             j["source"].alias("source"),
             j["op"].alias("op"),
-            j["ts_ms"].alias("ts_ms"),
         )
     )
     parsed = parsed.withColumn("_e", ev)
     e = F.col("_e")
     op = e["op"]
     src = e["source"]
+    pos, row = src["pos"].try_cast("bigint"), src["row"].try_cast("int")
     before_ok = e["before"].startswith("{")
     after_ok = e["after"].startswith("{")
     needs_after = op.isin("c", "r", "u")
     needs_before = op.isin("u", "d")
     reason = (
-        F.when(j.isNull() | j["_corrupt_record"].isNotNull(), F.lit(BAD_JSON))
+        F.when(j.isNull(), F.lit(BAD_JSON))
         .when(enveloped & j["payload"].isNull(), F.lit(NO_PAYLOAD))
         .when(op.isNull() | ~op.isin("c", "r", "u", "d"), F.lit(BAD_OP))
         .when(
@@ -121,7 +136,7 @@ def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
             | (needs_before & ~F.coalesce(before_ok, F.lit(False))),
             F.lit(MISSING_IMAGE),
         )
-        .when(src.isNull() | src["file"].isNull() | src["pos"].isNull() | src["row"].isNull(), F.lit(NO_POSITION))
+        .when(src["file"].isNull() | pos.isNull() | row.isNull(), F.lit(NO_POSITION))
     )
     return parsed.select(
         "topic",
@@ -134,9 +149,9 @@ def parse_envelopes(records: DataFrame, enveloped_dbs: list[str]) -> DataFrame:
         src["table"].alias("table_name"),
         src["name"].alias("server"),
         src["file"].alias("file"),
-        src["pos"].alias("pos"),
-        src["row"].alias("row"),
-        src["ts_ms"].alias("source_ts_ms"),
+        pos.alias("pos"),
+        row.alias("row"),
+        src["ts_ms"].try_cast("bigint").alias("source_ts_ms"),
         op.alias("op"),
         e["before"].alias("before"),
         e["after"].alias("after"),

@@ -25,10 +25,10 @@ from tidemark.operators.cdc import (
     topic_database,
     unique_events,
     valid_events,
+    with_json_object,
 )
 from tidemark.functions.timefmt import floor_to, utc_day_of_millis
 from tidemark.operators.asof import as_of_position
-from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans.catalog import (
@@ -121,21 +121,19 @@ def capture_filter(records: DataFrame, databases: list[str], tables: list[str] |
     decoding.  Tombstones and values that are not JSON objects are dropped.
     """
     pre = records.filter(F.col("value").isNotNull())
-    schema = "payload struct<source struct<db string, table string>>, source struct<db string, table string>, _corrupt_record string"
+    source = "source struct<db string, table string>"
     j = F.col("_j")
     src = F.when(topic_database(F.col("topic")).isin(*ENVELOPED_DATABASES), j["payload"]["source"]).otherwise(
         j["source"]
     )
-    parsed = with_parsed(pre, "_j", F.from_json("value", schema)).select(
+    parsed = with_json_object(pre, "_j", f"payload struct<{source}>, {source}").select(
         "topic",
         "partition",
         "offset",
-        j["_corrupt_record"].alias("_bad"),
-        j.isNull().alias("_null"),
         src["db"].alias("db"),
         src["table"].alias("table_name"),
     )
-    keep = ~F.col("_null") & F.col("_bad").isNull() & F.col("db").isin(*databases)
+    keep = F.col("db").isin(*databases)
     if tables:
         keep = keep & F.concat_ws(".", "db", "table_name").isin(*tables)
     return parsed.filter(keep).select("topic", "partition", "offset", "db", "table_name")
@@ -147,6 +145,16 @@ def capture_filter_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.dropDuplicates(["topic", "partition", "offset"])
 
 
+def write_routes(events: DataFrame, path: str) -> None:
+    """Write each event to the folder of its ``route`` under ``path``.
+
+    The events are rebalanced first: Spark joins small routes into one task
+    and splits large ones, so the number of files follows the amount of data
+    instead of the number of tasks times routes.
+    """
+    events.hint("rebalance", "route").write.partitionBy("route").parquet(path)
+
+
 def topic_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route events to per-table feeds ``server.db.table`` and count what each receives.
 
@@ -156,9 +164,9 @@ def topic_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     events = all_unique_events(spark, data_dir, ["server", "op", "before", "after", "source_ts_ms"])
     routed = events.withColumn("route", F.concat_ws(".", "server", "db", "table_name"))
     path = job_dir(spark, "routed-feeds")
-    routed.select("route", "op", "file", "pos", "row", "key_value", "before", "after", "source_ts_ms").write.partitionBy(
-        "route"
-    ).parquet(path)
+    write_routes(
+        routed.select("route", "op", "file", "pos", "row", "key_value", "before", "after", "source_ts_ms"), path
+    )
     feeds = spark.read.parquet(path)
     return feeds.groupBy("route", "op").agg(F.count(F.lit(1)).alias("events"))
 
