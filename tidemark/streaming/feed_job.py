@@ -2,18 +2,26 @@
 
 Chunk files arrive over time; a connection's bytes may continue in a later
 file, so a record can span micro-batches.  The job carries, per open
-connection, the number of the next record and the open piece after the last
-delimiter, and prepends that piece to the connection's chunks in the next
-batch.  Connections are sequential, as on a socket: when a later connection
-has sent bytes, earlier ones are closed and their last unterminated piece
-becomes a record, so records are emitted in position order.
+connection, the numbers of the next chunk and record and the open piece after
+the last delimiter, and prepends that piece to the connection's chunks in the
+next batch.
+
+Files may land in any order.  A chunk waits in the job's state until all chunks
+before it have landed, and one that was applied before is dropped, so records
+come out the same in whatever order and however often chunks arrive.
+
+A replay applies connections one after the other, as on a socket: when a later
+connection has sent bytes, earlier ones are closed and their last unterminated
+piece becomes a record.  A later connection waits while an earlier one lacks a
+chunk.
 
 When replay is on, accepted records are decoded and applied to the bag of
 (name, score) rows with the rule "a retraction removes one equal copy if
-present".  The bag is carried as ``(name, score, copies)``: for every name a
-batch touches, its stored rows re-enter the replay as seed rows placed before
-all positions, so counts, orphan retractions and the add/retract trace of
-each name's total continue exactly across batches.
+present".  The bag is carried as net changes ``(name, score, copies)``, of which
+a batch stores those it makes: for every name it touches, the copies present so
+far enter the replay as seed rows placed before all positions, so counts, orphan
+retractions and the add/retract trace of each name's total continue exactly
+across batches.
 
 Every output goes to a folder named for the batch and is overwritten on
 replay; a commit row written last records the state folders, and committed
@@ -30,7 +38,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changelog import (
     decode_records,
-    final_bag,
     group_changes,
     parse_records,
     reject_records,
@@ -38,8 +45,9 @@ from tidemark.operators.changelog import (
     retract_stream,
 )
 from tidemark.operators.framing import as_records, frame_pieces
-from tidemark.operators.ordered import sequence_positions
+from tidemark.operators.ordered import exclusive_sums, sequence_positions
 from tidemark.streaming.commits import CommitLog
+from tidemark.streaming.levels import LeveledRuns
 from tidemark.streaming.runner import run_available
 
 # Position of the seed rows that carry the stored bag into a batch: before
@@ -50,8 +58,16 @@ POS = ["pos"]
 # Commit id of the end-of-input flush: above any micro-batch id, so it is the
 # newest commit and later batches see that the feed was closed.
 FLUSH_ID = 2**62
-CONN_STATE = "conn_id bigint, next_rec bigint, tail binary"
+CONN_STATE = "conn_id bigint, next_chunk bigint, next_rec bigint, tail binary"
+WAITING = "conn_id bigint, chunk_no int, payload binary"
 BAG_STATE = "name string, score int, copies bigint"
+#: What a job's commit holds before its first batch.
+NOTHING_READ = {"conns": None, "waiting": None, "bag": [], "flushed": False, "newest": None}
+
+
+def net_copies(changes: DataFrame) -> DataFrame:
+    """The copies of each row that its changes add up to, without rows that they leave as they were."""
+    return changes.groupBy("name", "score").agg(F.sum("copies").cast("bigint").alias("copies")).where("copies != 0")
 
 
 class FeedJob:
@@ -71,6 +87,7 @@ class FeedJob:
         self.separator = separator
         self.replay = replay
         self.log = CommitLog(spark, folder)
+        self.bags = LeveledRuns(spark, os.path.join(folder, "bag"), BAG_STATE, net_copies)
         self.checkpoint = os.path.join(folder, "checkpoint")
 
     def _path(self, kind: str, tag: str) -> str:
@@ -83,64 +100,91 @@ class FeedJob:
 
     def _payload(self) -> dict:
         latest = self.log.latest()
-        return latest[1] if latest else {"conns": None, "bag": None, "flushed": False}
+        return latest[1] if latest else dict(NOTHING_READ)
 
     # -- one micro-batch ---------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done, payload = self.log.resume_point(batch_id)
-        payload = payload or {"conns": None, "bag": None, "flushed": False}
-        if payload.get("flushed"):
+        payload = payload or NOTHING_READ
+        if payload["flushed"]:
             raise RuntimeError("the feed was flushed as complete; new chunks cannot be applied")
-        if done:
-            return
-        tag = f"batch_id={batch_id}"
-        chunks = batch.select("conn_id", "chunk_no", "payload")
+        if not done:
+            self.log.commit(batch_id, self._apply(batch, payload, f"batch_id={batch_id}"))
+
+    def _apply(self, batch: DataFrame, payload: dict, tag: str, complete: bool = False) -> dict:
+        """Frame and replay what a batch makes ready, and return the new state.
+
+        ``complete`` says that nothing more will land, so that no chunk waits.
+        """
         conns = self._read(payload["conns"], CONN_STATE)
-        touched = chunks.select("conn_id").distinct()
-        seeds = conns.join(touched, "conn_id", "left_semi").select(
+        landed = self._read(payload["waiting"], WAITING).unionByName(batch.select("conn_id", "chunk_no", "payload"))
+        placed = self._placed(landed, conns).persist()
+        try:
+            ready, newest = F.lit(True) if complete else F.col("in_turn"), payload["newest"]
+            if self.replay:
+                first, last, gap = placed.select(
+                    F.min("conn_id"), F.max("conn_id"), F.min(F.when(~ready, F.col("conn_id")))
+                ).first()
+                if gap is not None:
+                    ready, last = ready & (F.col("conn_id") <= gap), gap
+                if None not in (first, newest) and first < newest:
+                    raise ValueError(f"connection {first} continues after connection {newest} was applied")
+                newest = max((v for v in (last, newest) if v is not None), default=None)
+            waiting = self._path("waiting", tag)
+            placed.where(~ready).select("conn_id", "chunk_no", "payload").write.mode("overwrite").parquet(waiting)
+            state = self._frame(placed.where(ready).select("conn_id", "chunk_no", "payload"), conns, newest, tag)
+        finally:
+            placed.unpersist()
+        bag = payload["bag"]
+        if self.replay:
+            bag = self._replay(self.spark.read.parquet(self._path("records", tag)), bag, tag)
+        return {"conns": state, "waiting": waiting, "bag": bag, "flushed": False, "newest": newest}
+
+    def _placed(self, chunks: DataFrame, conns: DataFrame) -> DataFrame:
+        """Chunks not applied yet, once each, and whether it is their turn: all chunks before them are there."""
+        start = F.coalesce("next_chunk", F.lit(0))
+        fresh = (
+            chunks.join(conns.select("conn_id", "next_chunk"), "conn_id", "left")
+            .where(F.col("chunk_no") >= start)
+            .dropDuplicates(["conn_id", "chunk_no"])
+        )
+        counted = exclusive_sums(fresh, ["conn_id"], ["conn_id", "chunk_no"], {"chunks": F.lit(1)})
+        return counted.withColumn("in_turn", F.col("chunk_no") == start + F.col("chunks_before"))
+
+    def _frame(self, chunks: DataFrame, conns: DataFrame, newest: int | None, tag: str) -> str:
+        """Write the records that ``chunks`` complete, and the connections' new state; returns its folder."""
+        reached = chunks.groupBy("conn_id").agg((F.max("chunk_no") + 1).cast("bigint").alias("next_chunk"))
+        seeds = conns.join(reached, "conn_id", "left_semi").select(
             "conn_id", F.lit(-1).alias("chunk_no"), F.col("tail").alias("payload")
         )
-        base = conns.select("conn_id", "next_rec")
         pieces = (
             frame_pieces(chunks.unionByName(seeds))
-            .join(base, "conn_id", "left")
+            .join(conns.select("conn_id", "next_rec"), "conn_id", "left")
             .withColumn("rec_no", F.col("rec_no") + F.coalesce("next_rec", F.lit(0)))
             .drop("next_rec")
             .persist()
         )
         try:
-            # A replay applies connections one after the other: once a later
-            # one has sent bytes, every earlier one is closed and its
-            # unterminated last piece is a record (if not empty).  Without a
-            # replay, every connection stays open until the flush.
-            first, last = chunks.select(F.min("conn_id"), F.max("conn_id")).first()
-            newest = payload.get("newest")
-            if self.replay:
-                if None not in (first, newest) and first < newest:
-                    raise ValueError(f"connection {first} continues after connection {newest} was applied")
-                newest = max((v for v in (last, newest) if v is not None), default=None)
-            tails = pieces.filter(~F.col("closed")).select(
+            tails = pieces.where("NOT closed").select(
                 "conn_id", F.col("rec_no").alias("next_rec"), F.col("record_bytes").alias("tail")
             )
-            untouched = conns.join(touched, "conn_id", "left_anti")
-            open_now = untouched.unionByName(tails)
+            open_now = conns.join(reached, "conn_id", "left_anti").unionByName(tails.join(reached, "conn_id"))
+            # In a replay, an earlier connection's last piece is a record (if
+            # not empty).  Otherwise every connection stays open until the flush.
             limit = F.lit(newest if newest is not None else -(2**63)).cast("bigint")
             finished = open_now.filter((F.col("conn_id") < limit) & (F.octet_length("tail") > 0)).select(
                 "conn_id", F.col("next_rec").alias("rec_no"), F.col("tail").alias("record_bytes"), F.lit(True).alias("closed")
             )
             closed = as_records(pieces.filter("closed").unionByName(finished))
             closed.select("conn_id", "rec_no", "record").write.mode("overwrite").parquet(self._path("records", tag))
-            conn_path = self._path("conns", tag)
-            open_now.filter(F.col("conn_id") >= limit).write.mode("overwrite").parquet(conn_path)
-            bag_path = payload["bag"]
-            if self.replay:
-                bag_path = self._replay(self.spark.read.parquet(self._path("records", tag)), payload["bag"], tag)
-            self.log.commit(batch_id, {"conns": conn_path, "bag": bag_path, "flushed": False, "newest": newest})
+            path = self._path("conns", tag)
+            open_now.filter(F.col("conn_id") >= limit).write.mode("overwrite").parquet(path)
+            return path
         finally:
             pieces.unpersist()
 
-    def _replay(self, records: DataFrame, bag_path: str | None, tag: str) -> str:
+    def _replay(self, records: DataFrame, bag_runs: list, tag: str) -> list:
         parsed = parse_records(records, self.fields, self.separator).persist()
         reject_records(parsed).select("conn_id", "rec_no", "record", "reason").write.mode("overwrite").parquet(
             self._path("quarantine", tag)
@@ -148,9 +192,8 @@ class FeedJob:
         changes = decode_records(parsed).select(
             *ORDER, "kind", F.col("weight").cast("bigint").alias("weight"), "name", "score"
         )
-        bag = self._read(bag_path, BAG_STATE)
         names = changes.select("name").distinct()
-        seeds = bag.join(names, "name", "left_semi").select(
+        seeds = net_copies(self.bags.changes(bag_runs).join(names, "name", "left_semi")).select(
             F.lit(SEED_CONN).cast("bigint").alias("conn_id"),
             F.lit(0).cast("bigint").alias("rec_no"),
             F.lit("+I").alias("kind"),
@@ -168,11 +211,8 @@ class FeedJob:
             ).select(*ORDER, "kind", "name", "score").write.mode("overwrite").parquet(self._path("orphans", tag))
             trace = retract_stream(group_changes(replayed, "name", "score", POS), "name", ORDER)
             trace.filter(F.col("conn_id") != SEED_CONN).write.mode("overwrite").parquet(self._path("trace", tag))
-            untouched = bag.join(names, "name", "left_anti")
-            new_bag = untouched.unionByName(final_bag(replayed, ["name", "score"], POS))
-            path = self._path("bag", tag)
-            new_bag.write.mode("overwrite").parquet(path)
-            return path
+            moved = replayed.filter(F.col("conn_id") != SEED_CONN).withColumn("copies", F.col("effective").cast("bigint"))
+            return self.bags.append(net_copies(moved), bag_runs, tag)
         finally:
             replayed.unpersist()
             parsed.unpersist()
@@ -189,17 +229,20 @@ class FeedJob:
         latest = self.log.latest()
         if latest is None or latest[1].get("flushed"):
             return
-        _, payload = latest
+        payload = latest[1]
+        if not self._read(payload["waiting"], WAITING).isEmpty():
+            # Chunks before the waiting ones were lost: go on without them.
+            payload = self._apply(self.spark.createDataFrame([], WAITING), payload, "batch_id=late", complete=True)
         tag = "batch_id=final"
         conns = self._read(payload["conns"], CONN_STATE)
         last = conns.filter(F.octet_length("tail") > 0).select(
             "conn_id", F.col("next_rec").alias("rec_no"), F.col("tail").cast("string").alias("record")
         )
         last.write.mode("overwrite").parquet(self._path("records", tag))
-        bag_path = payload["bag"]
+        bag = payload["bag"]
         if self.replay:
-            bag_path = self._replay(self.spark.read.parquet(self._path("records", tag)), payload["bag"], tag)
-        self.log.commit(FLUSH_ID, {"conns": payload["conns"], "bag": bag_path, "flushed": True})
+            bag = self._replay(self.spark.read.parquet(self._path("records", tag)), bag, tag)
+        self.log.commit(FLUSH_ID, {**payload, "bag": bag, "flushed": True})
 
     def _all(self, kind: str) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.folder, kind)).drop("batch_id")
@@ -218,4 +261,4 @@ class FeedJob:
 
     def bag(self) -> DataFrame:
         """The current bag of rows with their copies."""
-        return self._read(self._payload()["bag"], BAG_STATE).filter(F.col("copies") > 0)
+        return self.bags.read(self._payload()["bag"])

@@ -7,11 +7,10 @@ and merged into the stored replica:
 * the state holds, per key, the winning change *including tombstones* with
   their log position, so an event delivered again later, or older than the
   key's last applied change, can never bring back or alter a row;
-* each batch writes only its own winning changes, into a folder named for the
-  batch, and readers take the last change per key over all folders, which
-  gives the same rows in whatever order changes arrive; from time to time a
-  batch merges the earlier folders into its own;
-* a commit row written last records the folders that make up the state, plus
+* each batch writes only its own winning changes, as one run of a leveled state
+  (see :mod:`tidemark.streaming.levels`), and readers take the last change per
+  key over all runs, which gives the same rows in whatever order changes arrive;
+* a commit row written last records the runs that make up the state, plus
   the next offset to read per topic partition; a batch already committed is
   skipped when the stream replays it.
 
@@ -31,13 +30,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
 from tidemark.operators.replica import latest_per_key, live_rows
 from tidemark.streaming.commits import CommitLog
+from tidemark.streaming.levels import LeveledRuns
 from tidemark.streaming.runner import run_available
 
 
-#: Folders of winning changes that readers combine before a batch merges them.
-MERGE_AFTER = 32
-
-
 @dataclass(frozen=True)
 class GroupedSums:
     """An aggregate of live rows: per ``group``, the row count and sums of expressions."""
@@ -120,7 +116,7 @@ class ReplicaSync:
         self.columns = [name for name, _ in spec.output_columns()]
         if view is not None:
             self.view_store = BucketedVersions(spark, os.path.join(folder, "view"), view.group, buckets, may_empty=True)
-        self._schema = None
+        self._store = None
 
     def _payload(self) -> dict:
         latest = self.log.latest()
@@ -132,10 +128,13 @@ class ReplicaSync:
         empty = self.spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
         return change_frame(valid_events(parse_envelopes(empty, self.enveloped_dbs)), self.spec)
 
-    def state_schema(self):
-        if self._schema is None:
-            self._schema = self._empty_changes().schema
-        return self._schema
+    def _winners(self) -> LeveledRuns:
+        """The stored winning changes of all batches."""
+        if self._store is None:
+            schema = self._empty_changes().schema
+            latest = lambda changes: latest_per_key(changes, self.spec.key)
+            self._store = LeveledRuns(self.spark, os.path.join(self.folder, "state"), schema, latest)
+        return self._store
 
     # -- one micro-batch ---------------------------------------------------
 
@@ -161,12 +160,8 @@ class ReplicaSync:
         key = self.spec.key
         batch_latest = latest_per_key(change_frame(valid_events(env), self.spec), key).persist()
         try:
-            applied = self._applied(payload["state"])
-            merge = len(payload["state"]) >= MERGE_AFTER
-            target = os.path.join(self.folder, "state", tag)
-            rows = latest_per_key(applied.unionByName(batch_latest), key) if merge else batch_latest
-            rows.write.mode("overwrite").parquet(target)
-            state = [target] if merge else [*payload["state"], target]
+            applied = self._winners().changes(payload["state"])
+            state = self._winners().append(batch_latest, payload["state"], tag)
             view_manifest = payload.get("view", {})
             if self.view is not None and not batch_latest.isEmpty():
                 view_manifest = self._update_view(applied, batch_latest, view_manifest, tag)
@@ -213,13 +208,7 @@ class ReplicaSync:
 
     def state(self) -> DataFrame:
         """The stored winning change per key, tombstones included."""
-        return latest_per_key(self._applied(self._payload()["state"]), self.spec.key)
-
-    def _applied(self, folders: list[str]) -> DataFrame:
-        """Winning changes of single batches, as written to ``folders``."""
-        if not folders:
-            return self.spark.createDataFrame([], self.state_schema())
-        return self.spark.read.schema(self.state_schema()).parquet(*folders)
+        return self._winners().read(self._payload()["state"])
 
     def replica(self) -> DataFrame:
         """The current table: live rows only."""
