@@ -171,3 +171,10 @@ def test_item_after_many_repeats_of_its_first_words(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
     assert [tuple(r) for r in contaminated(docs, bench).collect()] == [(1, 5, 1.0)]
+
+
+def test_items_without_id_are_found_like_others(spark):
+    text = invented_text(random.Random(12), 30)
+    bench = spark.createDataFrame([(None, text), (4, None), (5, "other words entirely")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before {text} after"), (2, "clean")], "doc_id long, text string")
+    assert [tuple(r) for r in contaminated(docs, bench).collect()] == [(1, None, 1.0)]

@@ -71,3 +71,13 @@ def test_toxicity_job(spark):
     assert np.mean([(found[i] >= 0.5) == (i % 4 == 0) for i in range(900, 1200)]) >= 0.95
     none = score_toxicity(docs, toxicity_model(docs, labels.where("toxic = 0"))).agg({"score": "max"}).first()[0]
     assert none < 0.01
+
+
+def test_toxicity_scores_are_numbers_whatever_is_confirmed(spark):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, toxic_text(rng, i % 2 == 0)) for i in range(40)], "doc_id long, text string")
+    labelled = lambda ids, toxic: spark.createDataFrame([(i, toxic) for i in ids], "doc_id long, toxic int")
+    elsewhere, everything = labelled(range(900, 940), 1), labelled(range(40), 1)
+    for labels, wanted in ((elsewhere, 0), (everything, 1)):
+        scores = [r.score for r in score_toxicity(docs, toxicity_model(docs, labels)).collect()]
+        assert len(scores) == 40 and all(abs(x - wanted) < 1e-9 for x in scores)

@@ -131,3 +131,9 @@ def test_every_shard_has_the_mixture(spark):
     for source, n in Counter(s for _, s, _ in rows).items():
         assert all(abs(mixture[source, k] - n / 7) <= 1.5 for k in range(7))
     assert interleave(spark, docs.limit(0)).count() == 0
+
+
+def test_many_small_sources_are_spread_over_the_order(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "concat('s', id) AS source")
+    shards = Counter(r.shard for r in interleave(spark, docs, shards=6).where("doc_id < 300").collect())
+    assert all(25 <= shards[k] <= 75 for k in range(6))

@@ -9,7 +9,8 @@ feed and carriage return.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -77,6 +78,26 @@ def slices(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> I
         start = stop
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def returning_memory(task: Task) -> Task:
+    """``task`` over Arrow batches, giving the memory it needed back to the system at its end.
+
+    Spark keeps Python workers for later tasks, and the C library and Arrow keep
+    what is freed; over several steps that adds up beside the executor's heap.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every input bit affects every output bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -45,7 +45,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_S
 
     ``score`` is the best local alignment of the item within the document: 1 for
     a whole copy, less half a word's share for every word changed or added.
-    Items and documents without words match nothing.  Items are taken in blocks
+    Items and documents without words match nothing; an item without id is found
+    like others and has a null item_id.  Items are taken in blocks
     of :data:`BLOCK_ITEMS`, with two passes over the documents for each block,
     so neither the driver nor a task holds more than one block.
     """
@@ -68,7 +69,7 @@ def _search(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
         runs += np.split(hashes, offsets[1:-1])
     sizes = np.array([len(x) for x in runs], np.int64)
     known = np.unique(np.concatenate(runs)) if runs else np.empty(0, np.uint64)
-    item_ids = items["item_id"].to_numpy()
+    item_ids = items["item_id"].combine_chunks()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(known), np.int64)
@@ -125,7 +126,7 @@ def _search(docs: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
                 score = align(own, rows[:, 0], begin, end, [texts[i] for i in rows[:, 1]])
                 hit = score >= min_score
                 ids = doc_ids.take(pa.array(rows[hit, 0] + part.start))
-                columns = [ids, pa.array(item_ids[rows[hit, 1]]), pa.array(score[hit])]
+                columns = [ids, item_ids.take(pa.array(rows[hit, 1])), pa.array(score[hit])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "score"])
 
     return docs.mapInArrow(search, "doc_id bigint, item_id bigint, score double")

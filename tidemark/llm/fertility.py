@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import BYTE_CLASS, SPACE, mixed, shingles, slices, words
+from tidemark.llm.buffers import BYTE_CLASS, SPACE, mixed, returning_memory, shingles, slices, words
 from tidemark.llm.tables import appended, stored, with_columns
 from tidemark.llm.tokens import sentencepiece_model, sentencepiece_tokens, vocabulary
 from tidemark.sources.tables import read_table
@@ -114,7 +114,7 @@ def text_measures(docs: DataFrame, model: str, text_col: str = "text") -> DataFr
                 yield with_columns(rest.slice(part.start, texts), {n: pa.array(np.asarray(x)) for n, x in named})
 
     kept = appended(docs.drop(text_col).schema, _ADDED)
-    return docs.mapInArrow(measure, kept)
+    return docs.mapInArrow(returning_memory(measure), kept)
 
 
 def _peer_groups(lengths: tuple[int, ...]) -> Column:

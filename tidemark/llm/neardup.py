@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import mixed, ragged, shingles, slices, words
+from tidemark.llm.buffers import mixed, ragged, returning_memory, shingles, slices, words
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import likely_among, stored
 from tidemark.sources.tables import read_table
@@ -94,7 +94,8 @@ def signatures(docs: DataFrame, bands: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     source = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
-    return source.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
+    return source.mapInArrow(returning_memory(sign), schema)
 
 
 def spanning_links(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> list[tuple[int, int]]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.buffers import slices, units
+from tidemark.llm.buffers import returning_memory, slices, units
 from tidemark.llm.tables import appended, stored
 from tidemark.llm.tokens import bpe_tokens, vocabulary
 from tidemark.sources.tables import read_table
@@ -61,7 +61,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
     source = docs.select(F.col("doc_id").cast("bigint"), F.col("text"))
-    return source.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return source.mapInArrow(returning_memory(cut), "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, block_pieces: int = BLOCK_PIECES) -> DataFrame:
@@ -89,11 +89,13 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, block_pieces: int = B
         return rows.assign(sequence_id=sequence, offset=offset)[schema.names]
 
     block_capacity = 1 << 32
+    # a fixed number of partitions, as Spark would join these few bytes of long work into one task
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))
     return (
         pieces.withColumn("_block", block)
         .select(dealt.names)
-        .repartition(blocks, "_block")
+        .repartition(min(blocks, tasks), "_block")
         .groupBy("_block")
         .applyInPandas(pack_block, schema)
     )

@@ -50,7 +50,9 @@ def interleave(
     rows = docs.withColumns({"_stratum": stratum, "_key": F.xxhash64(F.lit(seed), F.col(id_col))})
     rows = rows.withColumn("_bucket", F.pmod("_key", F.lit(buckets)))
     ranked = _numbered(rows, ["_stratum"], "_bucket", ["_key", id_col])
-    ranked = ranked.withColumn("_part", (F.col("_rank") + 0.5) / F.col("_size"))
+    # each source starts at a point of its own, else all sources of one row would share a place
+    start = F.pmod(F.xxhash64(F.lit(seed), "_stratum"), F.lit(1 << 30)) / F.lit(1 << 30)
+    ranked = ranked.withColumn("_part", (F.col("_rank") + start) / F.col("_size"))
     ranked = ranked.withColumn("_bucket", F.floor(F.col("_part") * buckets)).drop("_rank", "_size")
     ranked = stored(spark, ranked, "interleaved-rows")
     placed = _numbered(ranked, [], "_bucket", ["_part", "_stratum", "_key", id_col])

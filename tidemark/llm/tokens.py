@@ -1,13 +1,14 @@
 """Token ids of texts, looked up piece by piece.
 
-A tokenizer sees each distinct piece once per Python worker; texts are then put
-together from the remembered ids with array operations.  That is exact where
-tokens never cross the borders between pieces.
+A tokenizer sees each distinct piece once per task, or again after the table of
+known pieces was full; texts are then put together from the remembered ids with
+array operations.  That is exact where tokens never cross the borders between
+pieces.  The table is the task's own, as Python workers outlive their tasks and
+later tasks need the memory.
 """
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Callable, Sequence
 
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer
 
 from tidemark.llm.buffers import Pieces, Slice, ragged
 
-#: A worker forgets its pieces when it knows more than this many.
-REMEMBERED = 1_500_000
+#: A task forgets its pieces when it knows more than this many.
+REMEMBERED = 250_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -68,21 +69,18 @@ class PieceTokens:
         return self.pool[ragged(self.first[place], count)], ends[pieces.offsets]
 
 
-@functools.cache
 def bpe_tokens(path: str) -> PieceTokens:
-    """Piece ids by a ``tokenizers`` file, remembered as long as the worker lives."""
+    """Piece ids by a ``tokenizers`` file."""
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return PieceTokens(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
-@functools.cache
 def sentencepiece_model(path: str) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
-@functools.cache
 def sentencepiece_tokens(path: str) -> PieceTokens:
-    """Piece ids by a ``sentencepiece`` model, remembered as long as the worker lives."""
+    """Piece ids by a ``sentencepiece`` model."""
     model = sentencepiece_model(path)
     return PieceTokens(lambda texts: model.encode(texts, num_threads=1))

@@ -82,8 +82,19 @@ def fit_positive_unlabelled(values: np.ndarray, toxic: np.ndarray, prior: float)
     return np.append(weights[:-1] / spread, weights[-1])
 
 
+def constant_model(share: float) -> np.ndarray:
+    """Weights with which every text scores ``share``."""
+    share = np.clip(share, 1e-13, 1 - 1e-13)
+    return np.append(np.zeros(FEATURES), np.log(share / (1 - share)))
+
+
 def train(texts: pa.Array, toxic: np.ndarray, prior: float) -> np.ndarray:
-    """Weights of all features and the bias at the end, from sample texts of which ``toxic`` are confirmed."""
+    """Weights of all features and the bias at the end, from sample texts of which ``toxic`` are confirmed.
+
+    Without confirmed texts every text will score 0, and where all are confirmed, ``prior``.
+    """
+    if toxic.all() or not toxic.any():
+        return constant_model(prior if toxic.any() else 0)
     rows, columns, lengths = [], [], []
     for start, _, features, text, words in word_features(texts):
         rows.append(text + start)
@@ -132,7 +143,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOC
     confirmed = known.where("toxic = 1").select("doc_id").distinct()
     labelled, prior, toxic = known.agg(F.count("*"), F.avg(F.col("toxic").cast("double")), F.sum("toxic")).first()
     if not toxic:
-        return np.append(np.zeros(FEATURES), -30.0)
+        return constant_model(0)
     some = confirmed.where(F.rand(0) < limit / toxic) if toxic > limit else confirmed
     marked = docs.join(F.broadcast(some.withColumn("confirmed", F.lit(True))), "doc_id", "left")
     marked = marked.where(F.col("confirmed") | spread_sample(docs.count(), limit))
@@ -144,7 +155,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOC
 
     sample = marked.select("doc_id", "text", F.coalesce("confirmed", F.lit(False)).alias("toxic"))
     found = sample.groupBy().applyInPandas(fit, "weights binary").first()
-    return np.frombuffer(found["weights"]) if found else np.append(np.zeros(FEATURES), -30.0)
+    return np.frombuffer(found["weights"]) if found else constant_model(0)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
