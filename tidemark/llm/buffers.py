@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 
 #: Texts are worked on in slices of this many bytes, which bounds the memory of
 #: the numpy arrays.  A longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 SPACE, LETTER, DIGIT, MARK, JOINER = range(5)
 
