@@ -27,6 +27,11 @@ def floor_to(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def utc_day_of_millis(ms: Column) -> Column:
     """The UTC calendar day of epoch milliseconds ``ms``."""
     return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))

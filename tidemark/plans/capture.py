@@ -43,7 +43,8 @@ from tidemark.plans.catalog import (
 from tidemark.session import job_dir
 from tidemark.sinks.tables import quarantine, result_table
 from tidemark.sources.bus import archive_records
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, stream_table
+from tidemark.streaming.recent_events import RecentEvents
 
 # Topics carrying plain text lines rather than change events.
 PEOPLE_TOPIC = "people_csv"
@@ -201,6 +202,13 @@ def redelivered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.filter(F.col("deliveries") >= 2)
 
 
+def deduplicated_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change topics' records without redelivered events, read and passed on as a stream."""
+    job = RecentEvents(spark, job_dir(spark, "recent-events"), ENVELOPED_DATABASES, TABLE_KEYS)
+    job.run(stream_table(spark, data_dir, "change_topic").where(~F.col("topic").isin(*PLAIN_TOPICS)))
+    return job.passed()
+
+
 def unique_events_keyed(events: DataFrame) -> DataFrame:
     """Events with ``key_value``, the primary key of their image as text."""
     return events.withColumn("key_value", row_key(TABLE_KEYS))

@@ -244,10 +244,13 @@ def write_population_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_population_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a headerless population CSV folder with the declared schema."""
-    lines = spark.read.option("lineSep", "\n").text(folder).select(F.col("value").alias("line"))
-    parsed = parse_population_lines(lines.withColumn("seq", F.lit(None).cast("bigint")).withColumn("file_name", F.input_file_name()))
-    return valid_rows(parsed).select("city", "state", "update_year", "population_diff")
+    """Read a headerless population CSV folder with the declared schema.
+
+    A quoted field may hold line breaks, so a file is read as a whole by one task.
+    """
+    schema = "city string, state string, update_year int, population_diff int"
+    rows = spark.read.schema(schema).options(multiLine=True, lineSep="\n", quote='"', escape='"').csv(folder)
+    return rows.withColumns({c: F.coalesce(c, F.lit("")) for c in ("city", "state")})
 
 
 def population_csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +260,6 @@ def population_csv_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_population_csv(spark, folder)
 
 
-
 # SQL statement of the repeated-lines report over the population_csv table, used as a test oracle.
 REPEATED_POPULATION_LINES_SQL = """
 SELECT line, COUNT(*) AS copies, MIN(seq) AS first_seq

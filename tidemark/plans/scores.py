@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_day
 from tidemark.operators.changelog import (
     decode_records,
     final_bag,
@@ -81,7 +82,7 @@ def records_ready_by_day(chunks: DataFrame) -> DataFrame:
     sizes = chunks.select(
         "conn_id",
         "chunk_no",
-        F.to_date("received_at").alias("day"),
+        utc_day(F.col("received_at")).alias("day"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))).alias("records"),
     )
     firsts = sizes.groupBy("conn_id", "day").agg(F.min("chunk_no").alias("first"))
@@ -183,7 +184,7 @@ def score_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.run(stream_table(spark, data_dir, "feed_chunks"))
     feed.flush()
     chunks = read_table(spark, data_dir, "feed_chunks")
-    last_day = chunks.agg(F.to_date(F.max("received_at"))).first()[0]
+    last_day = chunks.agg(utc_day(F.max("received_at"))).first()[0]
     done = F.filter("ready", lambda x: x["upto"] > F.col("rec_no"))
     changes = (
         decode_records(parse_records(feed.records(), FIELDS, "|"))

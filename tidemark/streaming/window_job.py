@@ -93,7 +93,7 @@ class WindowJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         done, payload = self.log.resume_point(batch_id)
-        payload = payload or {"w_max_us": None, "state": None}
+        payload = payload or {"w_max_us": None, "last_seq": None, "state": None}
         if payload.get("flushed"):
             raise RuntimeError("the input was flushed as complete; new lines cannot be applied")
         if done:
@@ -106,6 +106,11 @@ class WindowJob:
 
     def _process(self, parsed: DataFrame, batch_id: int, payload: dict) -> None:
         tag = f"batch_id={batch_id}"
+        # Lateness follows the order of arrival, so lines can't be put in afterwards.
+        first_seq, last_seq = parsed.select(F.min("seq"), F.max("seq")).first()
+        if None not in (first_seq, payload["last_seq"]) and first_seq < payload["last_seq"]:
+            raise ValueError(f"line {first_seq} arrives after line {payload['last_seq']} was applied")
+        last_seq = payload["last_seq"] if last_seq is None else last_seq
         parsed.filter(~F.col("valid")).select(*self.raw_columns).write.mode("overwrite").parquet(
             os.path.join(self.quarantine, tag)
         )
@@ -152,7 +157,7 @@ class WindowJob:
         products.filter(~F.col("_closed")).drop("_closed").write.mode("overwrite").parquet(
             os.path.join(version, "products")
         )
-        self.log.commit(batch_id, {"w_max_us": w_max_us, "state": version})
+        self.log.commit(batch_id, {"w_max_us": w_max_us, "last_seq": last_seq, "state": version})
 
     # -- running -----------------------------------------------------------
 
