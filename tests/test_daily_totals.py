@@ -6,8 +6,11 @@ from datetime import date, datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import bruteforce as bf
 from tidemark.plans import scores
+from tidemark.streaming.levels import LeveledRuns
 from tidemark.streaming.totals_job import DailyTotals
 
 
@@ -49,3 +52,30 @@ def test_a_repeated_day_is_skipped_and_blocks_join_up(spark, folder):
     assert found(job.changed_totals()) == [
         (date(2026, 3, 1), "a", 5), (date(2026, 3, 1), "b", 0), (date(2026, 3, 2), "b", None)
     ]
+
+
+def test_merged_days_give_the_same_totals(spark, folder):
+    rng = random.Random(4)
+    schema = "conn_id long, rec_no long, weight int, name string, score int"
+    rows = [(c, r, rng.choice([1, -1]), rng.choice("ab"), rng.randrange(2)) for c in range(3) for r in range(16)]
+    results = []
+    for fanout in (2, 99):
+        job = DailyTotals(spark, os.path.join(folder, f"fanout-{fanout}"), block_size=8)
+        job.blocks.fanout = job.newest.fanout = fanout
+        for day in range(5):
+            own = [x for x in rows if min(4, x[0] + x[1] // 4) == day]
+            job.process(spark.createDataFrame(sorted(own), schema), date(2026, 3, 1 + day))
+        results.append(found(job.changed_totals()))
+        assert len(job.log.latest()[1]["blocks"]) == (5 if fanout == 99 else 2)
+    assert results[0] == results[1] and results[0]
+
+
+def test_leveled_runs_rewrite_a_row_once_a_level(spark, folder):
+    added = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    store = LeveledRuns(spark, folder, "k int, n long", added, fanout=3)
+    runs, levels = [], []
+    for step in range(9):
+        runs = store.append(spark.createDataFrame([(0, 1), (step, 1)], "k int, n long").transform(added), runs, str(step))
+        levels.append([level for _, level in runs])
+    assert levels == [[0], [0, 0], [1], [1, 0], [1, 0, 0], [1, 1], [1, 1, 0], [1, 1, 0, 0], [2]]
+    assert {r.k: r.n for r in store.read(runs).collect()} == {0: 10} | dict.fromkeys(range(1, 9), 1)
