@@ -197,3 +197,28 @@ def user_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("orders", "amount", "last_ts"), "batch").alias("_t")
     )
     return latest.select("user_id", "_t.orders", "_t.amount", "_t.last_ts")
+
+
+def user_order_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's orders in sessions that end after ``gap_minutes`` without an order.
+
+    Orders within one stretch of that length always share a session, so they are
+    added up first; only those sums, a few for each user and day, are then joined
+    to sessions in order of time.
+    """
+    gap = gap_minutes * 60
+    stretches = order_rows(spark, data_dir).groupBy("user_id", floor_to(F.col("ts"), gap).alias("stretch")).agg(
+        F.min("ts").alias("first"),
+        F.max("ts").alias("last"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("amount").cast("bigint")).alias("amount"),
+    )
+    by_time = Window.partitionBy("user_id").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    opened = F.when(pause.isNull() | (pause > gap * 1_000_000), F.col("first"))
+    sessions = stretches.withColumn("opened", opened).withColumn(
+        "session_start", F.last("opened", ignorenulls=True).over(by_time)
+    )
+    return sessions.groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("orders").alias("orders"), F.sum("amount").alias("amount")
+    )

@@ -38,6 +38,10 @@ def orders_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica(table_changes(spark, data_dir, ORDERS), "order_number", ORDER_COLUMNS)
 
 
+def stock_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replica(table_changes(spark, data_dir, PRODUCTS_ON_HAND), "product_id", ["product_id", "quantity"])
+
+
 def products_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica(product_scan_frame(spark, data_dir), "id", PRODUCT_COLUMNS)
 
@@ -126,8 +130,7 @@ def product_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_on_hand_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock per product; the aggregation combines the hot key map-side."""
-    rows = replica(table_changes(spark, data_dir, PRODUCTS_ON_HAND), "product_id", ["product_id", "quantity"])
-    return result_table(spark, rows, "stock-replica")
+    return result_table(spark, stock_now(spark, data_dir), "stock-replica")
 
 
 def customers_as_of(spark: SparkSession, data_dir: str, as_of: str = "2026-03-05 12:00:00") -> DataFrame:
