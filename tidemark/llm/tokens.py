@@ -4,13 +4,15 @@ A tokenizer sees each distinct piece once per task, or again after the table of
 known pieces was full; texts are then put together from the remembered ids with
 array operations.  That is exact where tokens never cross the borders between
 pieces.  The table is the task's own, as Python workers outlive their tasks and
-later tasks need the memory.
+later tasks need the memory.  The tokenizer itself stays loaded: the library
+keeps some memory of each one for good, which would add up over many tasks.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import sentencepiece
@@ -69,10 +71,22 @@ class PieceTokens:
         return self.pool[ragged(self.first[place], count)], ends[pieces.offsets]
 
 
-def bpe_tokens(path: str) -> PieceTokens:
-    """Piece ids by a ``tokenizers`` file."""
+@lru_cache
+def bpe_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a ``tokenizers`` file, loaded once per process.
+
+    It works in the calling thread alone: Spark already runs a task on every
+    core, and each further thread would hold memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def bpe_tokens(path: str) -> PieceTokens:
+    """Piece ids by a ``tokenizers`` file."""
+    tokenizer = bpe_tokenizer(path)
     return PieceTokens(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
