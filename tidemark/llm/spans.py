@@ -3,6 +3,9 @@
 Spark can extract all matches of a pattern but not say where they stand.  The
 text between matches can be had by splitting at the same pattern, and the
 lengths of the pieces, added up in turn, give every position.
+
+Adding to an array copies it, so long lists of hits are worked on in blocks: the
+work grows with the number of hits, not with its square.
 """
 
 from __future__ import annotations
@@ -15,10 +18,27 @@ from pyspark.sql import functions as F
 #: ``rank`` orders kinds that begin at the same place.
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
+#: Hits worked on together.
+BLOCK = 256
+
 #: Characters before a match that its score can look at.
 CONTEXT_CHARS = 40
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed a single time however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements; an empty one gives one empty block."""
+    def cut(whole: Column) -> Column:
+        last = F.greatest(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int"))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(whole, i * BLOCK + 1, BLOCK))
+
+    return once(items, cut)
+
+
 def spans(
     text: Column, pattern: str, kind: str, rank: int, score: Callable[[Column, Column], Column], needs: str = ""
 ) -> Column:
@@ -48,8 +68,14 @@ def spans(
         found = F.concat(state["found"], scored).cast(SPANS)
         return F.when(piece["hit"].isNull(), state).otherwise(F.struct(end.alias("at"), found.alias("found")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    found = F.aggregate(pieces, start, step, lambda state: state["found"])
+    def block(state: Column, some: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("found"))
+        return once(F.aggregate(some, start, step), lambda end: F.struct(
+            end["at"].alias("at"), F.concat(state["found"], F.array(end["found"])).cast(f"array<{SPANS}>").alias("found")
+        ))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("found"))
+    found = F.aggregate(in_blocks(pieces), start, block, lambda state: F.flatten(state["found"]))
     return F.when(text.rlike(needs), found).otherwise(F.array().cast(SPANS)) if needs else found
 
 
@@ -61,10 +87,16 @@ def joined(found: Column) -> Column:
 
 
 def apart_from(found: Column, others: Column) -> Column:
-    """The spans of ``found`` that overlap none of ``others``."""
-    return F.filter(
-        found, lambda x: ~F.exists(others, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-    )
+    """The spans of ``found``, which is in order and without overlaps, that overlap none of ``others``."""
+    def overlap(x: Column, y: Column) -> Column:
+        return (x["start"] < y["end"]) & (y["start"] < x["end"])
+
+    def apart(some: Column) -> Column:
+        extent = F.struct(F.get(some, F.lit(0))["start"].alias("start"), F.get(some, F.size(some) - 1)["end"].alias("end"))
+        near = once(extent, lambda whole: F.filter(others, lambda y: overlap(whole, y)))
+        return once(near, lambda these: F.filter(some, lambda x: ~F.exists(these, lambda y: overlap(x, y))))
+
+    return F.flatten(F.transform(in_blocks(found), apart))
 
 
 def count_of(found: Column, kind: str) -> Column:
