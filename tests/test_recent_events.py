@@ -1,12 +1,15 @@
 """Redelivered change events, window input out of order, and CSV fields that span lines."""
 
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
 from tidemark.plans import capture, orders, population
+from tidemark.plans.catalog import CUSTOMERS
 from tidemark.streaming.recent_events import RecentEvents
+from tidemark.streaming.replica_sync import ReplicaSync
 from tidemark.streaming.window_job import WindowJob
 
 BUS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
@@ -59,3 +62,15 @@ def test_csv_fields_keep_line_breaks(spark, folder):
     population.write_population_csv(spark.createDataFrame(rows, "city string, state string, update_year int, population_diff int"), f"{folder}/t")
     found = population.read_population_csv(spark, f"{folder}/t").collect()
     assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
+
+
+def test_a_replica_keeps_only_undecodable_texts_while_it_works(spark, folder):
+    tombstone = ("srv.shop.customers", 0, 9, START, None, None)
+    records = spark.createDataFrame([delivery(7, 7, 0), delivery(8, 8, 0, op="x"), tombstone], BUS)
+    job = ReplicaSync(spark, folder, replace(CUSTOMERS, topic="srv.shop.customers"), ["shop"])
+    held = {r.offset: r.value for r in job._decoded(records).collect()}
+    assert held == {7: None, 8: records.where("offset = 8").first().value, 9: None}
+    job.process(records, 0)
+    assert [r.id for r in job.replica().collect()] == [1]
+    assert [r.offset for r in spark.read.parquet(f"{folder}/quarantine").collect()] == [8]
+    assert job.saved_offsets() == {0: 10}

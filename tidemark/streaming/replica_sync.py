@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, valid_events
+from tidemark.operators.cdc import CapturedTable, change_frame, parse_envelopes, parse_values, valid_events
 from tidemark.operators.replica import latest_per_key, live_rows
 from tidemark.streaming.commits import CommitLog
 from tidemark.streaming.levels import LeveledRuns
@@ -144,16 +144,28 @@ class ReplicaSync:
         if done:
             return
         payload = payload or NOTHING_APPLIED
-        records = records.filter(F.col("topic") == self.spec.topic).persist()
+        env = self._decoded(records).persist()
         try:
-            self._apply(records, batch_id, payload)
+            self._apply(env, batch_id, payload)
         finally:
-            records.unpersist()
-
-    def _apply(self, records: DataFrame, batch_id: int, payload: dict) -> None:
+            env.unpersist()
+
+    def _decoded(self, records: DataFrame) -> DataFrame:
+        """What the job needs of each record of the table's topic, tombstones included.
+
+        The text of a record repeats the table's schema and is many times larger
+        than its event, so only undecodable records keep it.
+        """
+        env = parse_values(records.filter(F.col("topic") == self.spec.topic), self.enveloped_dbs)
+        undecodable = F.when(F.col("reason").isNotNull(), F.col("value"))
+        return env.select(
+            "topic", "partition", "offset", "file", "pos", "row", "source_ts_ms", "op", "before", "after", "reason",
+            undecodable.alias("value"),
+        )
+
+    def _apply(self, env: DataFrame, batch_id: int, payload: dict) -> None:
         tag = f"batch_id={batch_id}"
-        env = parse_envelopes(records, self.enveloped_dbs)
-        env.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason").write.mode(
+        env.filter(F.col("value").isNotNull()).select("topic", "partition", "offset", "value", "reason").write.mode(
             "overwrite"
         ).parquet(os.path.join(self.folder, "quarantine", tag))
 
@@ -166,7 +178,7 @@ class ReplicaSync:
             if self.view is not None and not batch_latest.isEmpty():
                 view_manifest = self._update_view(applied, batch_latest, view_manifest, tag)
             offsets = dict(payload["offsets"])
-            for r in records.groupBy("partition").agg(F.max("offset").alias("m")).collect():
+            for r in env.groupBy("partition").agg(F.max("offset").alias("m")).collect():
                 part = str(r["partition"])
                 offsets[part] = max(int(r["m"]) + 1, offsets.get(part, 0))
             self.log.commit(batch_id, {"state": state, "offsets": offsets, "view": view_manifest})
