@@ -1,6 +1,7 @@
 """Redelivered change events, window input out of order, and CSV fields that span lines."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -64,6 +65,17 @@ def test_csv_fields_keep_line_breaks(spark, folder):
     assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
 
 
+def test_compaction_sorts_texts_only_after_dealing_them_out(spark, folder):
+    # made-up records: an older one, the latest stored twice, a deleted key
+    row = lambda key, offset, value: ("t", 0, offset, START, key, value)
+    rows = [row("a", 1, "old"), row("a", 3, "new"), row("a", 3, "new"), row("b", 2, "x"), row("b", 4, None)]
+    spark.createDataFrame(rows, BUS).write.parquet(f"{folder}/change_topic.parquet")
+    kept = capture.compacted_topic_view(spark, folder)
+    assert [tuple(r) for r in kept.collect()] == [("t", "a", 0, 3, "new")]
+    plan = kept._jdf.queryExecution().sparkPlan().toString() + kept._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*SortAggregate", plan)
+
+
 def test_a_replica_keeps_only_undecodable_texts_while_it_works(spark, folder):
     tombstone = ("srv.shop.customers", 0, 9, START, None, None)
     records = spark.createDataFrame([delivery(7, 7, 0), delivery(8, 8, 0, op="x"), tombstone], BUS)
