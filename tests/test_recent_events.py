@@ -65,6 +65,14 @@ def test_csv_fields_keep_line_breaks(spark, folder):
     assert sorted(map(tuple, found), key=str) == sorted(rows, key=str)
 
 
+def test_copies_are_found_without_the_record_texts(spark, folder):
+    job = RecentEvents(spark, folder, ["shop"], {"customers": "id"})
+    records = spark.createDataFrame([delivery(2, 7, 1), delivery(1, 7, 0)], BUS)
+    first = job._first_deliveries(records)
+    assert not {"key", "value"} & set(first.columns)
+    assert [(r.offset, r.timestamp) for r in first.collect()] == [(1, START)]
+
+
 def test_compaction_sorts_texts_only_after_dealing_them_out(spark, folder):
     # made-up records: an older one, the latest stored twice, a deleted key
     row = lambda key, offset, value: ("t", 0, offset, START, key, value)

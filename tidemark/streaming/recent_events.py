@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import EVENT_IDENTITY, parse_envelopes, row_key, valid_events
+from tidemark.sources.bus import stored_records
 from tidemark.streaming.commits import CommitLog
 from tidemark.streaming.runner import run_available
 
+PLACE = ["topic", "partition", "offset"]
 RECORD = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
@@ -64,7 +66,8 @@ class RecentEvents:
             same = [F.col(f"f.{c}").eqNullSafe(F.col(f"k.{c}")) for c in EVENT_IDENTITY]
             soon = F.col("f.timestamp") <= F.col("k.first_time") + self.memory
             first = first.alias("f").join(seen, [*same, soon], "left_anti")
-        first.write.mode("overwrite").parquet(passed)
+        whole = stored_records(records, first.drop("timestamp"), PLACE)
+        whole.select(*EVENT_IDENTITY, *RECORD).write.mode("overwrite").parquet(passed)
         remembered = self.spark.read.schema(first.schema).parquet(passed).select(
             *EVENT_IDENTITY, F.col("timestamp").alias("first_time")
         )
@@ -77,9 +80,9 @@ class RecentEvents:
         self.log.commit(batch_id, {"recent": recent})
 
     def _first_deliveries(self, records: DataFrame) -> DataFrame:
-        """The earliest record of each event in ``records``, exactly as stored."""
+        """Bus time and place of the earliest record of each event in ``records``."""
         events = valid_events(parse_envelopes(records, self.enveloped_dbs)).withColumn("key_value", row_key(self.table_keys))
-        earliest = F.min_by(F.struct(*RECORD), F.struct("timestamp", "topic", "partition", "offset"))
+        earliest = F.min(F.struct("timestamp", *PLACE))
         return events.groupBy(*EVENT_IDENTITY).agg(earliest.alias("first")).select(*EVENT_IDENTITY, "first.*")
 
     def run(self, records: DataFrame) -> None:
