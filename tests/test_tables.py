@@ -260,3 +260,19 @@ def test_change_feed_export_in_log_order(spark, tables):
     events = [json.loads(line) for line in lines]
     assert [(e["file"], e["pos"], e["row"]) for e in events] == [p[:3] for p in positions]
     assert all(set(e) >= {"op", "db", "table", "before", "after", "ts_ms", "file", "pos", "row"} for e in events)
+
+
+def test_change_feed_export_is_read_back_in_order_without_new_ranges(spark, folder):
+    # Made-up events: one stored twice, one without a key, and a text that is no event.
+    def event(pos, image):
+        source = {"name": "srv", "db": "shop", "table": "customers", "file": "binlog.000001", "pos": pos, "row": 0, "ts_ms": 1}
+        return json.dumps({"payload": {"before": None, "after": image, "source": source, "op": "c"}})
+
+    values = [event(30, {"id": 7}), event(10, {"id": 7}), event(20, {"email": "x"}), event(10, {"id": 7}), "{", None]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
+    for db, want in (("shop", [(10, "7"), (20, None), (30, "7")]), ("other", [])):
+        rows = [(f"srv.{db}.customers", 0, i, None, None, value) for i, value in enumerate(values)]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, db, "change_topic.parquet"))
+        feed = capture.change_feed_export(spark, os.path.join(folder, db))
+        assert [(r["pos"], r["key_value"]) for r in feed.collect()] == want
+        assert "rangepartitioning" not in feed._jdf.queryExecution().toString()

change_feed_export: check and read each event once

Symptom: change_feed_export spent most of its time in the decoding stage, and read its finished table twice to return it in log order.
Evidence: the filter on the validity reason was pushed below the columns it is made of, so most fields of every event were worked out again inside the filter; the final orderBy read the table once to find ranges and once to sort.
Fix: the reason is attached as a parsed column, which filters stay above; the table keeps the number of each row's range, and rows are dealt out by it and sorted within it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1253 -> 883 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 9.55 GB, longest task 64 -> 45 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5557 -> 3810 s, shuffle 15.63 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 38.61 -> 48.00 GB, longest task 93 -> 55 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1201 -> 1030 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 9.55 GB, longest task 64 -> 44 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -29,6 +29,7 @@ from tidemark.operators.cdc import (
 )
 from tidemark.functions.timefmt import floor_to, utc_day_of_millis
 from tidemark.operators.asof import as_of_position
+from tidemark.operators.evaluate import with_parsed
 from tidemark.operators.ordered import neighbor_in_group
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans.catalog import (
@@ -442,7 +443,9 @@ def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of database ``shop`` as one JSON text line, written in log order."""
     # the topic's name says which records need no parsing
     records = bus(spark, data_dir).filter(topic_database(F.col("topic")) == "shop")
-    parsed = valid_events(parse_envelopes(records, ENVELOPED_DATABASES))
+    parsed = parse_envelopes(records, ENVELOPED_DATABASES).withColumnRenamed("reason", "_reason")
+    # a filter on a computed reason would work out most fields of each event again
+    parsed = valid_events(with_parsed(parsed, "reason", F.col("_reason")).drop("_reason"))
     events = unique_events(parsed.filter(F.col("db") == "shop"), TABLE_KEYS)
     head, line = change_line(
         F.col("op"), F.col("db"), F.col("table_name"), F.col("before"), F.col("after"), F.col("source_ts_ms"),
@@ -454,13 +457,16 @@ def change_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     log_order = ["file", "pos", "row", "table_name", "key_value"]
     # One range-partitioned sort feeds both outputs: consecutive positions go
     # to consecutive files of the text export and of the table.
-    ordered = rows.orderBy(*log_order).persist()
+    ordered = rows.orderBy(*log_order).withColumn("part", F.spark_partition_id()).persist()
     try:
         ordered.select("line").write.text(job_dir(spark, "change-feed-text"))
+        last_part = ordered.agg(F.max("part")).first()[0] or 0
         table = result_table(spark, ordered, "change-feed")
     finally:
         ordered.unpersist()
-    return table.orderBy(*log_order)
+    # Files are read back in any order.  The stored range of each row puts them in
+    # log order again; another orderBy would read the table twice to find new ranges.
+    return table.repartitionById(last_part + 1, "part").sortWithinPartitions(*log_order).drop("part")
 
 
 MISMATCH_TABLES = [CUSTOMERS, ORDERS, PRODUCTS_ON_HAND]
