@@ -21,6 +21,7 @@ from tidemark.operators.changelog import (
 )
 from tidemark.operators.framing import frame_records
 from tidemark.operators.ordered import exclusive_sums, sequence_positions
+from tidemark.streaming import feed_job
 from tidemark.streaming.feed_job import FeedJob
 
 FIELDS = [("name", "string"), ("score", "int")]
@@ -262,3 +263,23 @@ def test_running_sums_count_every_row_of_a_shared_position(spark):
     for block in (1, 4, 100):
         out = exclusive_sums(df, ["name"], ["pos"], {"v": F.col("v")}, block).filter("pos > 0")
         assert {r["pos"]: r["v_before"] for r in out.collect()} == {3: 23, 9: 24}
+
+
+def test_a_replay_looks_up_the_stored_bag_once(spark, folder, monkeypatch):
+    leaves = []
+
+    def replayed(changes, *args):
+        found = changes._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves.append({found.apply(i).nodeName().split(" ")[0] for i in range(found.size())})
+        return replay_bag(changes, *args)
+
+    monkeypatch.setattr(feed_job, "replay_bag", replayed)
+    job = FeedJob(spark, os.path.join(folder, "job"), FIELDS, "|", replay=True)
+    job.process(chunks_of(spark, {1: b"INSERT|a|1\nINSERT|a|1\nINSERT||2\nother\n"}, sizes=(99,)), 0)
+    job.process(chunks_of(spark, {2: b"DELETE|a|1\nDELETE|b|1\nDELETE||2\n"}, sizes=(99,)), 1)
+    assert leaves == [{"InMemoryRelation"}] * 2
+    assert sorted((r["conn_id"], r["rec_no"], r["is_add"], r["name"], r["total"]) for r in job.trace().collect()) == [
+        (1, 0, True, "a", 1), (1, 1, False, "a", 1), (1, 1, True, "a", 2), (1, 2, True, "", 2),
+        (2, 0, False, "a", 2), (2, 0, True, "a", 1), (2, 2, False, "", 2),
+    ]
+    assert [(r["name"], r["score"], r["copies"]) for r in job.bag().collect()] == [("a", 1, 1)]

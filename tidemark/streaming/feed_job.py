@@ -201,9 +201,12 @@ class FeedJob:
             "name",
             "score",
         )
+        # The replay reads its input several times.  Keeping it means that the
+        # records are decoded and the stored bag is searched only once.
+        changes = changes.unionByName(seeds).persist()
         # One sequence number over the batch's connections (seeds first) keeps
         # the blocks of the replay equal ranges of records.
-        positioned = sequence_positions(changes.unionByName(seeds), "conn_id", "rec_no")
+        positioned = sequence_positions(changes, "conn_id", "rec_no")
         replayed = replay_bag(positioned, ["name", "score"], POS).persist()
         try:
             replayed.filter(F.col("conn_id") != SEED_CONN).filter(
@@ -215,6 +218,7 @@ class FeedJob:
             return self.bags.append(net_copies(moved), bag_runs, tag)
         finally:
             replayed.unpersist()
+            changes.unpersist()
             parsed.unpersist()
 
     # -- running -------------------------------------------------------------
