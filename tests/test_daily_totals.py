@@ -79,3 +79,28 @@ def test_leveled_runs_rewrite_a_row_once_a_level(spark, folder):
         levels.append([level for _, level in runs])
     assert levels == [[0], [0, 0], [1], [1, 0], [1, 0, 0], [1, 1], [1, 1, 0], [1, 1, 0, 0], [2]]
     assert {r.k: r.n for r in store.read(runs).collect()} == {0: 10} | dict.fromkeys(range(1, 9), 1)
+
+
+def test_each_day_reads_only_its_own_changes(spark, folder, monkeypatch):
+    # A made-up feed: two days, an empty name, and a connection without any valid record.
+    chunks = [
+        (1, 0, datetime(2026, 3, 1, 12), bytearray(b"INSERT|a|1\nINSERT||2\n")),
+        (1, 1, datetime(2026, 3, 2, 12), bytearray(b"DELETE|a|1\n")),
+        (2, 0, datetime(2026, 3, 2, 12), bytearray(b"other\n")),
+    ]
+    plans = {}
+    process = DailyTotals.process
+
+    def planned(job, changes, day):
+        plans[day] = changes._jdf.queryExecution().executedPlan().toString()
+        process(job, changes, day)
+
+    monkeypatch.setattr(DailyTotals, "process", planned)
+    schema = "conn_id long, chunk_no int, received_at timestamp, payload binary"
+    for name, rows in (("feed", chunks), ("rejects", chunks[2:])):
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(folder, name, "feed_chunks.parquet"))
+        want = bf.daily_score_totals(os.path.join(folder, name))
+        assert found(scores.score_totals_incremental(spark, os.path.join(folder, name))) == sorted(want, key=repr)
+        assert bool(want) == (name == "feed")
+    assert sorted(plans) == [date(2026, 3, 1), date(2026, 3, 2)]
+    assert all("PartitionFilters: [isnotnull(day" in plan for plan in plans.values())

@@ -186,12 +186,14 @@ def score_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks = read_table(spark, data_dir, "feed_chunks")
     last_day = chunks.agg(utc_day(F.max("received_at"))).first()[0]
     done = F.filter("ready", lambda x: x["upto"] > F.col("rec_no"))
+    # A hash join needs no sorted changes: the only sort is the one by day, for writing.
     changes = (
         decode_records(parse_records(feed.records(), FIELDS, "|"))
-        .join(records_ready_by_day(chunks), "conn_id")
+        .join(records_ready_by_day(chunks).hint("shuffle_hash"), "conn_id")
         .select(*ORDER, "weight", *BAG_ROW, F.coalesce(F.get(done, F.lit(0))["day"], F.lit(last_day)).alias("day"))
     )
-    changes = result_table(spark, changes, "score-changes-by-day")
+    # One folder for each day, so that a day's step reads its own changes only.
+    changes = result_table(spark, changes, "score-changes-by-day", ["day"])
     totals = DailyTotals(spark, job_dir(spark, "score-days"))
     # One step per calendar day of the feed.
     for (day,) in changes.select("day").distinct().orderBy("day").collect():

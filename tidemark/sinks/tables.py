@@ -29,7 +29,9 @@ def result_table(spark: SparkSession, df: DataFrame, name: str, partition_by: li
     caller start from committed files instead of recomputing the job.
     """
     path = write_parquet(df, job_dir(spark, name), partition_by)
-    return spark.read.parquet(path)
+    # A partitioned table without rows has no file that could tell its schema.
+    reader = spark.read.schema(df.schema) if partition_by else spark.read
+    return reader.parquet(path)
 
 
 def quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> str:
